@@ -37,29 +37,29 @@ def parse_event_time(ts_text: Column) -> Column:
 def history_second_of_day(hora: Column) -> Column:
     """Seconds since midnight of an ``H:MM`` or ``HH:MM[:SS]`` hour; null otherwise."""
     matched = hora.rlike(_HISTORY_HOUR)
-    h = F.regexp_extract(hora, _HISTORY_HOUR, 1).cast("int")
-    m = F.regexp_extract(hora, _HISTORY_HOUR, 2).cast("int")
+    h = F.regexp_extract(hora, _HISTORY_HOUR, 1).try_cast("int")
+    m = F.regexp_extract(hora, _HISTORY_HOUR, 2).try_cast("int")
     s = F.regexp_extract(hora, _HISTORY_HOUR, 3)
-    sec = F.when(s == "", F.lit(0)).otherwise(s.cast("int"))
+    sec = F.when(s == "", F.lit(0)).otherwise(s.try_cast("int"))
     return F.when(matched, h * 3600 + m * 60 + sec)
 
 
 def request_time_parts(time_text: Column) -> tuple[Column, Column]:
     """Hour and minute of a requested ``H:M`` time, both null when it is not one."""
     matched = time_text.rlike(_REQUEST_TIME)
-    h = F.when(matched, F.regexp_extract(time_text, _REQUEST_TIME, 1).cast("int"))
-    m = F.when(matched, F.regexp_extract(time_text, _REQUEST_TIME, 2).cast("int"))
+    h = F.when(matched, F.regexp_extract(time_text, _REQUEST_TIME, 1).try_cast("int"))
+    m = F.when(matched, F.regexp_extract(time_text, _REQUEST_TIME, 2).try_cast("int"))
     return h, m
 
 
 def request_date(date_text: Column) -> Column:
     """A real calendar date written ``YYYY-M-D`` after trimming; null otherwise."""
-    t = F.trim(date_text)
-    y = F.regexp_extract(t, _REQUEST_DATE, 1).cast("int")
-    mo = F.regexp_extract(t, _REQUEST_DATE, 2).cast("int")
-    d = F.regexp_extract(t, _REQUEST_DATE, 3).cast("int")
+    t = F.regexp_replace(date_text, r"(?U)^\s+|\s+$", "")
+    y = F.regexp_extract(t, _REQUEST_DATE, 1).try_cast("int")
+    mo = F.regexp_extract(t, _REQUEST_DATE, 2).try_cast("int")
+    d = F.regexp_extract(t, _REQUEST_DATE, 3).try_cast("int")
     padded = F.format_string("%04d-%02d-%02d", y, mo, d)
-    return F.when(t.rlike(_REQUEST_DATE), F.try_to_date(padded, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_REQUEST_DATE), F.try_to_date(padded, "yyyy-MM-dd"))
 
 
 def date_ordinal(day: Column) -> Column:

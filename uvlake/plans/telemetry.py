@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from uvlake.operators import messages as M
 from uvlake.operators import sensors as S
 from uvlake.operators import windows as W
+from uvlake.session import fresh_folder
+from uvlake.sources import schemas, sinks
 from uvlake.sources.tables import read_table
 
 
@@ -34,21 +37,57 @@ def clean_columns(spark: SparkSession, tables_dir: str, *columns: str) -> DataFr
     return M.distinct_seq(M.clean_readings(load_classified(spark, tables_dir)).select(*cols))
 
 
-def enriched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean readings as the enriched table holds them."""
+def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean readings in the enriched layout, one per distinct ``seq``."""
     return clean_columns(spark, tables_dir, *M.ENRICHED_COLUMNS)
 
 
-def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that fail parsing or validation, with the first reason."""
+def load_enriched(clean: DataFrame, enriched_path: str) -> None:
+    """Append clean readings to the enriched table (partitioned by publish date).
+
+    Creates the table if absent; readings whose ``seq`` is already stored are
+    skipped, so a second run over the same input adds nothing.
+    """
+    sinks.append_new(clean.withColumn("ingest_date", F.to_date("publish_time")),
+                     enriched_path, "seq", "ingest_date")
+
+
+def enriched_readings(spark: SparkSession, tables_dir: str, enriched_path: str | None = None
+                      ) -> DataFrame:
+    """Load clean readings into the enriched table and return what it holds."""
+    enriched_path = enriched_path or fresh_folder(spark, "enriched")
+    load_enriched(clean_readings(spark, tables_dir), enriched_path)
+    return sinks.read_parquet(spark, enriched_path, M.ENRICHED_COLUMNS,
+                              schemas.ENRICHED_TABLE)
+
+
+def rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that fail parsing or validation, one per ``seq``, with the first reason."""
     return M.distinct_seq(M.rejected(load_classified(spark, tables_dir)))
 
 
-def raw_message_archive(spark: SparkSession, tables_dir: str, window_seconds: int = 60
-                        ) -> DataFrame:
-    """Every distinct message, bytes unchanged, with its publish date and window."""
+def rejected_messages(spark: SparkSession, tables_dir: str,
+                      quarantine_path: str | None = None) -> DataFrame:
+    """Write failing messages to the quarantine table and return what it holds."""
+    quarantine_path = quarantine_path or fresh_folder(spark, "quarantine")
+    bad = rejects(spark, tables_dir).withColumn("ingest_date", F.to_date("publish_time"))
+    sinks.append_new(bad, quarantine_path, "seq", "ingest_date")
+    return sinks.read_parquet(spark, quarantine_path,
+                              ["seq", "publish_time", "payload", "reject_reason"],
+                              schemas.QUARANTINE)
+
+
+ARCHIVE_COLUMNS = ["seq", "publish_time", "ingest_date", "window_start", "payload"]
+
+
+def raw_message_archive(spark: SparkSession, tables_dir: str, window_seconds: int = 60,
+                        raw_path: str | None = None) -> DataFrame:
+    """Archive every distinct message unparsed, as files partitioned by publish date."""
     messages = read_table(spark, tables_dir, "uv_messages")
-    return M.archive_layout(M.distinct_seq(messages), window_seconds)
+    archived = M.archive_layout(M.distinct_seq(messages), window_seconds)
+    raw_path = raw_path or fresh_folder(spark, "raw-archive")
+    sinks.append_new(archived, raw_path, "seq", "ingest_date")
+    return sinks.read_parquet(spark, raw_path, ARCHIVE_COLUMNS, schemas.ARCHIVE)
 
 
 def sensor_minute_avg_uv(spark: SparkSession, tables_dir: str, window_seconds: int = 60
@@ -138,6 +177,50 @@ def approx_hourly_uv_percentiles(spark: SparkSession, tables_dir: str) -> DataFr
     return S.approx_uv_percentiles(clean)
 
 
-def message_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean readings written back as JSON messages in the broker envelope."""
-    return S.replay_messages(enriched_readings(spark, tables_dir))
+def message_replay(spark: SparkSession, tables_dir: str, output_path: str | None = None
+                   ) -> DataFrame:
+    """Publish clean readings back as JSON messages, in the format the stream reads.
+
+    The messages are written as Parquet files in the envelope schema, which
+    ``streaming.telemetry.message_stream`` reads as a source.
+    """
+    replay = S.replay_messages(clean_readings(spark, tables_dir))
+    output_path = output_path or fresh_folder(spark, "replay")
+    sinks.append(replay, output_path)
+    return sinks.read_parquet(spark, output_path, ["seq", "publish_time", "payload"],
+                              schemas.MESSAGES)
+
+
+CURATED_TABLE_COLUMNS = ["window_start", "window_end", "sensor_id", "avg_uv_index"]
+
+
+def curated_backfill_by_day(spark: SparkSession, tables_dir: str, first_day=None,
+                            last_day=None, curated_path: str | None = None,
+                            window_seconds: int = 60) -> DataFrame:
+    """Recompute one-minute averages for a range of UTC days and replace those days.
+
+    The curated table is partitioned by the day of ``window_start``; a dynamic
+    partition overwrite replaces exactly the recomputed days and leaves all
+    others untouched, so running twice leaves the same table. Without bounds
+    the whole span of the data is recomputed.
+    """
+    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index")
+    day = F.to_date("publish_time")
+    if first_day is not None:
+        clean = clean.filter(day >= F.lit(first_day))
+    if last_day is not None:
+        clean = clean.filter(day <= F.lit(last_day))
+    averages = W.window_avg_uv(clean, "publish_time", window_seconds).withColumn(
+        "day", F.to_date("window_start"))
+    curated_path = curated_path or fresh_folder(spark, "curated")
+    sinks.replace_partitions(averages, curated_path, ("day",))
+    out = spark.read.schema(T_CURATED_DAY).parquet(curated_path) \
+        if sinks.table_exists(spark, curated_path) else spark.createDataFrame([], T_CURATED_DAY)
+    if first_day is not None:
+        out = out.filter(F.col("day") >= F.lit(first_day))
+    if last_day is not None:
+        out = out.filter(F.col("day") <= F.lit(last_day))
+    return out.select(*CURATED_TABLE_COLUMNS)
+
+
+T_CURATED_DAY = StructType(schemas.CURATED.fields + [StructField("day", DateType())])

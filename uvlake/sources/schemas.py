@@ -82,3 +82,63 @@ TABLES = {
     "forecast_requests": FORECAST_REQUESTS,
     "job_logs": JOB_LOGS,
 }
+
+# Output tables of the streaming and batch jobs, for reading them back even
+# before any row has been written.
+CURATED = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("avg_uv_index", T.DoubleType()),
+])
+
+PEAKS = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("max_uv_index", T.DoubleType()),
+    T.StructField("reading_count", T.LongType()),
+])
+
+ARCHIVE = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("publish_time", T.TimestampType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("payload", T.BinaryType()),
+    T.StructField("ingest_date", T.DateType()),
+])
+
+QUARANTINE = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("publish_time", T.TimestampType()),
+    T.StructField("payload", T.BinaryType()),
+    T.StructField("reject_reason", T.StringType()),
+    T.StructField("ingest_date", T.DateType()),
+])
+
+ENRICHED_TABLE = T.StructType(ENRICHED.fields + [T.StructField("ingest_date", T.DateType())])
+
+ALERTS = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("job_id", T.StringType()),
+    T.StructField("failures", T.LongType()),
+    T.StructField("message", T.StringType()),
+])
+
+RECENT_SNAPSHOTS = T.StructType([
+    T.StructField("device_id", T.LongType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("sensor_value", T.DoubleType()),
+    T.StructField("uv_index", T.DoubleType()),
+])
+
+STATUS_UPDATES = T.StructType([
+    T.StructField("device_id", T.LongType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("sensor_value", T.DoubleType()),
+    T.StructField("uv_index", T.DoubleType()),
+    T.StructField("batch_id", T.LongType()),
+])
