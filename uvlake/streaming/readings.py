@@ -23,7 +23,8 @@ from uvlake.streaming.runner import with_trigger
 
 RECENT_OUTPUT = ("device_id long, version long, position int, id long, "
                  "sensor_value double, uv_index double")
-RECENT_STATE = "ids array<long>, sensor_values array<double>, uv_indexes array<double>"
+RECENT_STATE = ("ids array<long>, sensor_values array<double>, uv_indexes array<double>, "
+                "version long")
 _COLS = ["id", "sensor_value", "uv_index"]
 
 
@@ -39,28 +40,33 @@ def newest(frames: list[pd.DataFrame], n: int) -> pd.DataFrame:
 def recent_state_function(n: int):
     """State function keeping each device's ``n`` newest readings.
 
-    Emits the device's current list (a snapshot) whenever new rows arrive;
-    ``version`` is the snapshot's highest id, so readers pick the current
-    snapshot per device as the one with the greatest version.
+    Emits the device's list (a snapshot) whenever it changes. ``version``
+    counts the device's snapshots, so readers pick the current snapshot per
+    device as the one with the greatest version.
     """
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
                ) -> Iterator[pd.DataFrame]:
         if state.exists:
-            ids, svs, uvs = state.get
+            ids, svs, uvs, version = state.get
             current = pd.DataFrame({"id": list(ids), "sensor_value": list(svs),
                                     "uv_index": list(uvs)})
         else:
+            version = 0
             current = pd.DataFrame({c: [] for c in _COLS})
+        before = current["id"].tolist()
         for chunk in chunks:
             current = newest([current, chunk[_COLS]], n)
         current = current.sort_values("id", ascending=False).reset_index(drop=True)
+        if current["id"].tolist() == before:
+            return
+        version += 1
         state.update((current["id"].astype("int64").tolist(),
                       current["sensor_value"].astype("float64").tolist(),
-                      current["uv_index"].astype("float64").tolist()))
+                      current["uv_index"].astype("float64").tolist(), version))
         if len(current):
             yield pd.DataFrame({
                 "device_id": [key[0]] * len(current),
-                "version": [int(current["id"].max())] * len(current),
+                "version": [version] * len(current),
                 "position": list(range(1, len(current) + 1)),
                 "id": current["id"].astype("int64"),
                 "sensor_value": current["sensor_value"].astype("float64"),
