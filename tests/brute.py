@@ -162,3 +162,19 @@ def history_second(hora: str):
     if not m:
         return None
     return int(m.group(1)) * 3600 + int(m.group(2)) * 60 + int(m.group(3) or 0)
+
+
+def norm(v):
+    """A value made comparable: floats rounded (summation order varies), NaN named."""
+    if isinstance(v, float):
+        return "nan" if v != v else round(v, 9)
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    return v
+
+
+def norm_rows(rows) -> list:
+    """Rows (or a DataFrame) as sorted tuples of comparable values."""
+    if hasattr(rows, "collect"):
+        rows = rows.collect()
+    return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)

@@ -8,6 +8,7 @@ import json
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from brute import norm_rows
 from uvlake.operators import monitoring as MO
 from uvlake.operators import readings as RD
 from uvlake.plans import devices as PD
@@ -20,17 +21,8 @@ from uvlake.streaming import telemetry as ST
 from uvlake.streaming.runner import await_all
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return "nan" if v != v else round(v, 9)
-    if isinstance(v, (bytes, bytearray)):
-        return bytes(v)
-    return v
-
-
 def _rows(df):
-    """Rows as sorted tuples, with floats rounded (summation order differs) and NaN named."""
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
+    return norm_rows(df)
 
 
 def _closed(df, clean_max, delay):
