@@ -114,3 +114,13 @@ def test_alert_stream_matches_batch(spark, odd_dir, scratch):
     newest = MO.failure_entries(logs).agg(F.max("ts")).first()[0]
     expected = _closed(MO.failure_alerts(logs), newest, "10 minutes")
     assert _rows(got) == _rows(expected)
+
+
+def test_device_and_forecast_streams_match_batch(spark, odd_dir, small_dir, scratch):
+    from uvlake.operators import devices as D
+    from uvlake.plans import forecast as PF
+    log = PS.stream_device_request_ingest(spark, odd_dir, root=f"{scratch}/d")
+    validated = D.validate_requests(read_table(spark, odd_dir, "device_requests"))
+    assert _rows(log) == _rows(D.accepted_readings(validated))
+    answers = PS.stream_forecast_requests_scoring(spark, small_dir, root=f"{scratch}/f")
+    assert _rows(answers) == _rows(PF.forecast_requests_scoring(spark, small_dir))
