@@ -220,3 +220,11 @@ def test_constraint_audit(spark, odd_dir):
     got = {(r.table_name, r.rule): r.violations
            for r in PM.table_constraint_audit(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_time_patterns_reject_trailing_newline(spark):
+    df = spark.createDataFrame([("09:00\n", "2024-06-03\n", "10:00\n",
+                                 "2024-06-03T10:00:00\n")], "h string, d string, t string, e string")
+    row = df.select(TP.history_second_of_day(F.col("h")), TP.request_time_parts(F.col("t"))[0],
+                    TP.parse_event_time(F.col("e"))).first()
+    assert tuple(row) == (None, None, None)

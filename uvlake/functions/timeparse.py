@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 # ISO date and time with an optional fraction of up to six digits; a trailing Z
 # or +00:00 means UTC, as does no zone at all.
-_ISO_EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|\+00:00)?$"
+_ISO_EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|\+00:00)?\z"
 
 # Hour of day as H or HH (0-23), colon, MM (0-59), optionally colon and SS.
-_HISTORY_HOUR = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9]))?$"
+_HISTORY_HOUR = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9]))?\z"
 
 # Requested time of day: H or HH (0-23), colon, M or MM (0-59), nothing else.
-_REQUEST_TIME = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])$"
+_REQUEST_TIME = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])\z"
 
 # Requested date: YYYY-M-D with one- or two-digit month and day.
-_REQUEST_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_REQUEST_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 # Days from 0001-01-01 (day 1) to 1970-01-01, for proleptic Gregorian ordinals.
 ORDINAL_OF_EPOCH = 719163

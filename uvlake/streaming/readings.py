@@ -8,9 +8,11 @@ device stays bounded however many readings a device sends in one batch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,10 @@ from uvlake.operators import devices as D
 from uvlake.sources import sinks
 from uvlake.streaming.runner import with_trigger
 
+# The state function runs in Python workers. Pickling this module's functions by
+# value lets workers run them without this package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECENT_OUTPUT = ("device_id long, version long, position int, id long, "
                  "sensor_value double, uv_index double")
 RECENT_STATE = ("ids array<long>, sensor_values array<double>, uv_indexes array<double>, "
