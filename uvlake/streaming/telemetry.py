@@ -30,9 +30,16 @@ DEFAULT_DELAY = "2 minutes"
 DEFAULT_WINDOW = "60 seconds"
 
 
-def message_stream(spark: SparkSession, input_path: str) -> DataFrame:
-    """Messages as a stream in the envelope schema (seq, publish_time, payload)."""
-    return read_stream(spark, input_path, schemas.MESSAGES)
+def message_stream(spark: SparkSession, input_path: str, spread: int | None = None
+                   ) -> DataFrame:
+    """Messages as a stream in the envelope schema (seq, publish_time, payload).
+
+    ``spread`` redistributes each micro-batch over that many partitions before
+    parsing, for sources with fewer partitions than the cluster has cores (a
+    few large files); a source that is already split widely needs none.
+    """
+    stream = read_stream(spark, input_path, schemas.MESSAGES)
+    return stream.repartition(spread) if spread else stream
 
 
 def _keyed_append(path: str, partition_col: str):
@@ -127,15 +134,16 @@ def start_peaks(messages: DataFrame, peaks_path: str, checkpoint: str,
 def start_layered_pipeline(spark: SparkSession, input_path: str, raw_path: str,
                            enriched_path: str, curated_path: str, checkpoint_root: str,
                            delay: str = DEFAULT_DELAY, window_seconds: int = 60,
-                           available_now: bool = True) -> list[StreamingQuery]:
+                           available_now: bool = True, spread: int | None = None
+                           ) -> list[StreamingQuery]:
     """Start the raw, enriched and curated layers over one message source."""
     window = f"{window_seconds} seconds"
     root = checkpoint_root.rstrip("/")
     return [
         start_raw_archive(message_stream(spark, input_path), raw_path, f"{root}/raw",
                           available_now, window_seconds),
-        start_enriched(message_stream(spark, input_path), enriched_path, f"{root}/enriched",
-                       available_now),
-        start_curated(message_stream(spark, input_path), curated_path, f"{root}/curated",
-                      delay, window, available_now),
+        start_enriched(message_stream(spark, input_path, spread), enriched_path,
+                       f"{root}/enriched", available_now),
+        start_curated(message_stream(spark, input_path, spread), curated_path,
+                      f"{root}/curated", delay, window, available_now),
     ]
