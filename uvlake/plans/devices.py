@@ -85,3 +85,80 @@ def reading_risk_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_status_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's latest graded reading and its reading count."""
     return R.status_board(load_readings(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables as views of the same
+# names; tests compare each with the job of the same name.
+_CALIBRATED_SQL = """
+SELECT *,
+  CASE WHEN sensor_value IS NULL OR isnan(sensor_value) THEN NULL
+       ELSE CAST(CASE WHEN trunc(sensor_value) >= 0 THEN floor(trunc(sensor_value) * 15 / 4095)
+                      ELSE -floor(-trunc(sensor_value) * 15 / 4095) END AS INTEGER)
+  END AS calibrated_uv
+FROM reading_log
+"""
+
+ADC_CALIBRATION_SQL = f"""
+SELECT id, device_id, sensor_value, uv_index, calibrated_uv,
+  CASE WHEN calibrated_uv IS NULL THEN NULL WHEN isnan(uv_index) THEN FALSE
+       ELSE calibrated_uv = uv_index END AS matches
+FROM ({_CALIBRATED_SQL})
+"""
+
+DEVICE_CALIBRATION_MISMATCH_SQL = f"""
+SELECT device_id, count(*) AS readings, count(matches) AS checked,
+  count(*) FILTER (WHERE matches = FALSE) AS mismatches,
+  CASE WHEN count(matches) > 0
+       THEN (count(*) FILTER (WHERE matches = FALSE))::DOUBLE / count(matches) END
+    AS mismatch_share,
+  max(sensor_value) FILTER (WHERE NOT isnan(sensor_value)) AS max_sensor_value
+FROM ({ADC_CALIBRATION_SQL}) GROUP BY device_id
+"""
+
+LATEST_READING_SQL = """
+SELECT (SELECT sensor_value FROM reading_log ORDER BY id DESC LIMIT 1) AS sensor_value,
+       (SELECT uv_index FROM reading_log ORDER BY id DESC LIMIT 1) AS uv_index
+"""
+
+RECENT_READINGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id DESC) AS INTEGER) AS position, id, sensor_value,
+       uv_index
+FROM reading_log ORDER BY id DESC LIMIT 10
+"""
+
+RECENT_READINGS_PER_DEVICE_SQL = """
+SELECT device_id, position, id, sensor_value, uv_index FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY device_id ORDER BY id DESC) AS INTEGER)
+    AS position
+  FROM reading_log) WHERE position <= 10
+"""
+
+_GRADED_SQL = """
+SELECT *,
+  CASE risk WHEN 'low' THEN 'green' WHEN 'moderate' THEN '#f0e223' WHEN 'high' THEN 'orange'
+            WHEN 'very_high' THEN 'red' WHEN 'extreme' THEN 'purple' END AS colour,
+  CASE risk WHEN 'low' THEN 'no measures' WHEN 'moderate' THEN 'sunscreen'
+            WHEN 'high' THEN 'sunscreen, hat'
+            WHEN 'very_high' THEN 'sunscreen, hat, UV-A/B glasses'
+            WHEN 'extreme' THEN 'sunscreen, hat, UV-A/B glasses, limited time in the sun'
+  END AS advice
+FROM (
+  SELECT *,
+    CASE WHEN sensor_value IS NULL OR uv_index IS NULL THEN 'no_data'
+         WHEN isnan(sensor_value) OR sensor_value < 0 THEN NULL
+         WHEN sensor_value <= 819 THEN 'low' WHEN sensor_value <= 1638 THEN 'moderate'
+         WHEN sensor_value <= 2457 THEN 'high' WHEN sensor_value <= 3276 THEN 'very_high'
+         WHEN sensor_value <= 4095 THEN 'extreme' END AS risk
+  FROM reading_log)
+"""
+
+READING_RISK_STATUS_SQL = f"""
+SELECT id, device_id, sensor_value, uv_index, risk, colour, advice FROM ({_GRADED_SQL})
+"""
+
+DEVICE_STATUS_BOARD_SQL = f"""
+SELECT device_id, id, sensor_value, uv_index, risk, colour, advice, readings FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY id DESC) AS rn,
+         count(*) OVER (PARTITION BY device_id) AS readings
+  FROM ({_GRADED_SQL})) WHERE rn = 1
+"""

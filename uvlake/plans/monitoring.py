@@ -28,3 +28,36 @@ def table_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of the declared key, not-null and length rules, one row per rule."""
     return A.constraint_audit(read_table(spark, tables_dir, "reading_log"),
                               read_table(spark, tables_dir, "uv_history"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables as views of the same
+# names; tests compare each with the job of the same name.
+JOB_FAILURE_ALERTS_SQL = """
+WITH f AS (
+  SELECT DISTINCT insert_id, ts, map_extract(labels, 'job_id')[1] AS job_id
+  FROM job_logs
+  WHERE severity = 'ERROR' AND contains(text_payload, 'Workflow failed. Causes:'))
+SELECT date_trunc('hour', ts) AS window_start,
+       date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+       job_id, count(*) AS failures,
+       'A job has failed. Job ID: ' || coalesce(job_id, '') AS message
+FROM f GROUP BY ALL HAVING count(*) > 0
+"""
+
+TABLE_CONSTRAINT_AUDIT_SQL = """
+SELECT 'reading_log' AS table_name, 'id_unique' AS rule,
+       coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM reading_log WHERE id IS NOT NULL
+                                     GROUP BY id HAVING count(*) > 1)), 0) AS violations
+UNION ALL
+SELECT 'reading_log', 'uv_index_not_null', count(*) FILTER (WHERE uv_index IS NULL)
+FROM reading_log
+UNION ALL
+SELECT 'uv_history', 'id_unique',
+       coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM uv_history WHERE id IS NOT NULL
+                                     GROUP BY id HAVING count(*) > 1)), 0)
+UNION ALL
+SELECT 'uv_history', 'id_not_null', count(*) FILTER (WHERE id IS NULL) FROM uv_history
+UNION ALL
+SELECT 'uv_history', 'diasemana_length', count(*) FILTER (WHERE length(diasemana) > 10)
+FROM uv_history
+"""
