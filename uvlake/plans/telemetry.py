@@ -49,7 +49,7 @@ def load_enriched(clean: DataFrame, enriched_path: str) -> None:
     skipped, so a second run over the same input adds nothing.
     """
     sinks.append_new(clean.withColumn("ingest_date", F.to_date("publish_time")),
-                     enriched_path, "seq", "ingest_date")
+                     enriched_path, "seq", "ingest_date", "publish_time")
 
 
 def enriched_readings(spark: SparkSession, tables_dir: str, enriched_path: str | None = None
@@ -71,7 +71,7 @@ def rejected_messages(spark: SparkSession, tables_dir: str,
     """Write failing messages to the quarantine table and return what it holds."""
     quarantine_path = quarantine_path or fresh_folder(spark, "quarantine")
     bad = rejects(spark, tables_dir).withColumn("ingest_date", F.to_date("publish_time"))
-    sinks.append_new(bad, quarantine_path, "seq", "ingest_date")
+    sinks.append_new(bad, quarantine_path, "seq", "ingest_date", "publish_time")
     return sinks.read_parquet(spark, quarantine_path,
                               ["seq", "publish_time", "payload", "reject_reason"],
                               schemas.QUARANTINE)
@@ -86,7 +86,7 @@ def raw_message_archive(spark: SparkSession, tables_dir: str, window_seconds: in
     messages = read_table(spark, tables_dir, "uv_messages")
     archived = M.archive_layout(M.distinct_seq(messages), window_seconds)
     raw_path = raw_path or fresh_folder(spark, "raw-archive")
-    sinks.append_new(archived, raw_path, "seq", "ingest_date")
+    sinks.append_new(archived, raw_path, "seq", "ingest_date", "publish_time")
     return sinks.read_parquet(spark, raw_path, ARCHIVE_COLUMNS, schemas.ARCHIVE)
 
 
@@ -204,12 +204,16 @@ def curated_backfill_by_day(spark: SparkSession, tables_dir: str, first_day=None
     others untouched, so running twice leaves the same table. Without bounds
     the whole span of the data is recomputed.
     """
-    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index")
-    day = F.to_date("publish_time")
+    messages = load_messages(spark, tables_dir)
+    # Bounds on the stored column itself reach the scan (file and row-group
+    # skipping); a bound on a derived date would not.
     if first_day is not None:
-        clean = clean.filter(day >= F.lit(first_day))
+        messages = messages.filter(F.col("publish_time") >= F.to_timestamp(F.lit(first_day)))
     if last_day is not None:
-        clean = clean.filter(day <= F.lit(last_day))
+        messages = messages.filter(
+            F.col("publish_time") < F.to_timestamp(F.date_add(F.lit(last_day), 1)))
+    clean = M.distinct_seq(M.clean_readings(M.classify_messages(messages)).select(
+        "seq", "publish_time", "sensor_id", "uv_index"))
     averages = W.window_avg_uv(clean, "publish_time", window_seconds).withColumn(
         "day", F.to_date("window_start"))
     curated_path = curated_path or fresh_folder(spark, "curated")

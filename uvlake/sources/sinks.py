@@ -47,22 +47,28 @@ def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...])
      .partitionBy(*partition_by).parquet(path))
 
 
-def append_new(df: DataFrame, path: str, key: str, partition_col: str) -> None:
+def append_new(df: DataFrame, path: str, key: str, partition_col: str,
+               range_col: str | None = None) -> None:
     """Append rows whose ``key`` is not yet stored, creating the table if absent.
 
-    ``df`` must hold one row per key. The stored keys are read only from the
-    partitions that ``df`` touches (a short list of dates, collected from the
-    batch), so the check costs one pass over those partitions' key column.
+    ``df`` must hold one row per key, and a stored copy of a row must carry the
+    same ``partition_col`` (and ``range_col``) values. The stored keys are read
+    only from the partitions that ``df`` touches (a short list of dates,
+    collected from the batch) and, with ``range_col``, only within the batch's
+    range of that column, which Parquet statistics use to skip files and row
+    groups. The check therefore costs a pass over a slice of the key column,
+    not over the table.
     """
     spark = df.sparkSession
     if table_exists(spark, path):
         touched = [r[0] for r in df.select(partition_col).distinct().collect()]
         if not touched:
             return
-        stored = (spark.read.parquet(path)
-                  .filter(F.col(partition_col).isin(touched))
-                  .select(partition_col, key))
-        df = df.join(stored, [partition_col, key], "left_anti")
+        stored = spark.read.parquet(path).filter(F.col(partition_col).isin(touched))
+        if range_col is not None:
+            lo, hi = df.agg(F.min(range_col), F.max(range_col)).first()
+            stored = stored.filter(F.col(range_col).between(lo, hi))
+        df = df.join(stored.select(partition_col, key), [partition_col, key], "left_anti")
     append(df, path, (partition_col,))
 
 

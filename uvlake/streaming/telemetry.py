@@ -44,7 +44,7 @@ def message_stream(spark: SparkSession, input_path: str, spread: int | None = No
 
 def _keyed_append(path: str, partition_col: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_new(batch.distinct(), path, "seq", partition_col)
+        sinks.append_new(batch.distinct(), path, "seq", partition_col, "publish_time")
     return write
 
 
