@@ -83,3 +83,13 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
         "struct<id:bigint,uv_index:double,sensor_value:double>" in text
     recent = PD.recent_readings_per_device(spark, small_dir)
     assert "WindowGroupLimit" in recent._jdf.queryExecution().toString()
+
+
+def test_jobs_work_in_utc_whatever_the_session_zone(spark, odd_dir):
+    expected = norm_rows(T.sensor_hourly_quality(spark, odd_dir))
+    spark.conf.set("spark.sql.session.timeZone", "America/Lima")
+    try:
+        got = norm_rows(T.sensor_hourly_quality(spark, odd_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == expected

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from uvlake.operators import devices as D
 from uvlake.operators import readings as R
+from uvlake.plans import job
 from uvlake.session import fresh_folder
 from uvlake.sources import sinks
 from uvlake.sources.tables import read_table
 
 
+@job
 def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "reading_log")
 
 
+@job
 def load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "device_requests")
 
@@ -24,6 +27,7 @@ VALIDATED_COLUMNS = ["seq", "device_id", "received_at", "status", "sensor_value"
                      "id", "date", "time"]
 
 
+@job
 def device_request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every request; accepted ones are appended to a reading log."""
     requests = load_requests(spark, tables_dir)
@@ -45,43 +49,51 @@ def write_ingest(validated: DataFrame, reading_log_path: str, rejects_path: str)
     sinks.append_new(rejected, rejects_path, "seq", "day")
 
 
+@job
 def device_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and day: request outcomes and UV exposure."""
     return D.daily_summary(D.validate_requests(load_requests(spark, tables_dir)))
 
 
+@job
 def adc_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored reading with its recomputed UV index and agreement flag."""
     return R.adc_calibration(load_readings(spark, tables_dir))
 
 
+@job
 def device_calibration_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device, how often stored UV disagrees with the ADC calibration."""
     return R.calibration_mismatch_by_device(load_readings(spark, tables_dir))
 
 
+@job
 def latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reading with the highest id."""
     return R.latest_reading(load_readings(spark, tables_dir))
 
 
+@job
 def recent_readings(spark: SparkSession, tables_dir: str, n: int = R.DEFAULT_RECENT
                     ) -> DataFrame:
     """The ``n`` newest readings, numbered from the newest."""
     return R.recent_readings(load_readings(spark, tables_dir), n)
 
 
+@job
 def recent_readings_per_device(spark: SparkSession, tables_dir: str,
                                n: int = R.DEFAULT_RECENT) -> DataFrame:
     """For every device, its ``n`` newest readings numbered from the newest."""
     return R.recent_readings_per_key(load_readings(spark, tables_dir), n)
 
 
+@job
 def reading_risk_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored reading graded into a band with colour and advice."""
     return R.graded(load_readings(spark, tables_dir))
 
 
+@job
 def device_status_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's latest graded reading and its reading count."""
     return R.status_board(load_readings(spark, tables_dir))

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uvlake.operators import history as H
+from uvlake.plans import job
 from uvlake.session import fresh_folder
 from uvlake.sources import sinks
 from uvlake.sources.tables import read_table
 
 
+@job
 def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "uv_history")
 
 
+@job
 def history_load(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None
                  ) -> DataFrame:
     """Typed history rows, one per id; rows that cannot be used go to a quarantine."""
@@ -24,26 +27,31 @@ def history_load(spark: SparkSession, tables_dir: str, quarantine_path: str | No
     return typed
 
 
+@job
 def history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: completeness of the hourly history."""
     return H.coverage(load_history(spark, tables_dir))
 
 
+@job
 def history_daily_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's daily peak UV and the first second it was reached."""
     return H.daily_peak(load_history(spark, tables_dir))
 
 
+@job
 def hourly_uv_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean observed UV per station and hour of day."""
     return H.climatology(load_history(spark, tables_dir))
 
 
+@job
 def weekday_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station, stored weekday names against the calendar."""
     return H.weekday_label_audit(load_history(spark, tables_dir))
 
 
+@job
 def forecast_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daylight training rows with features and label, in day and time order."""
     return H.training_features(load_history(spark, tables_dir))

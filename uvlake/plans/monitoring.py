@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uvlake.operators import audit as A
 from uvlake.operators import monitoring as MO
+from uvlake.plans import job
 from uvlake.session import fresh_folder
 from uvlake.sources import sinks
 from uvlake.sources.tables import read_table
@@ -13,6 +14,7 @@ from uvlake.sources.tables import read_table
 ALERT_COLUMNS = ["window_start", "window_end", "job_id", "failures", "message"]
 
 
+@job
 def job_failure_alerts(spark: SparkSession, tables_dir: str,
                        interval: str = MO.DEFAULT_INTERVAL, threshold: int = 0,
                        alerts_path: str | None = None) -> DataFrame:
@@ -24,6 +26,7 @@ def job_failure_alerts(spark: SparkSession, tables_dir: str,
     return sinks.read_parquet(spark, alerts_path, ALERT_COLUMNS, alerts.schema)
 
 
+@job
 def table_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of the declared key, not-null and length rules, one row per rule."""
     return A.constraint_audit(read_table(spark, tables_dir, "reading_log"),

@@ -16,27 +16,32 @@ from pyspark.sql.types import DateType, StructField, StructType
 from uvlake.operators import messages as M
 from uvlake.operators import sensors as S
 from uvlake.operators import windows as W
+from uvlake.plans import job
 from uvlake.session import fresh_folder
 from uvlake.sources import schemas, sinks
 from uvlake.sources.tables import read_table
 
 
+@job
 def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message table, spread over the cluster's cores for parsing."""
     return M.spread_scan(read_table(spark, tables_dir, "uv_messages"))
 
 
+@job
 def load_classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message with its parsed fields and reject reason (export copies kept)."""
     return M.classify_messages(load_messages(spark, tables_dir))
 
 
+@job
 def clean_columns(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Chosen columns of the clean readings, one row per distinct ``seq``."""
     cols = list(dict.fromkeys(("seq",) + columns))
     return M.distinct_seq(M.clean_readings(load_classified(spark, tables_dir)).select(*cols))
 
 
+@job
 def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean readings in the enriched layout, one per distinct ``seq``."""
     return clean_columns(spark, tables_dir, *M.ENRICHED_COLUMNS)
@@ -52,6 +57,7 @@ def load_enriched(clean: DataFrame, enriched_path: str) -> None:
                      enriched_path, "seq", "ingest_date", "publish_time")
 
 
+@job
 def enriched_readings(spark: SparkSession, tables_dir: str, enriched_path: str | None = None
                       ) -> DataFrame:
     """Load clean readings into the enriched table and return what it holds."""
@@ -61,11 +67,13 @@ def enriched_readings(spark: SparkSession, tables_dir: str, enriched_path: str |
                               schemas.ENRICHED_TABLE)
 
 
+@job
 def rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that fail parsing or validation, one per ``seq``, with the first reason."""
     return M.distinct_seq(M.rejected(load_classified(spark, tables_dir)))
 
 
+@job
 def rejected_messages(spark: SparkSession, tables_dir: str,
                       quarantine_path: str | None = None) -> DataFrame:
     """Write failing messages to the quarantine table and return what it holds."""
@@ -80,6 +88,7 @@ def rejected_messages(spark: SparkSession, tables_dir: str,
 ARCHIVE_COLUMNS = ["seq", "publish_time", "ingest_date", "window_start", "payload"]
 
 
+@job
 def raw_message_archive(spark: SparkSession, tables_dir: str, window_seconds: int = 60,
                         raw_path: str | None = None) -> DataFrame:
     """Archive every distinct message unparsed, as files partitioned by publish date."""
@@ -90,6 +99,7 @@ def raw_message_archive(spark: SparkSession, tables_dir: str, window_seconds: in
     return sinks.read_parquet(spark, raw_path, ARCHIVE_COLUMNS, schemas.ARCHIVE)
 
 
+@job
 def sensor_minute_avg_uv(spark: SparkSession, tables_dir: str, window_seconds: int = 60
                          ) -> DataFrame:
     """Mean UV per sensor and one-minute publish-time window."""
@@ -97,6 +107,7 @@ def sensor_minute_avg_uv(spark: SparkSession, tables_dir: str, window_seconds: i
     return W.window_avg_uv(clean, "publish_time", window_seconds)
 
 
+@job
 def sensor_minute_peak_uv(spark: SparkSession, tables_dir: str, window_seconds: int = 60
                           ) -> DataFrame:
     """Peak UV and reading count per sensor and one-minute publish-time window."""
@@ -104,6 +115,7 @@ def sensor_minute_peak_uv(spark: SparkSession, tables_dir: str, window_seconds:
     return W.window_peak_uv(clean, "publish_time", window_seconds)
 
 
+@job
 def sensor_minute_readings(spark: SparkSession, tables_dir: str, window_seconds: int = 60
                            ) -> DataFrame:
     """Each sensor's clean readings per one-minute window, as one ordered list."""
@@ -111,6 +123,7 @@ def sensor_minute_readings(spark: SparkSession, tables_dir: str, window_seconds:
     return W.window_reading_lists(clean, "publish_time", window_seconds)
 
 
+@job
 def sensor_minute_avg_event_time(spark: SparkSession, tables_dir: str,
                                  window_seconds: int = 60) -> DataFrame:
     """Mean UV per sensor and one-minute window of the device's own timestamp."""
@@ -119,21 +132,25 @@ def sensor_minute_avg_event_time(spark: SparkSession, tables_dir: str,
     return W.window_avg_uv(timed, "event_time", window_seconds)
 
 
+@job
 def sensor_minute_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute averages rounded and graded into UV bands."""
     return W.minute_risk(sensor_minute_avg_uv(spark, tables_dir))
 
 
+@job
 def sensor_daily_risk_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes per sensor and day spent in each exposure band."""
     return W.daily_risk_minutes(sensor_minute_risk(spark, tables_dir))
 
 
+@job
 def sensor_daily_peak_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor and day, the minute with the highest average UV."""
     return W.daily_peak_minute(sensor_minute_avg_uv(spark, tables_dir))
 
 
+@job
 def sensor_hourly_uv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly count, mean, extremes and malfunction reports per sensor."""
     clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index",
@@ -141,23 +158,27 @@ def sensor_hourly_uv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.hourly_uv_summary(clean)
 
 
+@job
 def sensor_hourly_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour and sensor: messages, clean, rejected and malfunction reports."""
     return S.hourly_quality(load_classified(spark, tables_dir))
 
 
+@job
 def sensor_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current reading of every sensor with its rounded UV band."""
     clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index")
     return S.latest_per_sensor(clean)
 
 
+@job
 def sensor_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor, the spread between publish time and the device's own clock."""
     clean = clean_columns(spark, tables_dir, "publish_time", "timestamp", "sensor_id")
     return S.clock_skew(clean)
 
 
+@job
 def late_reading_report(spark: SparkSession, tables_dir: str, delay_seconds: int = 120,
                         window_seconds: int = 60) -> DataFrame:
     """Per sensor, readings that arrive behind a watermark of ``delay_seconds``."""
@@ -165,18 +186,21 @@ def late_reading_report(spark: SparkSession, tables_dir: str, delay_seconds: int
     return S.late_readings(clean, delay_seconds, window_seconds)
 
 
+@job
 def approx_active_sensors_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings and estimated distinct reporting sensors per UTC hour."""
     clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id")
     return S.approx_active_sensors(clean)
 
 
+@job
 def approx_hourly_uv_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of finite UV per UTC hour."""
     clean = clean_columns(spark, tables_dir, "publish_time", "uv_index")
     return S.approx_uv_percentiles(clean)
 
 
+@job
 def message_replay(spark: SparkSession, tables_dir: str, output_path: str | None = None
                    ) -> DataFrame:
     """Publish clean readings back as JSON messages, in the format the stream reads.
@@ -194,6 +218,7 @@ def message_replay(spark: SparkSession, tables_dir: str, output_path: str | None
 CURATED_TABLE_COLUMNS = ["window_start", "window_end", "sensor_id", "avg_uv_index"]
 
 
+@job
 def curated_backfill_by_day(spark: SparkSession, tables_dir: str, first_day=None,
                             last_day=None, curated_path: str | None = None,
                             window_seconds: int = 60) -> DataFrame:
