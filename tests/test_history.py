@@ -228,3 +228,12 @@ def test_time_patterns_reject_trailing_newline(spark):
     row = df.select(TP.history_second_of_day(F.col("h")), TP.request_time_parts(F.col("t"))[0],
                     TP.parse_event_time(F.col("e"))).first()
     assert tuple(row) == (None, None, None)
+
+
+def test_history_csv_header_must_match(spark, odd_dir, scratch):
+    import pytest
+    history = read_table(spark, odd_dir, "uv_history").drop("station")
+    history.write.option("header", "true").csv(f"{scratch}/five")
+    from uvlake.sources.history_csv import read_history_csv
+    with pytest.raises(Exception):
+        read_history_csv(spark, f"{scratch}/five").collect()
