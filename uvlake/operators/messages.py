@@ -103,8 +103,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     large files is redistributed before parsing. A scan of many files is left
     as it is and no shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scan_partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as is
+        return df
+    if scan_partitions < cores:
         return df.repartition(cores)
     return df
 
