@@ -237,3 +237,27 @@ def test_history_csv_header_must_match(spark, odd_dir, scratch):
     from uvlake.sources.history_csv import read_history_csv
     with pytest.raises(Exception):
         read_history_csv(spark, f"{scratch}/five").collect()
+
+
+def test_forecast_against_climatology(spark, small_dir):
+    rows = PF.forecast_vs_climatology(spark, small_dir).collect()
+    train, test = FC.split_train_test(PF.training_rows(spark, small_dir))
+    train_rows = train.collect()
+    means = collections.defaultdict(list)
+    for r in train_rows:
+        means[(r.station, int(r.decimal_hour))].append(r.label)
+    overall = sum(r.label for r in train_rows) / len(train_rows)
+    preds = {r.id: r.prediction for r in PF.train_uv_forecast(spark, small_dir).collect()}
+    per_hour = collections.defaultdict(lambda: [0, 0.0, 0.0])
+    for r in test.collect():
+        base = means.get((r.station, int(r.decimal_hour)))
+        base = sum(base) / len(base) if base else overall
+        h = per_hour[int(r.decimal_hour)]
+        h[0] += 1
+        h[1] += (r.label - preds[r.id]) ** 2
+        h[2] += (r.label - base) ** 2
+    assert {r.hour for r in rows} == set(per_hour)
+    for r in rows:
+        n, model, clim = per_hour[r.hour]
+        assert r.rows == n
+        assert B.same_float(r.model_mse, model / n) and B.same_float(r.climatology_mse, clim / n)
