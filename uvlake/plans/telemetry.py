@@ -182,8 +182,10 @@ def sensor_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_reading_report(spark: SparkSession, tables_dir: str, delay_seconds: int = 120,
                         window_seconds: int = 60) -> DataFrame:
     """Per sensor, readings that arrive behind a watermark of ``delay_seconds``."""
-    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id")
-    return S.late_readings(clean, delay_seconds, window_seconds)
+    clean = M.clean_readings(load_classified(spark, tables_dir))
+    # Sized from the stored seq column alone, so the payloads are parsed once.
+    block = S.seq_block_size(read_table(spark, tables_dir, "uv_messages").select("seq"))
+    return S.late_readings(clean, delay_seconds, window_seconds, block)
 
 
 @job
