@@ -61,13 +61,16 @@ def append_new(df: DataFrame, path: str, key: str, partition_col: str,
     """
     spark = df.sparkSession
     if table_exists(spark, path):
-        touched = [r[0] for r in df.select(partition_col).distinct().collect()]
-        if not touched:
+        # One small aggregate: the partitions the batch touches and its range.
+        aggs = [F.collect_set(partition_col).alias("touched")]
+        if range_col is not None:
+            aggs += [F.min(range_col).alias("lo"), F.max(range_col).alias("hi")]
+        summary = df.agg(*aggs).first()
+        if not summary["touched"]:
             return
-        stored = spark.read.parquet(path).filter(F.col(partition_col).isin(touched))
+        stored = spark.read.parquet(path).filter(F.col(partition_col).isin(summary["touched"]))
         if range_col is not None:
-            lo, hi = df.agg(F.min(range_col), F.max(range_col)).first()
-            stored = stored.filter(F.col(range_col).between(lo, hi))
+            stored = stored.filter(F.col(range_col).between(summary["lo"], summary["hi"]))
         df = df.join(stored.select(partition_col, key), [partition_col, key], "left_anti")
     append(df, path, (partition_col,))
 

@@ -43,8 +43,17 @@ def message_stream(spark: SparkSession, input_path: str, spread: int | None = No
 
 
 def _keyed_append(path: str, partition_col: str):
+    """foreachBatch writer: append the batch's rows whose seq is not yet stored.
+
+    The de-duplicated batch is persisted while the writer reads it (summary,
+    key check, write), so each micro-batch is parsed once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_new(batch.distinct(), path, "seq", partition_col, "publish_time")
+        rows = batch.distinct().persist()
+        try:
+            sinks.append_new(rows, path, "seq", partition_col, "publish_time")
+        finally:
+            rows.unpersist()
     return write
 
 
