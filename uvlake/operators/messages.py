@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from uvlake.functions import payload as P
 from uvlake.sources.schemas import MEASURE_FIELDS, PAYLOAD_FIELDS
@@ -88,12 +89,19 @@ def distinct_seq(df: DataFrame) -> DataFrame:
     """One row per ``seq``.
 
     Rows sharing a ``seq`` are exact copies in every column, and every derived
-    column is a function of the row, so a plain ``distinct`` over the projected
-    columns keeps one row per ``seq``. Unlike a de-duplication on ``seq`` alone,
-    it runs as a hash aggregate with map-side combining and shuffles only the
-    columns the caller kept.
+    column is a function of the row, so grouping on the projected columns keeps
+    one row per ``seq``. Floating-point columns are carried with ``first``
+    instead of being grouped, because grouping normalises -0.0 and NaN bit
+    patterns. Unlike a de-duplication on ``seq`` alone, this runs as a hash
+    aggregate with map-side combining and shuffles only the caller's columns.
     """
-    return df.distinct()
+    floats = [f.name for f in df.schema.fields
+              if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    if not floats:
+        return df.distinct()
+    keys = [c for c in df.columns if c not in floats]
+    return (df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in floats])
+            .select(*df.columns))
 
 
 def spread_scan(df: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def _keyed_append(path: str, partition_col: str):
     key check, write), so each micro-batch is parsed once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().persist()
+        rows = M.distinct_seq(batch).persist()
         try:
             sinks.append_new(rows, path, "seq", partition_col, "publish_time")
         finally:
