@@ -174,3 +174,66 @@ SELECT device_id, id, sensor_value, uv_index, risk, colour, advice, readings FRO
          count(*) OVER (PARTITION BY device_id) AS readings
   FROM ({_GRADED_SQL})) WHERE rn = 1
 """
+
+_REQUEST_PAIRS_SQL = r"""
+SELECT seq, device_id, received_at,
+  list_transform(
+    string_split(regexp_extract(url, '^[^?#]*\?([^#]*)', 1), '&'),
+    lambda x: {'name': url_decode(replace(CASE WHEN strpos(x, '=') > 0
+                                          THEN substr(x, 1, strpos(x, '=') - 1) ELSE x END,
+                                     '+', ' ')),
+          'value': url_decode(replace(CASE WHEN strpos(x, '=') > 0
+                                           THEN substr(x, strpos(x, '=') + 1) ELSE '' END,
+                                      '+', ' '))}) AS pairs
+FROM device_requests
+"""
+
+_NUMBER_SQL = r"""
+CASE WHEN regexp_full_match(trim({v}),
+       '[+-]?([0-9](_?[0-9])*(\.([0-9](_?[0-9])*)?)?|\.[0-9](_?[0-9])*)([eE][+-]?[0-9](_?[0-9])*)?')
+     THEN CAST(replace(trim({v}), '_', '') AS DOUBLE)
+     WHEN regexp_full_match(lower(trim({v})), '[+-]?(nan|inf|infinity)')
+     THEN CAST(trim({v}) AS DOUBLE) END
+"""
+
+_VALIDATED_SQL = f"""
+SELECT seq, device_id, received_at,
+  CASE WHEN NOT sv_present OR NOT uv_present THEN 'missing'
+       WHEN sv IS NULL OR uv IS NULL THEN 'invalid' ELSE 'ok' END AS status,
+  sv, uv
+FROM (
+  SELECT seq, device_id, received_at,
+    len(list_filter(pairs, lambda p: p.name = 'sensor_value')) > 0 AS sv_present,
+    len(list_filter(pairs, lambda p: p.name = 'uv_index')) > 0 AS uv_present,
+    {_NUMBER_SQL.format(v="list_filter(pairs, lambda p: p.name = 'sensor_value')[1].value")} AS sv,
+    {_NUMBER_SQL.format(v="list_filter(pairs, lambda p: p.name = 'uv_index')[1].value")} AS uv
+  FROM ({_REQUEST_PAIRS_SQL}))
+"""
+
+DEVICE_REQUEST_INGEST_SQL = f"""
+SELECT seq, device_id, received_at, status,
+  CASE WHEN status = 'ok' THEN sv END AS sensor_value,
+  CASE WHEN status = 'ok' THEN uv END AS uv_index,
+  CASE WHEN status = 'ok' THEN seq END AS id,
+  CASE WHEN status = 'ok' THEN CAST(received_at AS DATE) END AS date,
+  CASE WHEN status = 'ok' THEN strftime(received_at, '%H:%M:%S.%f') END AS time
+FROM ({_VALIDATED_SQL})
+"""
+
+DEVICE_DAILY_SUMMARY_SQL = f"""
+SELECT device_id, CAST(received_at AS DATE) AS day, count(*) AS requests,
+  count(*) FILTER (WHERE status = 'ok') AS ok,
+  count(*) FILTER (WHERE status = 'missing') AS missing,
+  count(*) FILTER (WHERE status = 'invalid') AS invalid,
+  max(uv) FILTER (WHERE status = 'ok' AND NOT isnan(uv)) AS max_uv_index,
+  avg(uv) FILTER (WHERE status = 'ok' AND NOT isnan(uv)) AS avg_uv_index,
+  CASE WHEN max(sv) FILTER (WHERE status = 'ok' AND sv BETWEEN 0 AND 4095) IS NULL THEN NULL
+       WHEN max(sv) FILTER (WHERE status = 'ok' AND sv BETWEEN 0 AND 4095) <= 819 THEN 'low'
+       WHEN max(sv) FILTER (WHERE status = 'ok' AND sv BETWEEN 0 AND 4095) <= 1638
+         THEN 'moderate'
+       WHEN max(sv) FILTER (WHERE status = 'ok' AND sv BETWEEN 0 AND 4095) <= 2457 THEN 'high'
+       WHEN max(sv) FILTER (WHERE status = 'ok' AND sv BETWEEN 0 AND 4095) <= 3276
+         THEN 'very_high'
+       ELSE 'extreme' END AS peak_risk
+FROM ({_VALIDATED_SQL}) GROUP BY device_id, day
+"""
