@@ -171,6 +171,7 @@ def test_history_csv_round_trip(spark, odd_dir, scratch):
 
 
 def test_job_alerts_rules(spark, scratch):
+    # Log entries and job ids made up for the test.
     t = dt.datetime(2024, 6, 3, 10, 15)
     phrase = "Workflow failed. Causes: step x"
     logs = [("a", t, "ERROR", phrase, {"job_id": "j1"}),
