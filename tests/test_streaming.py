@@ -124,3 +124,15 @@ def test_device_and_forecast_streams_match_batch(spark, odd_dir, small_dir, scra
     assert _rows(log) == _rows(D.accepted_readings(validated))
     answers = PS.stream_forecast_requests_scoring(spark, small_dir, root=f"{scratch}/f")
     assert _rows(answers) == _rows(PF.forecast_requests_scoring(spark, small_dir))
+
+
+def test_layered_pipeline_restart_repeats_nothing(spark, odd_dir, scratch):
+    from uvlake.sources.tables import table_path
+    args = (spark, table_path(odd_dir, "uv_messages"), f"{scratch}/raw", f"{scratch}/enriched",
+            f"{scratch}/curated", f"{scratch}/ck")
+    await_all(ST.start_layered_pipeline(*args))
+    first = [_rows(spark.read.parquet(f"{scratch}/{t}")) for t in ("raw", "enriched", "curated")]
+    await_all(ST.start_layered_pipeline(*args))
+    again = [_rows(spark.read.parquet(f"{scratch}/{t}")) for t in ("raw", "enriched", "curated")]
+    assert first == again
+    assert len(first[2]) == len({(r[0], r[2]) for r in first[2]})

@@ -25,6 +25,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if it does not exist; existing content is untouched."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+
+
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Append rows, creating the table if absent."""
     writer = df.write.mode("append")

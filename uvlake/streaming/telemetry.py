@@ -7,7 +7,8 @@ streaming query with its own checkpoint:
   one-minute window;
 - enriched: clean readings, with no watermark, so late rows are kept;
 - curated: per-sensor one-minute averages, emitted once when the watermark
-  passes the window's end.
+  passes the window's end. It streams from the enriched table rather than from
+  the broker, so every message is parsed once, by the enriched layer.
 
 The raw, enriched and quarantine layers write through ``foreachBatch`` with
 ``append_new``: a message copy arriving in a later micro-batch, or a batch
@@ -140,19 +141,47 @@ def start_peaks(messages: DataFrame, peaks_path: str, checkpoint: str,
                               peaks_path, checkpoint, available_now)
 
 
+def enriched_stream(spark: SparkSession, enriched_path: str) -> DataFrame:
+    """The enriched table as a stream of clean readings (one row per seq)."""
+    sinks.ensure_folder(spark, enriched_path)
+    return read_stream(spark, enriched_path, schemas.ENRICHED_TABLE)
+
+
+def start_curated_from_enriched(spark: SparkSession, enriched_path: str, curated_path: str,
+                                checkpoint: str, delay: str = DEFAULT_DELAY,
+                                window: str = DEFAULT_WINDOW, available_now: bool = True
+                                ) -> StreamingQuery:
+    """Per-sensor window averages streamed from the enriched table.
+
+    The enriched table already holds each seq once, so no de-duplication state
+    is kept; only the window aggregate's state, evicted by the watermark.
+    """
+    clean = (enriched_stream(spark, enriched_path)
+             .select("seq", "publish_time", "sensor_id", "uv_index")
+             .withWatermark("publish_time", delay))
+    return start_window_table(window_averages(clean, window), curated_path, checkpoint,
+                              available_now)
+
+
 def start_layered_pipeline(spark: SparkSession, input_path: str, raw_path: str,
                            enriched_path: str, curated_path: str, checkpoint_root: str,
                            delay: str = DEFAULT_DELAY, window_seconds: int = 60,
                            available_now: bool = True, spread: int | None = None
                            ) -> list[StreamingQuery]:
-    """Start the raw, enriched and curated layers over one message source."""
+    """Start the raw, enriched and curated layers over one message source.
+
+    Raw and enriched read the message source; curated follows the enriched
+    table. With ``available_now`` the enriched layer is drained before the
+    curated layer starts, so the curated layer sees every loaded reading.
+    """
     window = f"{window_seconds} seconds"
     root = checkpoint_root.rstrip("/")
-    return [
-        start_raw_archive(message_stream(spark, input_path), raw_path, f"{root}/raw",
-                          available_now, window_seconds),
-        start_enriched(message_stream(spark, input_path, spread), enriched_path,
-                       f"{root}/enriched", available_now),
-        start_curated(message_stream(spark, input_path, spread), curated_path,
-                      f"{root}/curated", delay, window, available_now),
-    ]
+    raw = start_raw_archive(message_stream(spark, input_path), raw_path, f"{root}/raw",
+                            available_now, window_seconds)
+    enriched = start_enriched(message_stream(spark, input_path, spread), enriched_path,
+                              f"{root}/enriched", available_now)
+    if available_now:
+        enriched.awaitTermination()
+    curated = start_curated_from_enriched(spark, enriched_path, curated_path,
+                                          f"{root}/curated", delay, window, available_now)
+    return [raw, enriched, curated]
