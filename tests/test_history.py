@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
-import math
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
