@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def test_quarantine_and_archive_are_idempotent(spark, odd_dir, scratch):
     assert T.rejected_messages(spark, odd_dir, quarantine_path=f"{scratch}/q").count() == q1
     a1 = T.raw_message_archive(spark, odd_dir, raw_path=f"{scratch}/a").count()
     assert T.raw_message_archive(spark, odd_dir, raw_path=f"{scratch}/a").count() == a1
-    parts = {p.name for p in __import__("pathlib").Path(f"{scratch}/a").iterdir()
+    parts = {p.name for p in pathlib.Path(f"{scratch}/a").iterdir()
              if p.name.startswith("ingest_date=")}
     assert len(parts) > 1
 
