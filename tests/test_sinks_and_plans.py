@@ -93,3 +93,13 @@ def test_jobs_work_in_utc_whatever_the_session_zone(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == expected
+
+
+def test_reports_from_the_enriched_table_match_raw(spark, odd_dir, scratch):
+    T.enriched_readings(spark, odd_dir, enriched_path=scratch)
+    for report in [T.sensor_minute_avg_uv, T.sensor_minute_peak_uv, T.sensor_hourly_uv_summary,
+                   T.sensor_latest_reading, T.sensor_clock_skew,
+                   T.approx_active_sensors_per_hour, T.sensor_daily_peak_minute,
+                   T.sensor_daily_risk_minutes, T.sensor_minute_avg_event_time]:
+        from_raw = norm_rows(report(spark, odd_dir))
+        assert norm_rows(report(spark, odd_dir, enriched_path=scratch)) == from_raw, report

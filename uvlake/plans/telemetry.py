@@ -35,9 +35,18 @@ def load_classified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def clean_columns(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """Chosen columns of the clean readings, one row per distinct ``seq``."""
+def clean_columns(spark: SparkSession, tables_dir: str, *columns: str,
+                  enriched_path: str | None = None) -> DataFrame:
+    """Chosen columns of the clean readings, one row per distinct ``seq``.
+
+    With ``enriched_path`` the readings come from the enriched table, which
+    already holds each ``seq`` once: no parsing and no de-duplication shuffle,
+    and only the chosen columns are read. Otherwise the raw messages are parsed
+    and their export copies removed.
+    """
     cols = list(dict.fromkeys(("seq",) + columns))
+    if enriched_path:
+        return spark.read.schema(schemas.ENRICHED_TABLE).parquet(enriched_path).select(*cols)
     return M.distinct_seq(M.clean_readings(load_classified(spark, tables_dir)).select(*cols))
 
 
@@ -100,61 +109,72 @@ def raw_message_archive(spark: SparkSession, tables_dir: str, window_seconds: in
 
 
 @job
-def sensor_minute_avg_uv(spark: SparkSession, tables_dir: str, window_seconds: int = 60
-                         ) -> DataFrame:
+def sensor_minute_avg_uv(spark: SparkSession, tables_dir: str, window_seconds: int = 60,
+                         enriched_path: str | None = None) -> DataFrame:
     """Mean UV per sensor and one-minute publish-time window."""
-    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index")
+    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index",
+                          enriched_path=enriched_path)
     return W.window_avg_uv(clean, "publish_time", window_seconds)
 
 
 @job
-def sensor_minute_peak_uv(spark: SparkSession, tables_dir: str, window_seconds: int = 60
-                          ) -> DataFrame:
+def sensor_minute_peak_uv(spark: SparkSession, tables_dir: str, window_seconds: int = 60,
+                          enriched_path: str | None = None) -> DataFrame:
     """Peak UV and reading count per sensor and one-minute publish-time window."""
-    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index")
+    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index",
+                          enriched_path=enriched_path)
     return W.window_peak_uv(clean, "publish_time", window_seconds)
 
 
 @job
-def sensor_minute_readings(spark: SparkSession, tables_dir: str, window_seconds: int = 60
-                           ) -> DataFrame:
+def sensor_minute_readings(spark: SparkSession, tables_dir: str, window_seconds: int = 60,
+                           enriched_path: str | None = None) -> DataFrame:
     """Each sensor's clean readings per one-minute window, as one ordered list."""
-    clean = clean_columns(spark, tables_dir, "sensor_id", *W.READING_STRUCT_FIELDS)
+    clean = clean_columns(spark, tables_dir, "sensor_id", *W.READING_STRUCT_FIELDS,
+                          enriched_path=enriched_path)
     return W.window_reading_lists(clean, "publish_time", window_seconds)
 
 
 @job
 def sensor_minute_avg_event_time(spark: SparkSession, tables_dir: str,
-                                 window_seconds: int = 60) -> DataFrame:
+                                 window_seconds: int = 60, enriched_path: str | None = None
+                                ) -> DataFrame:
     """Mean UV per sensor and one-minute window of the device's own timestamp."""
-    clean = clean_columns(spark, tables_dir, "timestamp", "sensor_id", "uv_index")
+    clean = clean_columns(spark, tables_dir, "timestamp", "sensor_id", "uv_index",
+                          enriched_path=enriched_path)
     timed = S.with_event_time(clean).filter(F.col("event_time").isNotNull())
     return W.window_avg_uv(timed, "event_time", window_seconds)
 
 
 @job
-def sensor_minute_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sensor_minute_risk(spark: SparkSession, tables_dir: str, enriched_path: str | None = None
+                       ) -> DataFrame:
     """One-minute averages rounded and graded into UV bands."""
-    return W.minute_risk(sensor_minute_avg_uv(spark, tables_dir))
+    return W.minute_risk(sensor_minute_avg_uv(spark, tables_dir, enriched_path=enriched_path))
 
 
 @job
-def sensor_daily_risk_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sensor_daily_risk_minutes(spark: SparkSession, tables_dir: str,
+                              enriched_path: str | None = None) -> DataFrame:
     """Minutes per sensor and day spent in each exposure band."""
-    return W.daily_risk_minutes(sensor_minute_risk(spark, tables_dir))
+    return W.daily_risk_minutes(sensor_minute_risk(spark, tables_dir, enriched_path))
 
 
 @job
-def sensor_daily_peak_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sensor_daily_peak_minute(spark: SparkSession, tables_dir: str,
+                             enriched_path: str | None = None) -> DataFrame:
     """Per sensor and day, the minute with the highest average UV."""
-    return W.daily_peak_minute(sensor_minute_avg_uv(spark, tables_dir))
+    return W.daily_peak_minute(sensor_minute_avg_uv(spark, tables_dir,
+                                                    enriched_path=enriched_path))
 
 
 @job
-def sensor_hourly_uv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sensor_hourly_uv_summary(spark: SparkSession, tables_dir: str,
+                             enriched_path: str | None = None) -> DataFrame:
     """Hourly count, mean, extremes and malfunction reports per sensor."""
     clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index",
-                          "error_code")
+                          "error_code",
+                          enriched_path=enriched_path)
     return S.hourly_uv_summary(clean)
 
 
@@ -165,16 +185,20 @@ def sensor_hourly_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def sensor_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sensor_latest_reading(spark: SparkSession, tables_dir: str,
+                          enriched_path: str | None = None) -> DataFrame:
     """Current reading of every sensor with its rounded UV band."""
-    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index")
+    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index",
+                          enriched_path=enriched_path)
     return S.latest_per_sensor(clean)
 
 
 @job
-def sensor_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sensor_clock_skew(spark: SparkSession, tables_dir: str, enriched_path: str | None = None
+                     ) -> DataFrame:
     """Per sensor, the spread between publish time and the device's own clock."""
-    clean = clean_columns(spark, tables_dir, "publish_time", "timestamp", "sensor_id")
+    clean = clean_columns(spark, tables_dir, "publish_time", "timestamp", "sensor_id",
+                          enriched_path=enriched_path)
     return S.clock_skew(clean)
 
 
@@ -189,16 +213,20 @@ def late_reading_report(spark: SparkSession, tables_dir: str, delay_seconds: int
 
 
 @job
-def approx_active_sensors_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_active_sensors_per_hour(spark: SparkSession, tables_dir: str,
+                                   enriched_path: str | None = None) -> DataFrame:
     """Readings and estimated distinct reporting sensors per UTC hour."""
-    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id")
+    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id",
+                          enriched_path=enriched_path)
     return S.approx_active_sensors(clean)
 
 
 @job
-def approx_hourly_uv_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_hourly_uv_percentiles(spark: SparkSession, tables_dir: str,
+                                 enriched_path: str | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of finite UV per UTC hour."""
-    clean = clean_columns(spark, tables_dir, "publish_time", "uv_index")
+    clean = clean_columns(spark, tables_dir, "publish_time", "uv_index",
+                          enriched_path=enriched_path)
     return S.approx_uv_percentiles(clean)
 
 
