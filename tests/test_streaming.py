@@ -136,3 +136,16 @@ def test_layered_pipeline_restart_repeats_nothing(spark, odd_dir, scratch):
     again = [_rows(spark.read.parquet(f"{scratch}/{t}")) for t in ("raw", "enriched", "curated")]
     assert first == again
     assert len(first[2]) == len({(r[0], r[2]) for r in first[2]})
+
+
+def test_partial_newest_keeps_n_per_device_across_chunks():
+    import pandas as pd
+    keep = SR.partial_newest_function(3)
+    chunks = [pd.DataFrame({"device_id": [1, 1, 1, None, 2], "id": [5, 1, 9, 4, 3],
+                            "sensor_value": [0.0] * 5, "uv_index": [0.0] * 5}),
+              pd.DataFrame({"device_id": [1, 1, None, None], "id": [7, 8, 6, 2],
+                            "sensor_value": [0.0] * 4, "uv_index": [0.0] * 4})]
+    out = pd.concat(list(keep(iter(chunks))))
+    per = {k if k == k else None: sorted(g["id"], reverse=True)
+           for k, g in out.groupby("device_id", dropna=False)}
+    assert per == {1: [9, 8, 7], 2: [3], None: [6, 4, 2]}

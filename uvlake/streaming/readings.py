@@ -1,9 +1,11 @@
 """Streaming jobs over device readings: recent lists, status board, ingest.
 
-The recent-readings state keeps at most ``n`` rows per device. Rows reach the
-state function unordered and in Arrow chunks; each chunk is merged with the
-state and trimmed to the ``n`` highest ids before the next one, so memory per
-device stays bounded however many readings a device sends in one batch.
+The recent-readings state keeps at most ``n`` rows per device. Each input
+partition first keeps only its ``n`` newest rows per device (a partial top-n
+before the shuffle). Rows then reach the state function unordered and in Arrow
+chunks; each chunk is merged with the state and trimmed to the ``n`` highest
+ids before the next one, so memory per device stays bounded however many
+readings a device sends in one batch.
 """
 
 from __future__ import annotations
@@ -81,9 +83,31 @@ def recent_state_function(n: int):
     return update
 
 
+PARTIAL_SCHEMA = "device_id long, id long, sensor_value double, uv_index double"
+
+
+def partial_newest_function(n: int):
+    """Per input partition, keep only each device's ``n`` highest ids.
+
+    Runs before the shuffle into the state function, so a device with a large
+    share of a micro-batch sends at most ``n`` rows per input partition.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for batch in batches:
+            merged = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+            kept = (merged.sort_values("id", ascending=False)
+                    .groupby("device_id", dropna=False, sort=False).head(n))
+        if kept is not None and len(kept):
+            yield kept
+    return run
+
+
 def recent_snapshots(readings: DataFrame, n: int = 10) -> DataFrame:
     """Streaming snapshots of each device's ``n`` newest readings."""
-    return (readings.select("device_id", *_COLS).groupBy("device_id")
+    reduced = readings.select("device_id", *_COLS).mapInPandas(
+        partial_newest_function(n), PARTIAL_SCHEMA)
+    return (reduced.groupBy("device_id")
             .applyInPandasWithState(recent_state_function(n), RECENT_OUTPUT, RECENT_STATE,
                                     "append", GroupStateTimeout.NoTimeout))
 
