@@ -149,3 +149,15 @@ def test_partial_newest_keeps_n_per_device_across_chunks():
     per = {k if k == k else None: sorted(g["id"], reverse=True)
            for k, g in out.groupby("device_id", dropna=False)}
     assert per == {1: [9, 8, 7], 2: [3], None: [6, 4, 2]}
+
+
+def test_pipeline_command_line(spark, odd_dir, scratch):
+    from uvlake.sources.tables import table_path
+    from uvlake.streaming import cli
+    cli.main(["--input", table_path(odd_dir, "uv_messages"), "--raw", f"{scratch}/raw",
+              "--enriched", f"{scratch}/enriched", "--curated", f"{scratch}/curated",
+              "--checkpoints", f"{scratch}/ck", "--available-now"], spark)
+    newest = T.clean_readings(spark, odd_dir).agg(F.max("publish_time")).first()[0]
+    expected = _closed(T.sensor_minute_avg_uv(spark, odd_dir), newest, "2 minutes")
+    got = spark.read.parquet(f"{scratch}/curated").select(*PS.CURATED_COLUMNS)
+    assert _rows(got) == _rows(expected)
