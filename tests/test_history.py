@@ -261,3 +261,12 @@ def test_forecast_against_climatology(spark, small_dir):
         n, model, clim = per_hour[r.hour]
         assert r.rows == n
         assert B.same_float(r.model_mse, model / n) and B.same_float(r.climatology_mse, clim / n)
+
+
+def test_forecast_without_history_fails_clearly(spark, scratch):
+    import pytest
+    from uvlake.sources.schemas import TABLES
+    for name, schema in TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    with pytest.raises(ValueError, match="no training rows"):
+        PF.train_uv_forecast(spark, scratch)
