@@ -141,4 +141,5 @@ STATUS_UPDATES = T.StructType([
     T.StructField("sensor_value", T.DoubleType()),
     T.StructField("uv_index", T.DoubleType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("batch_folder", T.LongType()),
 ])

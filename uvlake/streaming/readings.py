@@ -131,6 +131,7 @@ def start_recent_readings(readings: DataFrame, path: str, checkpoint: str, n: in
 
 
 STATUS_COLUMNS = ["device_id", "id", "sensor_value", "uv_index"]
+BATCHES_PER_FOLDER = 3600
 
 
 def latest_updates(readings: DataFrame) -> DataFrame:
@@ -143,14 +144,18 @@ def latest_updates(readings: DataFrame) -> DataFrame:
 def start_status_board(readings: DataFrame, updates_path: str, checkpoint: str,
                        available_now: bool = True, refresh: str = "1 second"
                        ) -> StreamingQuery:
-    """Emit each device's changed status per micro-batch into an updates table.
+    """Emit each device's changed status per micro-batch into an updates log.
 
-    Every batch writes its updates to its own ``batch_id`` partition with a
-    dynamic overwrite, so a replayed batch replaces its own output only.
+    Updates are appended with their ``batch_id``, grouped into folders of
+    ``BATCHES_PER_FOLDER`` batches so a one-second trigger does not create a
+    folder per batch. A replayed batch appends the same rows again, which is
+    harmless: readers keep each device's highest-id reading.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), updates_path,
-                                 ("batch_id",))
+        sinks.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                     .withColumn("batch_folder", F.lit(batch_id // BATCHES_PER_FOLDER)
+                                 .cast("long")),
+                     updates_path, ("batch_folder",))
     writer = (latest_updates(readings).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     return with_trigger(writer, available_now, refresh).start()
