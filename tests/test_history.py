@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import os
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from uvlake.operators import history as H
 from uvlake.plans import forecast as PF
 from uvlake.plans import history as PH
 from uvlake.plans import monitoring as PM
-from uvlake.sources.history_csv import load_history_csv, write_history_csv
+from uvlake.sources.history_csv import load_history_csv
 from uvlake.sources.schemas import HISTORY, JOB_LOGS
 from uvlake.sources.tables import read_table
 
@@ -159,14 +160,24 @@ def test_forecast_requests_rules(spark, small_dir):
     assert {g.time for g in grid} == {f"{h:02d}:{m:02d}" for h in range(7, 19) for m in (0, 30)}
 
 
-def test_history_csv_round_trip(spark, odd_dir, scratch):
-    history = read_table(spark, odd_dir, "uv_history")
-    write_history_csv(history, f"{scratch}/csv")
-    header = spark.read.text(f"{scratch}/csv").first()[0]
-    assert header == "ID,IndiceUV,Hora,Dia,DiaSemana,Station"
+def test_history_csv_load(spark, scratch):
+    # Rows made up for the test: a trailing space, an empty UV field, H:mm and
+    # HH:mm:ss hours, and a repeated line.
+    lines = ["ID,IndiceUV,Hora,Dia,DiaSemana,Station",
+             "1,0,00:00,2024-06-03,Monday,UVS-00001",
+             "2,,9:00,2024-06-03,Monday ,UVS-00001",
+             "3,7,12:00:00,2024-06-03,Monday,UVS-00001",
+             "3,7,12:00:00,2024-06-03,Monday,UVS-00001"]
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/part-0.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
     loaded = load_history_csv(spark, f"{scratch}/csv", f"{scratch}/table")
-    assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(
-        map(tuple, history.collect()), key=repr)
+    got = sorted(tuple(r) for r in loaded.collect())
+    day = dt.date(2024, 6, 3)
+    assert got == [(1, 0, "00:00", day, "Monday", "UVS-00001"),
+                   (2, None, "9:00", day, "Monday ", "UVS-00001"),
+                   (3, 7, "12:00:00", day, "Monday", "UVS-00001"),
+                   (3, 7, "12:00:00", day, "Monday", "UVS-00001")]
 
 
 def test_job_alerts_rules(spark, scratch):

@@ -36,16 +36,6 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("enforceSchema", "false").csv(path))
 
 
-def write_history_csv(history: DataFrame, path: str) -> None:
-    """Write history rows as CSV files with the standard header; nulls as empty fields.
-
-    ``path`` must not exist yet.
-    """
-    renamed = history.select(*[history[c].alias(h) for c, h in zip(HISTORY.fieldNames(),
-                                                                    CSV_HEADER)])
-    renamed.write.options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
-
-
 def load_history_csv(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
     """Bulk-load CSV history, appending it to the history table, and return the table."""
     sinks.append(read_history_csv(spark, csv_path), table_path)
