@@ -281,3 +281,14 @@ def test_forecast_without_history_fails_clearly(spark, scratch):
         spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
     with pytest.raises(ValueError, match="no training rows"):
         PF.train_uv_forecast(spark, scratch)
+
+
+def test_week_grid_is_stable_and_within_label_range(spark, small_dir):
+    first = PF.forecast_week_grid(spark, small_dir).collect()
+    again = PF.forecast_week_grid(spark, small_dir).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    train, _ = FC.split_train_test(PF.training_rows(spark, small_dir))
+    lo, hi = train.agg(F.min("label"), F.max("label")).first()
+    assert all(B.round2(lo) <= g.predicted_uv_index <= B.round2(hi) for g in first)
+    assert {g.day for g in first} == {dt.date(2024, 6, 10) + dt.timedelta(days=i)
+                                      for i in range(7)}
