@@ -161,3 +161,14 @@ def test_pipeline_command_line(spark, odd_dir, scratch):
     expected = _closed(T.sensor_minute_avg_uv(spark, odd_dir), newest, "2 minutes")
     got = spark.read.parquet(f"{scratch}/curated").select(*PS.CURATED_COLUMNS)
     assert _rows(got) == _rows(expected)
+
+
+def test_curated_from_messages_matches_batch(spark, odd_dir, scratch):
+    from uvlake.sources.tables import table_path
+    await_all(ST.start_layered_pipeline(
+        spark, table_path(odd_dir, "uv_messages"), f"{scratch}/raw", f"{scratch}/enriched",
+        f"{scratch}/curated", f"{scratch}/ck", curated_from="messages"))
+    newest = T.clean_readings(spark, odd_dir).agg(F.max("publish_time")).first()[0]
+    expected = _closed(T.sensor_minute_avg_uv(spark, odd_dir), newest, "2 minutes")
+    got = spark.read.parquet(f"{scratch}/curated").select(*PS.CURATED_COLUMNS)
+    assert _rows(got) == _rows(expected)

@@ -29,6 +29,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--window", type=int, default=60, help="window length in seconds")
     parser.add_argument("--spread", type=int, default=None,
                         help="partitions to parse each micro-batch over")
+    parser.add_argument("--curated-from", choices=["enriched", "messages"], default="enriched",
+                        help="source of the curated layer")
     parser.add_argument("--available-now", action="store_true",
                         help="process what is available, then stop")
     return parser.parse_args(argv)
@@ -41,7 +43,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     queries = start_layered_pipeline(
         spark, args.input, args.raw, args.enriched, args.curated, args.checkpoints,
         delay=args.delay, window_seconds=args.window, available_now=args.available_now,
-        spread=args.spread)
+        spread=args.spread, curated_from=args.curated_from)
     await_all(queries)
 
 

@@ -166,13 +166,16 @@ def start_curated_from_enriched(spark: SparkSession, enriched_path: str, curated
 def start_layered_pipeline(spark: SparkSession, input_path: str, raw_path: str,
                            enriched_path: str, curated_path: str, checkpoint_root: str,
                            delay: str = DEFAULT_DELAY, window_seconds: int = 60,
-                           available_now: bool = True, spread: int | None = None
-                           ) -> list[StreamingQuery]:
+                           available_now: bool = True, spread: int | None = None,
+                           curated_from: str = "enriched") -> list[StreamingQuery]:
     """Start the raw, enriched and curated layers over one message source.
 
-    Raw and enriched read the message source; curated follows the enriched
-    table. With ``available_now`` the enriched layer is drained before the
-    curated layer starts, so the curated layer sees every loaded reading.
+    Raw and enriched read the message source. With ``curated_from="enriched"``
+    (the default) the curated layer follows the enriched table, so messages are
+    parsed once; with ``available_now`` the enriched layer is then drained
+    before the curated layer starts. ``curated_from="messages"`` parses the
+    source again instead, which avoids listing the enriched folder on every
+    trigger when that folder holds very many files.
     """
     window = f"{window_seconds} seconds"
     root = checkpoint_root.rstrip("/")
@@ -180,6 +183,10 @@ def start_layered_pipeline(spark: SparkSession, input_path: str, raw_path: str,
                             available_now, window_seconds)
     enriched = start_enriched(message_stream(spark, input_path, spread), enriched_path,
                               f"{root}/enriched", available_now)
+    if curated_from == "messages":
+        curated = start_curated(message_stream(spark, input_path, spread), curated_path,
+                                f"{root}/curated", delay, window, available_now)
+        return [raw, enriched, curated]
     if available_now:
         enriched.awaitTermination()
     curated = start_curated_from_enriched(spark, enriched_path, curated_path,
