@@ -172,3 +172,10 @@ def test_curated_from_messages_matches_batch(spark, odd_dir, scratch):
     expected = _closed(T.sensor_minute_avg_uv(spark, odd_dir), newest, "2 minutes")
     got = spark.read.parquet(f"{scratch}/curated").select(*PS.CURATED_COLUMNS)
     assert _rows(got) == _rows(expected)
+
+
+def test_raw_and_enriched_streams_equal_batch(spark, odd_dir, scratch):
+    raw = PS.stream_raw_archive(spark, odd_dir, root=f"{scratch}/r")
+    assert _rows(raw) == _rows(T.raw_message_archive(spark, odd_dir, raw_path=f"{scratch}/rb"))
+    enriched = PS.stream_enriched_readings(spark, odd_dir, root=f"{scratch}/e")
+    assert _rows(enriched) == _rows(T.clean_readings(spark, odd_dir))
