@@ -292,3 +292,14 @@ def test_week_grid_is_stable_and_within_label_range(spark, small_dir):
     assert all(B.round2(lo) <= g.predicted_uv_index <= B.round2(hi) for g in first)
     assert {g.day for g in first} == {dt.date(2024, 6, 10) + dt.timedelta(days=i)
                                       for i in range(7)}
+
+
+def test_training_weekday_from_label(spark):
+    rows = [Row(id=1, indiceuv=3, hora="10:00", dia=dt.date(2024, 6, 4), diasemana="Monday",
+                station="S"),
+            Row(id=2, indiceuv=4, hora="11:00", dia=dt.date(2024, 6, 4), diasemana="monday",
+                station="S")]
+    df = spark.createDataFrame(rows, HISTORY)
+    assert [(r.id, r.weekday) for r in H.training_features(df).collect()] == [(1, 1), (2, 1)]
+    assert [(r.id, r.weekday) for r in H.training_features(df, weekday_from="label")
+            .collect()] == [(1, 0)]

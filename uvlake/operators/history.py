@@ -111,15 +111,23 @@ TRAINING_COLUMNS = ["id", "station", "day_ordinal", "decimal_hour", "weekday", "
 
 
 def training_features(history: DataFrame, start_second: int = DAYLIGHT_START,
-                      end_second: int = DAYLIGHT_END, sort: bool = True) -> DataFrame:
+                      end_second: int = DAYLIGHT_END, sort: bool = True,
+                      weekday_from: str = "calendar") -> DataFrame:
     """Daylight rows as forecast features: day ordinal, decimal hour, weekday, label.
 
     Keeps seconds of day from ``start_second`` to ``end_second``, both included,
     then drops zero labels strictly inside the daylight span (outages); zeros at
     exactly the bounds stay. Sorted by day, second of day and id when ``sort``.
+    The weekday is the calendar's by default; ``weekday_from="label"`` uses the
+    stored day name instead and drops rows whose name is not a known day.
     """
     rows = usable_rows(history).filter(
         F.col("second_of_day").between(start_second, end_second))
+    if weekday_from == "label":
+        rows = rows.filter(F.col("label_weekday").isNotNull()).withColumn(
+            "weekday", F.col("label_weekday"))
+    elif weekday_from != "calendar":
+        raise ValueError(f"weekday_from must be 'calendar' or 'label', not {weekday_from!r}")
     feats = rows.select(
         "id", "station", "dia", "second_of_day",
         TP.date_ordinal(F.col("dia")).alias("day_ordinal"),
