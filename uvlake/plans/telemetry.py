@@ -230,6 +230,15 @@ def approx_hourly_uv_percentiles(spark: SparkSession, tables_dir: str,
     return S.approx_uv_percentiles(clean)
 
 
+@job
+def sensor_position_spread(spark: SparkSession, tables_dir: str,
+                           enriched_path: str | None = None) -> DataFrame:
+    """Per sensor id, how many distinct positions it reports from."""
+    clean = clean_columns(spark, tables_dir, "sensor_id", "latitude", "longitude",
+                          enriched_path=enriched_path)
+    return S.position_spread(clean)
+
+
 @job
 def message_replay(spark: SparkSession, tables_dir: str, output_path: str | None = None
                    ) -> DataFrame:
