@@ -44,3 +44,19 @@ def failure_alerts(logs: DataFrame, interval: str = DEFAULT_INTERVAL, threshold:
     """Alerts from raw log entries; entries exported twice count once."""
     entries = failure_entries(logs).distinct()
     return alerts(count_failures(entries, interval), threshold)
+
+
+def failure_summary(logs: DataFrame, interval_unit: str = "hour") -> DataFrame:
+    """Per job (null its own group): failure entries, first and last failure time,
+    and how many ``interval_unit`` intervals held a failure (and so raised an
+    alert at the default threshold)."""
+    entries = failure_entries(logs).distinct()
+    per_interval = (entries.groupBy("job_id",
+                                    F.date_trunc(interval_unit, "ts").alias("interval"))
+                    .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"),
+                         F.max("ts").alias("last")))
+    return (per_interval.groupBy("job_id")
+            .agg(F.sum("n").cast("bigint").alias("failures"),
+                 F.min("first").alias("first_failure"),
+                 F.max("last").alias("last_failure"),
+                 F.count(F.lit(1)).alias("intervals_alerted")))

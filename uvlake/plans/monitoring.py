@@ -26,6 +26,12 @@ def job_failure_alerts(spark: SparkSession, tables_dir: str,
     return sinks.read_parquet(spark, alerts_path, ALERT_COLUMNS, alerts.schema)
 
 
+@job
+def job_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job: failure entries, first and last failure, hours with an alert."""
+    return MO.failure_summary(read_table(spark, tables_dir, "job_logs"))
+
+
 @job
 def table_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of the declared key, not-null and length rules, one row per rule."""
@@ -47,6 +53,16 @@ SELECT date_trunc('hour', ts) AS window_start,
 FROM f GROUP BY ALL HAVING count(*) > 0
 """
 
+JOB_FAILURE_SUMMARY_SQL = """
+WITH f AS (
+  SELECT DISTINCT insert_id, ts, map_extract(labels, 'job_id')[1] AS job_id
+  FROM job_logs
+  WHERE severity = 'ERROR' AND contains(text_payload, 'Workflow failed. Causes:'))
+SELECT job_id, count(*) AS failures, min(ts) AS first_failure, max(ts) AS last_failure,
+       count(DISTINCT date_trunc('hour', ts)) AS intervals_alerted
+FROM f GROUP BY job_id
+"""
+
 TABLE_CONSTRAINT_AUDIT_SQL = """
 SELECT 'reading_log' AS table_name, 'id_unique' AS rule,
        coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM reading_log WHERE id IS NOT NULL
