@@ -215,13 +215,14 @@ SELECT seq, device_id, received_at, status,
   CASE WHEN status = 'ok' THEN sv END AS sensor_value,
   CASE WHEN status = 'ok' THEN uv END AS uv_index,
   CASE WHEN status = 'ok' THEN seq END AS id,
-  CASE WHEN status = 'ok' THEN CAST(received_at AS DATE) END AS date,
-  CASE WHEN status = 'ok' THEN strftime(received_at, '%H:%M:%S.%f') END AS time
+  CASE WHEN status = 'ok' THEN CAST(received_at AT TIME ZONE 'UTC' AS DATE) END AS date,
+  CASE WHEN status = 'ok' THEN strftime(received_at AT TIME ZONE 'UTC', '%H:%M:%S.%f') END
+    AS time
 FROM ({_VALIDATED_SQL})
 """
 
 DEVICE_DAILY_SUMMARY_SQL = f"""
-SELECT device_id, CAST(received_at AS DATE) AS day, count(*) AS requests,
+SELECT device_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS requests,
   count(*) FILTER (WHERE status = 'ok') AS ok,
   count(*) FILTER (WHERE status = 'missing') AS missing,
   count(*) FILTER (WHERE status = 'invalid') AS invalid,

@@ -46,8 +46,9 @@ WITH f AS (
   SELECT DISTINCT insert_id, ts, map_extract(labels, 'job_id')[1] AS job_id
   FROM job_logs
   WHERE severity = 'ERROR' AND contains(text_payload, 'Workflow failed. Causes:'))
-SELECT date_trunc('hour', ts) AS window_start,
-       date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
+       (date_trunc('hour', ts AT TIME ZONE 'UTC') + INTERVAL 1 HOUR) AT TIME ZONE 'UTC'
+         AS window_end,
        job_id, count(*) AS failures,
        'A job has failed. Job ID: ' || coalesce(job_id, '') AS message
 FROM f GROUP BY ALL HAVING count(*) > 0
@@ -59,7 +60,7 @@ WITH f AS (
   FROM job_logs
   WHERE severity = 'ERROR' AND contains(text_payload, 'Workflow failed. Causes:'))
 SELECT job_id, count(*) AS failures, min(ts) AS first_failure, max(ts) AS last_failure,
-       count(DISTINCT date_trunc('hour', ts)) AS intervals_alerted
+       count(DISTINCT date_trunc('hour', ts AT TIME ZONE 'UTC')) AS intervals_alerted
 FROM f GROUP BY job_id
 """
 
