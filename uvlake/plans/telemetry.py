@@ -292,3 +292,208 @@ def curated_backfill_by_day(spark: SparkSession, tables_dir: str, first_day=None
 
 
 T_CURATED_DAY = StructType(schemas.CURATED.fields + [StructField("day", DateType())])
+
+
+# Reference SQL (DuckDB dialect) over the stored tables as views of the same
+# names; tests compare each with the job of the same name. DuckDB's JSON reader
+# accepts NaN and Infinity tokens and rejects text after the document, as the
+# cleaning rules do.
+def _measure_sql(key: str) -> str:
+    v = f"json_extract_string(txt, '$.{key}')"
+    trimmed = rf"regexp_replace({v}, '^\s+|\s+$', '', 'g')"
+    return rf"""CASE
+      WHEN t_{key} = 'BOOLEAN' THEN CASE WHEN {v} = 'true' THEN 1.0 ELSE 0.0 END
+      WHEN t_{key} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'UHUGEINT', 'DOUBLE')
+        THEN TRY_CAST({v} AS DOUBLE)
+      WHEN t_{key} = 'VARCHAR' THEN CASE
+        WHEN regexp_full_match({trimmed},
+          '[+-]?([0-9](_?[0-9])*(\.([0-9](_?[0-9])*)?)?|\.[0-9](_?[0-9])*)([eE][+-]?[0-9](_?[0-9])*)?')
+          THEN TRY_CAST(replace({trimmed}, '_', '') AS DOUBLE)
+        WHEN regexp_full_match(lower({trimmed}), '[+-]?(nan|inf|infinity)')
+          THEN TRY_CAST({trimmed} AS DOUBLE) END
+    END"""
+
+
+def _text_sql(key: str) -> str:
+    return (f"CASE WHEN t_{key} = 'VARCHAR' THEN json_extract_string(txt, '$.{key}') "
+            f"WHEN t_{key} IS NOT NULL AND t_{key} <> 'NULL' "
+            f"THEN CAST(json_extract(txt, '$.{key}') AS VARCHAR) END")
+
+
+_KEYS = ["timestamp", "sensor_id", "uv_index", "latitude", "longitude", "temperature",
+         "error_code"]
+_MEASURES = ["uv_index", "latitude", "longitude", "temperature"]
+_REQUIRED = ["timestamp", "sensor_id", "uv_index", "latitude", "longitude", "temperature"]
+
+JUDGED_MESSAGES_SQL = f"""
+WITH m AS (SELECT DISTINCT seq, publish_time, payload FROM uv_messages),
+t AS (SELECT *, TRY(decode(payload)) AS txt FROM m),
+o AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt)
+                     THEN json_type(txt) = 'OBJECT' ELSE FALSE END AS is_object FROM t),
+k AS (SELECT *, {", ".join(f"CASE WHEN is_object THEN json_type(txt, '$.{key}') END AS t_{key}"
+                           for key in _KEYS)} FROM o),
+v AS (SELECT *, {", ".join(f"{_measure_sql(key)} AS {key}" for key in _MEASURES)},
+             {", ".join(f"{_text_sql(key)} AS {key}"
+                        for key in ["timestamp", "sensor_id", "error_code"])} FROM k)
+SELECT *,
+  CASE WHEN txt IS NULL THEN 'not_utf8'
+       WHEN NOT is_object THEN 'not_json_object'
+       WHEN {" OR ".join(f"t_{key} IS NULL OR t_{key} = 'NULL'" for key in _REQUIRED)}
+         THEN 'missing_field'
+       WHEN {" OR ".join(f"{key} IS NULL" for key in _MEASURES)} THEN 'not_numeric'
+  END AS reject_reason
+FROM v
+"""
+
+ENRICHED_READINGS_SQL = f"""
+SELECT seq, publish_time, timestamp, sensor_id, uv_index, latitude, longitude, temperature,
+       error_code
+FROM ({JUDGED_MESSAGES_SQL}) WHERE reject_reason IS NULL
+"""
+
+REJECTED_MESSAGES_SQL = f"""
+SELECT seq, publish_time, payload, reject_reason
+FROM ({JUDGED_MESSAGES_SQL}) WHERE reject_reason IS NOT NULL
+"""
+
+RAW_MESSAGE_ARCHIVE_SQL = """
+SELECT DISTINCT seq, publish_time, CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS ingest_date,
+       to_timestamp(floor(epoch_us(publish_time) / 60000000) * 60) AS window_start, payload
+FROM uv_messages
+"""
+
+_CLEAN_WINDOWED_SQL = f"""
+SELECT *, to_timestamp(floor(epoch_us(publish_time) / 60000000) * 60) AS window_start,
+       to_timestamp(floor(epoch_us(publish_time) / 3600000000) * 3600) AS hour_start
+FROM ({ENRICHED_READINGS_SQL})
+"""
+
+SENSOR_MINUTE_AVG_UV_SQL = f"""
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, sensor_id,
+       avg(uv_index) AS avg_uv_index
+FROM ({_CLEAN_WINDOWED_SQL}) GROUP BY window_start, sensor_id
+"""
+
+CURATED_BACKFILL_BY_DAY_SQL = SENSOR_MINUTE_AVG_UV_SQL
+
+SENSOR_MINUTE_PEAK_UV_SQL = f"""
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, sensor_id,
+       max(uv_index) AS max_uv_index, count(*) AS reading_count
+FROM ({_CLEAN_WINDOWED_SQL}) GROUP BY window_start, sensor_id
+"""
+
+_RISK_OF_ROUNDED_SQL = """
+CASE WHEN rounded_uv IS NULL OR isnan(rounded_uv) OR isinf(rounded_uv) OR rounded_uv < 0
+       THEN NULL
+     WHEN rounded_uv <= 2.9 THEN 'low' WHEN rounded_uv <= 5.9 THEN 'moderate'
+     WHEN rounded_uv <= 7.9 THEN 'high' WHEN rounded_uv <= 10.9 THEN 'very_high'
+     ELSE 'extreme' END
+"""
+
+_COLOUR_OF_RISK_SQL = """
+CASE risk WHEN 'low' THEN 'green' WHEN 'moderate' THEN '#f0e223' WHEN 'high' THEN 'orange'
+          WHEN 'very_high' THEN 'red' WHEN 'extreme' THEN 'purple' END
+"""
+
+_ROUNDED_SQL = ("CASE WHEN isnan({x}) OR isinf({x}) THEN {x} "
+                "ELSE round_even({x} * 100, 0) / 100 END")
+
+SENSOR_MINUTE_RISK_SQL = f"""
+SELECT window_start, sensor_id, avg_uv_index, rounded_uv, risk, {_COLOUR_OF_RISK_SQL} AS colour
+FROM (SELECT *, {_RISK_OF_ROUNDED_SQL} AS risk
+      FROM (SELECT *, {_ROUNDED_SQL.format(x="avg_uv_index")} AS rounded_uv
+            FROM ({SENSOR_MINUTE_AVG_UV_SQL})))
+"""
+
+SENSOR_DAILY_RISK_MINUTES_SQL = f"""
+SELECT sensor_id, CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) FILTER (WHERE risk = 'low') AS low,
+       count(*) FILTER (WHERE risk = 'moderate') AS moderate,
+       count(*) FILTER (WHERE risk = 'high') AS high,
+       count(*) FILTER (WHERE risk = 'very_high') AS very_high,
+       count(*) FILTER (WHERE risk = 'extreme') AS extreme,
+       count(*) FILTER (WHERE risk IS NULL) AS unbanded
+FROM ({SENSOR_MINUTE_RISK_SQL}) GROUP BY sensor_id, day
+"""
+
+SENSOR_DAILY_PEAK_MINUTE_SQL = f"""
+WITH a AS (SELECT *, CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM ({SENSOR_MINUTE_AVG_UV_SQL})),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, day
+                                        ORDER BY avg_uv_index DESC, window_start) AS rn
+           FROM a WHERE NOT isnan(avg_uv_index)),
+counts AS (SELECT sensor_id, day, count(*) AS windows FROM a GROUP BY sensor_id, day)
+SELECT r.sensor_id, r.day, r.window_start AS peak_window_start, r.avg_uv_index AS peak_avg_uv,
+       c.windows
+FROM ranked r JOIN counts c USING (sensor_id, day) WHERE rn = 1
+"""
+
+SENSOR_HOURLY_UV_SUMMARY_SQL = f"""
+SELECT sensor_id, hour_start, count(*) AS readings, avg(uv_index) AS avg_uv,
+       min(uv_index) AS min_uv, max(uv_index) AS max_uv,
+       count(*) FILTER (WHERE error_code = 'SENSOR_MALFUNCTION') AS malfunctions
+FROM ({_CLEAN_WINDOWED_SQL}) GROUP BY sensor_id, hour_start
+"""
+
+SENSOR_HOURLY_QUALITY_SQL = f"""
+SELECT to_timestamp(floor(epoch_us(publish_time) / 3600000000) * 3600) AS hour_start,
+       CASE WHEN t_sensor_id = 'VARCHAR' THEN sensor_id END AS sid,
+       count(*) AS messages, count(*) FILTER (WHERE reject_reason IS NULL) AS clean,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE t_error_code = 'VARCHAR' AND error_code = 'SENSOR_MALFUNCTION')
+         AS malfunction
+FROM ({JUDGED_MESSAGES_SQL}) GROUP BY hour_start, sid
+"""
+
+SENSOR_LATEST_READING_SQL = f"""
+SELECT sensor_id, seq, publish_time, uv_index, rounded_uv, risk, {_COLOUR_OF_RISK_SQL} AS colour
+FROM (SELECT *, {_RISK_OF_ROUNDED_SQL} AS risk
+      FROM (SELECT *, {_ROUNDED_SQL.format(x="uv_index")} AS rounded_uv,
+                   row_number() OVER (PARTITION BY sensor_id
+                                      ORDER BY publish_time DESC, seq DESC) AS rn
+            FROM ({ENRICHED_READINGS_SQL})))
+WHERE rn = 1
+"""
+
+_EVENT_TIME_SQL = r"""
+CASE WHEN regexp_full_match(timestamp,
+       '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00)?')
+     THEN TRY_CAST(regexp_replace(timestamp, '(Z|\+00:00)$', '') AS TIMESTAMP) END
+"""
+
+SENSOR_CLOCK_SKEW_SQL = f"""
+SELECT sensor_id, count(*) AS readings, count(*) FILTER (WHERE event_time IS NULL) AS unparsed,
+       min(offset_s) AS min_offset_seconds, max(offset_s) AS max_offset_seconds
+FROM (SELECT *, (epoch_us(publish_time) - epoch_us(event_time)) / 1e6 AS offset_s
+      FROM (SELECT *, {_EVENT_TIME_SQL} AS event_time FROM ({ENRICHED_READINGS_SQL})))
+GROUP BY sensor_id
+"""
+
+SENSOR_MINUTE_AVG_EVENT_TIME_SQL = f"""
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, sensor_id,
+       avg(uv_index) AS avg_uv_index
+FROM (SELECT *, to_timestamp(floor(epoch_us(event_time) / 60000000) * 60) AS window_start
+      FROM (SELECT *, {_EVENT_TIME_SQL} AS event_time FROM ({ENRICHED_READINGS_SQL}))
+      WHERE event_time IS NOT NULL)
+GROUP BY window_start, sensor_id
+"""
+
+LATE_READING_REPORT_SQL = f"""
+SELECT sensor_id, count(*) AS readings, count(*) FILTER (WHERE late) AS late_readings,
+       max(lag_s) FILTER (WHERE late) AS max_lag_seconds
+FROM (SELECT *,
+        m IS NOT NULL AND to_timestamp(floor(epoch_us(publish_time) / 60000000) * 60 + 60)
+                          <= m - INTERVAL 2 MINUTE AS late,
+        (epoch_us(m) - epoch_us(publish_time)) / 1e6 AS lag_s
+      FROM (SELECT *, max(publish_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
+                                                              AND 1 PRECEDING) AS m
+            FROM ({ENRICHED_READINGS_SQL})))
+GROUP BY sensor_id
+"""
+
+SENSOR_POSITION_SPREAD_SQL = f"""
+SELECT sensor_id, sum(n) AS readings, count(*) AS positions, count(*) > 1 AS shared
+FROM (SELECT sensor_id, round(latitude, 2) AS lat, round(longitude, 2) AS lon, count(*) AS n
+      FROM ({ENRICHED_READINGS_SQL}) GROUP BY ALL)
+GROUP BY sensor_id
+"""
