@@ -165,11 +165,19 @@ def history_second(hora: str):
 
 
 def norm(v):
-    """A value made comparable: floats rounded (summation order varies), NaN named."""
+    """A value made comparable: floats rounded (summation order varies), NaN named,
+    lists and structs (Rows or dicts) turned into tuples of comparable values, and
+    zone-aware times turned into naive UTC."""
     if isinstance(v, float):
         return "nan" if v != v else round(v, 9)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
     return v
 
 

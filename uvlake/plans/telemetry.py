@@ -497,3 +497,18 @@ FROM (SELECT sensor_id, round(latitude, 2) AS lat, round(longitude, 2) AS lon, c
       FROM ({ENRICHED_READINGS_SQL}) GROUP BY ALL)
 GROUP BY sensor_id
 """
+
+SENSOR_MINUTE_READINGS_SQL = f"""
+SELECT window_start, sensor_id,
+       list({{'seq': seq, 'publish_time': publish_time, 'uv_index': uv_index,
+              'latitude': latitude, 'longitude': longitude, 'temperature': temperature,
+              'error_code': error_code}} ORDER BY publish_time, seq) AS readings
+FROM ({_CLEAN_WINDOWED_SQL}) GROUP BY window_start, sensor_id
+"""
+
+# The job estimates the distinct count with a sketch; this states the exact
+# count it estimates (the sketch is exact below a few thousand ids).
+APPROX_ACTIVE_SENSORS_PER_HOUR_SQL = f"""
+SELECT hour_start, count(*) AS readings, count(DISTINCT sensor_id) AS active_sensors
+FROM ({_CLEAN_WINDOWED_SQL}) GROUP BY hour_start
+"""
