@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uvlake.functions import risk as R
-from uvlake.functions.numbers import text_to_double
+from uvlake.functions.numbers import stable_mean, text_to_double
 from uvlake.functions.urls import first_param, query_pairs
 
 OK = "ok"
@@ -82,7 +82,7 @@ def daily_summary(validated: DataFrame) -> DataFrame:
                  F.count_if(F.col("status") == F.lit(MISSING)).alias("missing"),
                  F.count_if(F.col("status") == F.lit(INVALID)).alias("invalid"),
                  F.max(uv_ok).alias("max_uv_index"),
-                 F.avg(uv_ok).alias("avg_uv_index"),
+                 stable_mean(uv_ok).alias("avg_uv_index"),
                  F.max(F.when(in_range, sv)).alias("_peak_sv"))
             .withColumn("peak_risk", R.adc_risk(F.col("_peak_sv")))
             .drop("_peak_sv"))

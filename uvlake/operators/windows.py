@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uvlake.functions import risk as R
+from uvlake.functions.numbers import stable_mean
 from uvlake.operators.messages import window_start as _window_start
 
 DEFAULT_WINDOW_SECONDS = 60
@@ -31,10 +32,13 @@ def window_end(window_seconds: int = DEFAULT_WINDOW_SECONDS) -> Column:
 
 def window_avg_uv(readings: DataFrame, time_col: str = "publish_time",
                   window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Unweighted mean UV per sensor and window; NaN and infinities propagate."""
+    """Unweighted mean UV per sensor and window; NaN and infinities propagate.
+
+    The mean is order-independent (``stable_mean``), so reruns agree to the bit.
+    """
     return (with_window(readings, time_col, window_seconds)
             .groupBy("window_start", "sensor_id")
-            .agg(F.avg("uv_index").alias("avg_uv_index"))
+            .agg(stable_mean(F.col("uv_index")).alias("avg_uv_index"))
             .select("window_start", window_end(window_seconds), "sensor_id", "avg_uv_index"))
 
 

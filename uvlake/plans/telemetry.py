@@ -362,6 +362,16 @@ SELECT DISTINCT seq, publish_time, CAST(publish_time AT TIME ZONE 'UTC' AS DATE)
 FROM uv_messages
 """
 
+# Order-independent mean, as the jobs compute it: finite values summed as
+# DECIMAL(38, 18), converted to double once, divided by the count.
+def stable_mean_sql(x: str) -> str:
+    finite = f"(NOT isnan({x}) AND NOT isinf({x}) AND abs({x}) < 1e18)"
+    return (f"CASE WHEN count(*) FILTER (WHERE {x} IS NOT NULL AND NOT {finite}) = 0 "
+            f"AND count({x}) > 0 "
+            f"THEN CAST(sum(CASE WHEN {finite} THEN CAST({x} AS DECIMAL(38, 18)) END) "
+            f"AS DOUBLE) / count({x}) ELSE avg({x}) END")
+
+
 _CLEAN_WINDOWED_SQL = f"""
 SELECT *, to_timestamp(floor(epoch_us(publish_time) / 60000000) * 60) AS window_start,
        to_timestamp(floor(epoch_us(publish_time) / 3600000000) * 3600) AS hour_start
@@ -370,7 +380,7 @@ FROM ({ENRICHED_READINGS_SQL})
 
 SENSOR_MINUTE_AVG_UV_SQL = f"""
 SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, sensor_id,
-       avg(uv_index) AS avg_uv_index
+       {stable_mean_sql("uv_index")} AS avg_uv_index
 FROM ({_CLEAN_WINDOWED_SQL}) GROUP BY window_start, sensor_id
 """
 
@@ -429,7 +439,8 @@ FROM ranked r JOIN counts c USING (sensor_id, day) WHERE rn = 1
 """
 
 SENSOR_HOURLY_UV_SUMMARY_SQL = f"""
-SELECT sensor_id, hour_start, count(*) AS readings, avg(uv_index) AS avg_uv,
+SELECT sensor_id, hour_start, count(*) AS readings,
+       {stable_mean_sql("uv_index")} AS avg_uv,
        min(uv_index) AS min_uv, max(uv_index) AS max_uv,
        count(*) FILTER (WHERE error_code = 'SENSOR_MALFUNCTION') AS malfunctions
 FROM ({_CLEAN_WINDOWED_SQL}) GROUP BY sensor_id, hour_start
@@ -471,7 +482,7 @@ GROUP BY sensor_id
 
 SENSOR_MINUTE_AVG_EVENT_TIME_SQL = f"""
 SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, sensor_id,
-       avg(uv_index) AS avg_uv_index
+       {stable_mean_sql("uv_index")} AS avg_uv_index
 FROM (SELECT *, to_timestamp(floor(epoch_us(event_time) / 60000000) * 60) AS window_start
       FROM (SELECT *, {_EVENT_TIME_SQL} AS event_time FROM ({ENRICHED_READINGS_SQL}))
       WHERE event_time IS NOT NULL)

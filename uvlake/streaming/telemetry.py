@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from uvlake.functions.numbers import stable_mean
 from uvlake.operators import messages as M
 from uvlake.sources import schemas, sinks
 from uvlake.sources.tables import read_stream
@@ -104,7 +105,7 @@ def watermarked_clean(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFr
 
 def window_averages(clean: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
     return (clean.groupBy(F.window("publish_time", window).alias("w"), "sensor_id")
-            .agg(F.avg("uv_index").alias("avg_uv_index"))
+            .agg(stable_mean(F.col("uv_index")).alias("avg_uv_index"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "sensor_id", "avg_uv_index"))
 
