@@ -43,8 +43,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from its folder.
+
+    On a cluster the package is sent along with ``--py-files`` instead.
+    """
+    if spark.sparkContext.master.startswith("local") and "-cluster" not in spark.sparkContext.master:
+        folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        spark.sparkContext.environment["PYTHONPATH"] = folder
+
+
 def apply_runtime_defaults(spark: SparkSession) -> None:
     """Set the runtime settings the jobs depend on, on an existing session."""
+    share_library(spark)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
