@@ -80,8 +80,8 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -40, 40)))
 
 
-def fit(buckets: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 150,
-        rate: float = 0.3, sparsity: float = 1e-3) -> OrdinalModel:
+def fit(buckets: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 200,
+        rate: float = 0.3, sparsity: float = 3e-3) -> OrdinalModel:
     """Maximum likelihood with a penalty that sets weights without use to zero.
 
     Without any rated document, every text reaches the highest grade.

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 # Each worker keeps at most twice this many pieces.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 500_000
 
 # Unicode white space. A tokenizer always cuts where other text is followed by it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -48,8 +47,8 @@ class PieceCache(dict):
         return value
 
 
-# Lower-case letters that every tokenizer here keeps together and as they are.
-_PLAIN_WORD = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+# Letters that every tokenizer keeps together; at most their case changes.
+_PLAIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -63,6 +62,10 @@ def _byte_letters() -> dict[int, str]:
     return {byte: chr(byte) for byte in own} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TokenIds:
     """Ids of whole texts as little-endian unsigned 32-bit integers.
 
@@ -80,6 +83,7 @@ class TokenIds:
         self._special = re.compile("|".join(map(re.escape, added))) if added else None
         # Where white space yields no tokens, every space is a place to cut.
         self._keeps_space = bool(self._whole(" "))
+        self._lowers = self._whole("A") == self._whole("a")
         self._lead = " " if self._keeps_space else ""
         self._letters = _byte_letters()
         stops = {mark: self._whole(mark) for mark in ".,"}
@@ -89,15 +93,15 @@ class TokenIds:
         self._newline = self._whole("\n")
 
     def _whole(self, text: str) -> bytes:
-        ids = self._library.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return _packed(self._library.encode(text, add_special_tokens=False).ids)
 
     def _measure(self, piece: str) -> bytes:
         if _PLAIN_WORD.fullmatch(piece):
+            if self._lowers and piece != piece.lower():
+                return self._later[piece.lower()]
             # Nothing to normalise or cut: the merges alone give the ids.
             letters = (self._lead + piece).encode().decode("latin-1").translate(self._letters)
-            return np.array([token.id for token in self._library.model.tokenize(letters)],
-                            dtype="<u4").tobytes()
+            return _packed([token.id for token in self._library.model.tokenize(letters)])
         return self._whole(self._lead + piece)
 
     def encode(self, text: str) -> bytes:
