@@ -176,18 +176,3 @@ def test_ingest_appends_once(spark, odd_dir, scratch):
     write_ingest(validated, f"{scratch}/log", f"{scratch}/rejects")
     assert spark.read.parquet(f"{scratch}/log").count() == first
     assert first == validated.filter("status = 'ok'").count()
-
-
-def test_stable_mean_ignores_summation_order(spark):
-    from uvlake.functions.numbers import stable_mean
-    values = [1e17, 1.0, -1e17, 0.1, 0.2]
-    expected = (1.0 + 0.1 + 0.2) / 5
-    for order in ([0, 1, 2, 3, 4], [2, 4, 0, 3, 1], [1, 3, 2, 0, 4]):
-        df = spark.createDataFrame([(values[i],) for i in order], "x double").repartition(3)
-        assert df.agg(stable_mean(F.col("x"))).first()[0] == expected
-    special = spark.createDataFrame([(1.0,), (float("nan"),)], "x double")
-    assert math.isnan(special.agg(stable_mean(F.col("x"))).first()[0])
-    inf = spark.createDataFrame([(1.0,), (float("inf"),)], "x double")
-    assert inf.agg(stable_mean(F.col("x"))).first()[0] == float("inf")
-    empty = spark.createDataFrame([(None,)], "x double")
-    assert empty.agg(stable_mean(F.col("x"))).first()[0] is None

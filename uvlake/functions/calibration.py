@@ -15,11 +15,11 @@ def calibrate_adc(sensor_value: Column, in_lo: int = ADC_MIN, in_hi: int = ADC_M
     """Integer rescale of an ADC count, truncating toward zero and never clamping.
 
     The count itself is first truncated toward zero. With the defaults, 273
-    gives 1, 4095 gives 15, 4368 gives 16 and -1 gives 0. Null or NaN gives null.
+    gives 1, 4095 gives 15, 4368 gives 16 and -1 gives 0. Null, NaN and counts whose
+    result is no 32-bit integer give null.
     """
     a = F.when(~F.isnan(sensor_value), sensor_value.try_cast("bigint"))
-    num = (a - F.lit(in_lo)) * F.lit(out_hi - out_lo)
-    # Integer division truncating toward zero, for either sign of the numerator.
-    quotient = F.when(num >= 0, F.floor(num / F.lit(in_hi - in_lo))).otherwise(
-        -F.floor(-num / F.lit(in_hi - in_lo)))
-    return (quotient + F.lit(out_lo)).cast("int")
+    num = F.call_function("try_multiply", F.call_function("try_subtract", a, F.lit(in_lo)),
+                          F.lit(out_hi - out_lo))
+    quotient = F.call_function("div", num, F.lit(in_hi - in_lo))
+    return (quotient + F.lit(out_lo)).try_cast("int")

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"[0-9](?:_?[0-9])*"
+# Possessive, so that very long numbers need no backtracking stack.
+_DIGITS = r"[0-9](?:_?[0-9])*+"
 _DECIMAL = rf"[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
 # A decimal number between optional (Unicode) white space; group 1 is the number.
 DECIMAL_PATTERN = rf"(?U)^\s*({_DECIMAL})\s*$"
@@ -68,25 +69,3 @@ def text_to_double(text: Column) -> Column:
 def is_finite(x: Column) -> Column:
     """True for a number that is neither NaN nor infinite."""
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-
-
-# Finite values below this magnitude are summed as DECIMAL(38, 18): 20 integer
-# digits, 18 decimal places.
-_EXACT_SUM_LIMIT = 1e18
-
-
-def stable_mean(x: Column) -> Column:
-    """Mean of ``x`` (an aggregate) that does not depend on summation order.
-
-    A double sum depends on the order partial sums are merged in, so a mean
-    that lands near a rounding boundary could round differently between runs.
-    Finite values are summed exactly as decimals (18 decimal places), converted
-    to double once and divided by the count. Groups holding NaN, infinities,
-    values beyond the decimal range, or a sum that overflows it, fall back to
-    the plain mean, which carries NaN and infinities through as before.
-    """
-    finite = is_finite(x) & (F.abs(x) < F.lit(_EXACT_SUM_LIMIT))
-    exact_sum = F.try_sum(F.when(finite, x.cast("decimal(38,18)")))
-    others = F.count_if(x.isNotNull() & ~finite)
-    exact = exact_sum.cast("double") / F.count(x)
-    return F.when((others == 0) & exact_sum.isNotNull(), exact).otherwise(F.avg(x))

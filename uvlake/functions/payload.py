@@ -8,12 +8,14 @@ applied afterwards.
 
 Two details of Spark's JSON reader shape the expressions below:
 
-- ``from_json`` with a struct schema accepts a second value after the object
-  when a comma separates them. The text is therefore wrapped in brackets and
-  parsed as an array, which must hold exactly one object.
+- ``from_json`` ignores what follows the first complete value. The text is
+  therefore parsed as the first element of an array whose last element holds a
+  hash of the text; anything between the two, or a bracket that closes the array
+  early, shows in the elements.
 - A text field keeps non-string JSON values as their JSON text, so the boolean
-  ``true`` and the string ``"true"`` look alike; the raw text decides which one
-  it was. NaN and infinity tokens come back quoted and are unquoted here.
+  ``true`` and the string ``"true"`` look alike, and numbers are written anew.
+  The few such values are read once more with the type in question. NaN and
+  infinity tokens come back quoted and are unquoted here.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ REJECT_REASONS = [NOT_UTF8, NOT_JSON_OBJECT, MISSING_FIELD, NOT_NUMERIC]
 
 _OBJECT_START = r"^[ \t\n\r]*\{"
 _OBJECT_END = r"\}[ \t\n\r]*$"
-_QUOTED_SPECIAL = ['"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"']
+_QUOTED_SPECIAL = ['"NaN"', '"Infinity"', '"-Infinity"']
 
 
 def decode_payload(payload: Column) -> Column:
@@ -46,22 +48,46 @@ def decode_payload(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def parse_payload_array(text: Column) -> Column:
-    """Parse ``[text]`` as an array of payload objects with every key as text."""
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    """Parse ``text`` and a closing mark as payload objects with every key as text."""
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"sensor_id":"'), _mark(text), F.lit('"}]'))
     return F.from_json(wrapped, T.ArrayType(PAYLOAD_TEXT), JSON_READ_OPTIONS)
 
 
 def is_single_object(text: Column, parsed_array: Column) -> Column:
     """True when the text is exactly one JSON object, white space aside."""
+    first = F.try_element_at(parsed_array, F.lit(1))
+    # A plus sign before a number is not JSON, though the reader takes it.
+    signed = F.lit(False)
+    for key in PAYLOAD_FIELDS:
+        signed = signed | (first[key].eqNullSafe(F.lit('"Infinity"'))
+                           & text.rlike(_token_pattern(key, r"\+")))
     return (
         text.rlike(_OBJECT_START)
         & text.rlike(_OBJECT_END)
-        & (F.size(parsed_array) == 1)
-        & F.try_element_at(parsed_array, F.lit(1)).isNotNull()
+        & (F.size(parsed_array) == 2)
+        & F.try_element_at(parsed_array, F.lit(2))["sensor_id"].eqNullSafe(_mark(text))
+        & first.isNotNull() & ~signed
     )
 
 
+def _typed(text: Column, key: str, kind: str) -> Column:
+    """The top-level value of ``key`` if its JSON type is ``kind``, else null."""
+    return F.from_json(text, f"{key} {kind}", JSON_READ_OPTIONS)[key]
+
+
+def json_text(text: Column, value: Column, key: str) -> Column:
+    """A text field's value; numbers exactly as the message writes them."""
+    number = F.when(value.rlike("^-?[0-9]"), _typed(text, key, "double"))
+    tokens = F.regexp_extract_all(text, F.lit(_token_pattern(key, "(-?[0-9][0-9.eE+-]*)")), F.lit(1))
+    written = F.get(F.filter(tokens, lambda token: token.try_cast("double") == number), 0)
+    return F.coalesce(F.when(number.isNotNull(), written), unquote_special(value))
+
+
 def _token_pattern(key: str, token: str) -> str:
     return '"' + key + r'"[ \t\n\r]*:[ \t\n\r]*' + token
 
@@ -79,8 +105,7 @@ def measure_to_double(text: Column, value: Column, key: str) -> Column:
     convert; strings convert by the shared number rule.
     """
     return (
-        F.when((value == "true") & text.rlike(_token_pattern(key, "true")), F.lit(1.0))
-        .when((value == "false") & text.rlike(_token_pattern(key, "false")), F.lit(0.0))
+        F.when(value.isin("true", "false"), _typed(text, key, "boolean").cast("double"))
         .otherwise(text_to_double(unquote_special(value)))
     )
 

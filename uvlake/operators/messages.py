@@ -49,7 +49,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         "*",
         F.inline(F.array(F.struct(
             P.is_single_object(text, F.col("_objs")).alias("_single"),
-            *[fields[k].alias(f"_{k}") for k in PAYLOAD_FIELDS],
+            *[(fields[k] if k in MEASURE_FIELDS else P.json_text(text, fields[k], k)).alias(f"_{k}")
+              for k in PAYLOAD_FIELDS],
             *[P.measure_to_double(text, fields[k], k).alias(f"_m_{k}") for k in MEASURE_FIELDS],
         ))),
     )
@@ -104,23 +105,6 @@ def distinct_seq(df: DataFrame) -> DataFrame:
             .select(*df.columns))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch scan that yields fewer partitions than the cluster has cores.
-
-    Parsing payloads costs far more than moving them, so a table stored in a few
-    large files is redistributed before parsing. A scan of many files is left
-    as it is and no shuffle is added.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        scan_partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (remote clients) keep the scan as is
-        return df
-    if scan_partitions < cores:
-        return df.repartition(cores)
-    return df
-
-
 def archive_layout(messages: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Raw archive rows: bytes unchanged, with the publish date and window start."""
     return messages.select(

@@ -58,9 +58,8 @@ def latest_reading(readings: DataFrame) -> DataFrame:
     A global ``max_by`` keeps one candidate per partition before the final
     merge, so no task sees more than a partition.
     """
-    best = F.max_by(F.struct("sensor_value", "uv_index"), F.col("id"))
-    return readings.agg(best.alias("r")).select(
-        F.col("r.sensor_value").alias("sensor_value"), F.col("r.uv_index").alias("uv_index"))
+    return readings.agg(F.max_by("sensor_value", "id").alias("sensor_value"),
+                        F.max_by("uv_index", "id").alias("uv_index"))
 
 
 def recent_readings(readings: DataFrame, n: int = DEFAULT_RECENT) -> DataFrame:
@@ -98,10 +97,9 @@ def graded(readings: DataFrame) -> DataFrame:
 
 def latest_per_key(readings: DataFrame, keys: tuple[str, ...] = ("device_id",)) -> DataFrame:
     """Per key, the highest-id reading and the key's reading count."""
-    best = F.max_by(F.struct("id", "sensor_value", "uv_index"), F.col("id"))
-    return (readings.groupBy(*keys)
-            .agg(best.alias("r"), F.count(F.lit(1)).alias("readings"))
-            .select(*keys, "r.id", "r.sensor_value", "r.uv_index", "readings"))
+    return readings.groupBy(*keys).agg(
+        F.max("id").alias("id"), F.max_by("sensor_value", "id").alias("sensor_value"),
+        F.max_by("uv_index", "id").alias("uv_index"), F.count(F.lit(1)).alias("readings"))
 
 
 def status_board(readings: DataFrame) -> DataFrame:

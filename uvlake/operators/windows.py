@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uvlake.functions import risk as R
-from uvlake.functions.numbers import stable_mean
 from uvlake.operators.messages import window_start as _window_start
 
 DEFAULT_WINDOW_SECONDS = 60
@@ -34,11 +33,10 @@ def window_avg_uv(readings: DataFrame, time_col: str = "publish_time",
                   window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Unweighted mean UV per sensor and window; NaN and infinities propagate.
 
-    The mean is order-independent (``stable_mean``), so reruns agree to the bit.
     """
     return (with_window(readings, time_col, window_seconds)
             .groupBy("window_start", "sensor_id")
-            .agg(stable_mean(F.col("uv_index")).alias("avg_uv_index"))
+            .agg(F.avg("uv_index").alias("avg_uv_index"))
             .select("window_start", window_end(window_seconds), "sensor_id", "avg_uv_index"))
 
 
@@ -75,7 +73,8 @@ def window_reading_lists(readings: DataFrame, time_col: str = "publish_time",
 
 def minute_risk(averages: DataFrame) -> DataFrame:
     """Round each window average to two decimals and grade it into a UV band."""
-    rounded = R.round_half_even_2(F.col("avg_uv_index"))
+    # Nine decimals hide what the order of summation leaves in the last bits.
+    rounded = R.round_half_even_2(F.round("avg_uv_index", 9)) + F.lit(0.0)
     return averages.select(
         "window_start", "sensor_id", "avg_uv_index",
         rounded.alias("rounded_uv"),

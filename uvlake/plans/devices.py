@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from uvlake.operators import devices as D
 from uvlake.operators import readings as R
 from uvlake.plans import job
-from uvlake.plans.telemetry import stable_mean_sql
 from uvlake.session import fresh_folder
 from uvlake.sources import sinks
 from uvlake.sources.tables import read_table
@@ -228,7 +227,7 @@ SELECT device_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*)
   count(*) FILTER (WHERE status = 'missing') AS missing,
   count(*) FILTER (WHERE status = 'invalid') AS invalid,
   max(uv) FILTER (WHERE status = 'ok' AND NOT isnan(uv)) AS max_uv_index,
-  {stable_mean_sql("CASE WHEN status = 'ok' AND NOT isnan(uv) THEN uv END")}
+  avg(CASE WHEN status = 'ok' AND NOT isnan(uv) THEN uv END)
     AS avg_uv_index,
   CASE WHEN max(sv) FILTER (WHERE status = 'ok' AND sv BETWEEN 0 AND 4095) IS NULL THEN NULL
        WHEN max(sv) FILTER (WHERE status = 'ok' AND sv BETWEEN 0 AND 4095) <= 819 THEN 'low'

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uvlake.operators import audit as A
 from uvlake.operators import monitoring as MO
@@ -18,11 +19,15 @@ ALERT_COLUMNS = ["window_start", "window_end", "job_id", "failures", "message"]
 def job_failure_alerts(spark: SparkSession, tables_dir: str,
                        interval: str = MO.DEFAULT_INTERVAL, threshold: int = 0,
                        alerts_path: str | None = None) -> DataFrame:
-    """Failure alerts per job and interval, written to an alerts table."""
+    """Failure alerts per job and interval, written to an alerts table.
+
+    The table is partitioned by day. A rerun replaces the days it has alerts for,
+    so each alert stands there once, with its latest count.
+    """
     logs = read_table(spark, tables_dir, "job_logs")
     alerts = MO.failure_alerts(logs, interval, threshold)
     alerts_path = alerts_path or fresh_folder(spark, "job-alerts")
-    sinks.append(alerts, alerts_path)
+    sinks.replace_partitions(alerts.withColumn("day", F.to_date("window_start")), alerts_path, ("day",))
     return sinks.read_parquet(spark, alerts_path, ALERT_COLUMNS, alerts.schema)
 
 

@@ -24,8 +24,14 @@ from uvlake.sources.tables import read_table
 
 @job
 def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message table, spread over the cluster's cores for parsing."""
-    return M.spread_scan(read_table(spark, tables_dir, "uv_messages"))
+    """The message table, dealt over as many partitions as the session asks for.
+
+    Parsing costs more than moving, so a table stored in few large files gains
+    from ``spark.uvlake.parsePartitions``. Unset, the scan stays as it is.
+    """
+    messages = read_table(spark, tables_dir, "uv_messages")
+    partitions = spark.conf.get("spark.uvlake.parsePartitions", None)
+    return messages.repartition(int(partitions)) if partitions else messages
 
 
 @job
@@ -208,8 +214,7 @@ def late_reading_report(spark: SparkSession, tables_dir: str, delay_seconds: int
     """Per sensor, readings that arrive behind a watermark of ``delay_seconds``."""
     clean = M.clean_readings(load_classified(spark, tables_dir))
     # Sized from the stored seq column alone, so the payloads are parsed once.
-    block = S.seq_block_size(read_table(spark, tables_dir, "uv_messages").select("seq"))
-    return S.late_readings(clean, delay_seconds, window_seconds, block)
+    return S.late_readings(clean, delay_seconds, window_seconds)
 
 
 @job
@@ -245,11 +250,12 @@ def message_replay(spark: SparkSession, tables_dir: str, output_path: str | None
     """Publish clean readings back as JSON messages, in the format the stream reads.
 
     The messages are written as Parquet files in the envelope schema, which
-    ``streaming.telemetry.message_stream`` reads as a source.
+    ``streaming.telemetry.message_stream`` reads as a source. Messages that the
+    folder holds already are not published again.
     """
     replay = S.replay_messages(clean_readings(spark, tables_dir))
     output_path = output_path or fresh_folder(spark, "replay")
-    sinks.append(replay, output_path)
+    sinks.append_missing(replay, output_path, ["seq"])
     return sinks.read_parquet(spark, output_path, ["seq", "publish_time", "payload"],
                               schemas.MESSAGES)
 
@@ -265,8 +271,9 @@ def curated_backfill_by_day(spark: SparkSession, tables_dir: str, first_day=None
 
     The curated table is partitioned by the day of ``window_start``; a dynamic
     partition overwrite replaces exactly the recomputed days and leaves all
-    others untouched, so running twice leaves the same table. Without bounds
-    the whole span of the data is recomputed.
+    others untouched, so running twice leaves the same table. A stored day that
+    has no readings any more is replaced by one row without a window, which
+    readers of the table skip. Without bounds every day is recomputed.
     """
     messages = load_messages(spark, tables_dir)
     # Bounds on the stored column itself reach the scan (file and row-group
@@ -281,6 +288,14 @@ def curated_backfill_by_day(spark: SparkSession, tables_dir: str, first_day=None
     averages = W.window_avg_uv(clean, "publish_time", window_seconds).withColumn(
         "day", F.to_date("window_start"))
     curated_path = curated_path or fresh_folder(spark, "curated")
+    if sinks.table_exists(spark, curated_path):
+        stored = spark.read.schema(T_CURATED_DAY).parquet(curated_path).select("day").distinct()
+        if first_day is not None:
+            stored = stored.filter(F.col("day") >= F.lit(first_day))
+        if last_day is not None:
+            stored = stored.filter(F.col("day") <= F.lit(last_day))
+        emptied = stored.join(averages.select("day").distinct(), "day", "left_anti")
+        averages = averages.unionByName(emptied, allowMissingColumns=True)
     sinks.replace_partitions(averages, curated_path, ("day",))
     out = spark.read.schema(T_CURATED_DAY).parquet(curated_path) \
         if sinks.table_exists(spark, curated_path) else spark.createDataFrame([], T_CURATED_DAY)
@@ -288,7 +303,7 @@ def curated_backfill_by_day(spark: SparkSession, tables_dir: str, first_day=None
         out = out.filter(F.col("day") >= F.lit(first_day))
     if last_day is not None:
         out = out.filter(F.col("day") <= F.lit(last_day))
-    return out.select(*CURATED_TABLE_COLUMNS)
+    return out.filter("window_start is not null").select(*CURATED_TABLE_COLUMNS)
 
 
 T_CURATED_DAY = StructType(schemas.CURATED.fields + [StructField("day", DateType())])
@@ -362,16 +377,6 @@ SELECT DISTINCT seq, publish_time, CAST(publish_time AT TIME ZONE 'UTC' AS DATE)
 FROM uv_messages
 """
 
-# Order-independent mean, as the jobs compute it: finite values summed as
-# DECIMAL(38, 18), converted to double once, divided by the count.
-def stable_mean_sql(x: str) -> str:
-    finite = f"(NOT isnan({x}) AND NOT isinf({x}) AND abs({x}) < 1e18)"
-    return (f"CASE WHEN count(*) FILTER (WHERE {x} IS NOT NULL AND NOT {finite}) = 0 "
-            f"AND count({x}) > 0 "
-            f"THEN CAST(sum(CASE WHEN {finite} THEN CAST({x} AS DECIMAL(38, 18)) END) "
-            f"AS DOUBLE) / count({x}) ELSE avg({x}) END")
-
-
 _CLEAN_WINDOWED_SQL = f"""
 SELECT *, to_timestamp(floor(epoch_us(publish_time) / 60000000) * 60) AS window_start,
        to_timestamp(floor(epoch_us(publish_time) / 3600000000) * 3600) AS hour_start
@@ -380,7 +385,7 @@ FROM ({ENRICHED_READINGS_SQL})
 
 SENSOR_MINUTE_AVG_UV_SQL = f"""
 SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, sensor_id,
-       {stable_mean_sql("uv_index")} AS avg_uv_index
+       avg(uv_index) AS avg_uv_index
 FROM ({_CLEAN_WINDOWED_SQL}) GROUP BY window_start, sensor_id
 """
 
@@ -411,7 +416,7 @@ _ROUNDED_SQL = ("CASE WHEN isnan({x}) OR isinf({x}) THEN {x} "
 SENSOR_MINUTE_RISK_SQL = f"""
 SELECT window_start, sensor_id, avg_uv_index, rounded_uv, risk, {_COLOUR_OF_RISK_SQL} AS colour
 FROM (SELECT *, {_RISK_OF_ROUNDED_SQL} AS risk
-      FROM (SELECT *, {_ROUNDED_SQL.format(x="avg_uv_index")} AS rounded_uv
+      FROM (SELECT *, {_ROUNDED_SQL.format(x="round(avg_uv_index, 9)")} AS rounded_uv
             FROM ({SENSOR_MINUTE_AVG_UV_SQL})))
 """
 
@@ -440,7 +445,7 @@ FROM ranked r JOIN counts c USING (sensor_id, day) WHERE rn = 1
 
 SENSOR_HOURLY_UV_SUMMARY_SQL = f"""
 SELECT sensor_id, hour_start, count(*) AS readings,
-       {stable_mean_sql("uv_index")} AS avg_uv,
+       avg(uv_index) AS avg_uv,
        min(uv_index) AS min_uv, max(uv_index) AS max_uv,
        count(*) FILTER (WHERE error_code = 'SENSOR_MALFUNCTION') AS malfunctions
 FROM ({_CLEAN_WINDOWED_SQL}) GROUP BY sensor_id, hour_start
@@ -482,7 +487,7 @@ GROUP BY sensor_id
 
 SENSOR_MINUTE_AVG_EVENT_TIME_SQL = f"""
 SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, sensor_id,
-       {stable_mean_sql("uv_index")} AS avg_uv_index
+       avg(uv_index) AS avg_uv_index
 FROM (SELECT *, to_timestamp(floor(epoch_us(event_time) / 60000000) * 60) AS window_start
       FROM (SELECT *, {_EVENT_TIME_SQL} AS event_time FROM ({ENRICHED_READINGS_SQL}))
       WHERE event_time IS NOT NULL)

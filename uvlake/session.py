@@ -30,11 +30,15 @@ SESSION_DEFAULTS = {
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "uvlake", extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the package defaults."""
+    """Create or reuse a session with the package defaults.
+
+    Without ``shuffle_partitions`` Spark's own setting holds.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false")
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)

@@ -84,6 +84,13 @@ def append_new(df: DataFrame, path: str, key: str, partition_col: str,
     append(df, path, (partition_col,))
 
 
+def append_missing(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` an unpartitioned table does not hold yet."""
+    if table_exists(df.sparkSession, path):
+        df = df.join(df.sparkSession.read.parquet(path).select(*keys), keys, "left_anti")
+    append(df, path)
+
+
 def read_parquet(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
     """Read a stored table and return ``columns`` in that order.
 

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -29,9 +29,11 @@ from uvlake.streaming.runner import with_trigger
 # value lets workers run them without this package being installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RECENT_OUTPUT = ("device_id long, version long, position int, id long, "
-                 "sensor_value double, uv_index double")
-RECENT_STATE = ("ids array<long>, sensor_values array<double>, uv_indexes array<double>, "
+# Pandas has one value for null and NaN and turns long keys with nulls into
+# doubles, so devices and measures pass through Python as text.
+RECENT_OUTPUT = ("device_id string, version long, position int, id long, "
+                 "sensor_value string, uv_index string")
+RECENT_STATE = ("ids array<long>, sensor_values array<string>, uv_indexes array<string>, "
                 "version long")
 _COLS = ["id", "sensor_value", "uv_index"]
 
@@ -69,21 +71,20 @@ def recent_state_function(n: int):
             return
         version += 1
         state.update((current["id"].astype("int64").tolist(),
-                      current["sensor_value"].astype("float64").tolist(),
-                      current["uv_index"].astype("float64").tolist(), version))
+                      current["sensor_value"].tolist(), current["uv_index"].tolist(), version))
         if len(current):
             yield pd.DataFrame({
                 "device_id": [key[0]] * len(current),
                 "version": [version] * len(current),
                 "position": list(range(1, len(current) + 1)),
                 "id": current["id"].astype("int64"),
-                "sensor_value": current["sensor_value"].astype("float64"),
-                "uv_index": current["uv_index"].astype("float64"),
+                "sensor_value": current["sensor_value"],
+                "uv_index": current["uv_index"],
             })
     return update
 
 
-PARTIAL_SCHEMA = "device_id long, id long, sensor_value double, uv_index double"
+PARTIAL_SCHEMA = "device_id string, id long, sensor_value string, uv_index string"
 
 
 def partial_newest_function(n: int):
@@ -92,24 +93,35 @@ def partial_newest_function(n: int):
     Runs before the shuffle into the state function, so a device with a large
     share of a micro-batch sends at most ``n`` rows per input partition.
     """
+    def reduce(frames: list[pd.DataFrame]) -> pd.DataFrame:
+        return (pd.concat(frames, ignore_index=True).sort_values("id", ascending=False)
+                .groupby("device_id", dropna=False, sort=False).head(n))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
+        # Each batch is reduced on its own; what is left is merged when it has doubled.
+        kept, merged = [], 0
         for batch in batches:
-            merged = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-            kept = (merged.sort_values("id", ascending=False)
-                    .groupby("device_id", dropna=False, sort=False).head(n))
-        if kept is not None and len(kept):
-            yield kept
+            kept.append(reduce([batch]))
+            if sum(map(len, kept)) > 2 * merged + 10_000:
+                kept = [reduce(kept)]
+                merged = len(kept[0])
+        if kept:
+            yield reduce(kept)
     return run
 
 
 def recent_snapshots(readings: DataFrame, n: int = 10) -> DataFrame:
     """Streaming snapshots of each device's ``n`` newest readings."""
-    reduced = readings.select("device_id", *_COLS).mapInPandas(
+    text = {name: F.col(name).cast("string") for name in ("device_id", "sensor_value", "uv_index")}
+    reduced = readings.select("device_id", *_COLS).withColumns(text).mapInPandas(
         partial_newest_function(n), PARTIAL_SCHEMA)
-    return (reduced.groupBy("device_id")
-            .applyInPandasWithState(recent_state_function(n), RECENT_OUTPUT, RECENT_STATE,
-                                    "append", GroupStateTimeout.NoTimeout))
+    snapshots = (reduced.groupBy("device_id")
+                 .applyInPandasWithState(recent_state_function(n), RECENT_OUTPUT, RECENT_STATE,
+                                         "append", GroupStateTimeout.NoTimeout))
+    return snapshots.withColumns({
+        "device_id": F.col("device_id").cast("long"),
+        "sensor_value": F.col("sensor_value").cast("double"),
+        "uv_index": F.col("uv_index").cast("double")})
 
 
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -134,11 +146,15 @@ STATUS_COLUMNS = ["device_id", "id", "sensor_value", "uv_index"]
 BATCHES_PER_FOLDER = 3600
 
 
+def _latest() -> list[Column]:
+    """The values of the highest id, as fixed-width aggregates that need no sorting."""
+    return [F.max("id").alias("id"), F.max_by("sensor_value", "id").alias("sensor_value"),
+            F.max_by("uv_index", "id").alias("uv_index")]
+
+
 def latest_updates(readings: DataFrame) -> DataFrame:
     """Streaming latest reading per device; a lower id never replaces a higher one."""
-    best = F.max_by(F.struct("id", "sensor_value", "uv_index"), F.col("id"))
-    return readings.groupBy("device_id").agg(best.alias("r")).select(
-        "device_id", "r.id", "r.sensor_value", "r.uv_index")
+    return readings.groupBy("device_id").agg(*_latest())
 
 
 def start_status_board(readings: DataFrame, updates_path: str, checkpoint: str,
@@ -163,9 +179,7 @@ def start_status_board(readings: DataFrame, updates_path: str, checkpoint: str,
 
 def current_status(updates: DataFrame) -> DataFrame:
     """Each device's current graded status from the updates table."""
-    best = F.max_by(F.struct("id", "sensor_value", "uv_index"), F.col("id"))
-    latest = updates.groupBy("device_id").agg(best.alias("r")).select(
-        "device_id", "r.id", "r.sensor_value", "r.uv_index")
+    latest = updates.groupBy("device_id").agg(*_latest())
     risk, colour, advice = R.reading_grade(F.col("sensor_value"), F.col("uv_index"))
     return latest.select(*STATUS_COLUMNS, risk.alias("risk"), colour.alias("colour"),
                          advice.alias("advice"))
