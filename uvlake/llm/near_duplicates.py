@@ -244,7 +244,8 @@ def similar_pairs(docs: DataFrame, classes: DataFrame, least: float = SIMILARITY
     sides = proposed.select("block", F.col("a").alias("doc_id"), F.col("b").alias("partner")).unionByName(
         proposed.select("block", F.col("b").alias("doc_id"), F.lit(None).cast("long").alias("partner")))
     needed = sides.groupBy("doc_id", "block").agg(F.collect_list("partner").alias("partners"))
-    return (text_bytes(docs).join(needed, "doc_id").repartition("block").sortWithinPartitions("block")
+    # Sorted merges on every input: how much is shuffled follows the corpus.
+    return (text_bytes(docs).join(needed.hint("merge"), "doc_id").repartition("block").sortWithinPartitions("block")
             .select("block", "doc_id", "partners", "text").mapInArrow(_confirm(least), "a long, b long"))
 
 
