@@ -52,6 +52,19 @@ def calibration_mismatch_by_device(readings: DataFrame) -> DataFrame:
                     "max_sensor_value"))
 
 
+def daily_calibration_drift(readings: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per device and UTC day of arrival: how often stored UV disagrees with calibration.
+
+    Readings without an arrival form a group with a null day.
+    """
+    day = arrivals.select("id", F.to_date("received_at").alias("day"))
+    return (with_calibration(readings).join(day, "id", "left").groupBy("device_id", "day")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count("matches").alias("checked"),
+                 F.count_if(~F.col("matches")).alias("mismatches"))
+            .withColumn("mismatch_share",
+                        F.when(F.col("checked") > 0, F.col("mismatches") / F.col("checked"))))
+
+
 def latest_reading(readings: DataFrame) -> DataFrame:
     """The reading with the highest id; one row of nulls for an empty table.
 

@@ -67,6 +67,13 @@ def device_calibration_mismatch(spark: SparkSession, tables_dir: str) -> DataFra
     return R.calibration_mismatch_by_device(load_readings(spark, tables_dir))
 
 
+@job
+def device_daily_calibration_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and day of arrival, the share of readings that calibration disagrees with."""
+    return R.daily_calibration_drift(load_readings(spark, tables_dir),
+                                     read_table(spark, tables_dir, "reading_arrivals"))
+
+
 @job
 def latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reading with the highest id."""
@@ -117,6 +124,14 @@ SELECT id, device_id, sensor_value, uv_index, calibrated_uv,
 FROM ({_CALIBRATED_SQL})
 """
 
+DEVICE_DAILY_CALIBRATION_DRIFT_SQL = f"""
+SELECT device_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS readings,
+  count(matches) AS checked, count(*) FILTER (WHERE NOT matches) AS mismatches,
+  CASE WHEN count(matches) > 0
+       THEN (count(*) FILTER (WHERE NOT matches))::DOUBLE / count(matches) END AS mismatch_share
+FROM ({ADC_CALIBRATION_SQL}) LEFT JOIN reading_arrivals USING (id) GROUP BY ALL
+"""
+
 DEVICE_CALIBRATION_MISMATCH_SQL = f"""
 SELECT device_id, count(*) AS readings, count(matches) AS checked,
   count(*) FILTER (WHERE matches = FALSE) AS mismatches,

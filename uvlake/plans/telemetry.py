@@ -123,6 +123,17 @@ def sensor_minute_avg_uv(spark: SparkSession, tables_dir: str, window_seconds: i
     return W.window_avg_uv(clean, "publish_time", window_seconds)
 
 
+@job
+def sensor_minute_avg_closed(spark: SparkSession, tables_dir: str, delay_seconds: int = 120,
+                             window_seconds: int = 60) -> DataFrame:
+    """Batch averages of the windows that a stream with this watermark has closed."""
+    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index")
+    latest = clean.agg(F.max("publish_time")).first()[0]
+    averages = W.window_avg_uv(clean, "publish_time", window_seconds)
+    closed = F.lit(latest).cast("timestamp") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    return averages.filter(F.col("window_end") <= closed)
+
+
 @job
 def sensor_minute_peak_uv(spark: SparkSession, tables_dir: str, window_seconds: int = 60,
                           enriched_path: str | None = None) -> DataFrame:
@@ -391,6 +402,11 @@ FROM ({_CLEAN_WINDOWED_SQL}) GROUP BY window_start, sensor_id
 
 CURATED_BACKFILL_BY_DAY_SQL = SENSOR_MINUTE_AVG_UV_SQL
 
+SENSOR_MINUTE_AVG_CLOSED_SQL = f"""
+SELECT * FROM ({SENSOR_MINUTE_AVG_UV_SQL}) WHERE window_end <=
+  (SELECT max(publish_time) FROM ({ENRICHED_READINGS_SQL})) - INTERVAL 120 SECOND
+"""
+
 SENSOR_MINUTE_PEAK_UV_SQL = f"""
 SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, sensor_id,
        max(uv_index) AS max_uv_index, count(*) AS reading_count

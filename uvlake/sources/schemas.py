@@ -40,6 +40,11 @@ DEVICE_REQUESTS = T.StructType([
     T.StructField("url", T.StringType()),
 ])
 
+READING_ARRIVALS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 READING_LOG = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("uv_index", T.DoubleType()),
@@ -78,6 +83,7 @@ TABLES = {
     "uv_messages": MESSAGES,
     "device_requests": DEVICE_REQUESTS,
     "reading_log": READING_LOG,
+    "reading_arrivals": READING_ARRIVALS,
     "uv_history": HISTORY,
     "forecast_requests": FORECAST_REQUESTS,
     "job_logs": JOB_LOGS,
