@@ -91,17 +91,17 @@ def _roots(links: DataFrame) -> DataFrame:
     takes about log2(n) rounds.
     """
     up = written(links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).cast("long")
-                              .alias("depth")), "replies")
+                              .alias("depth"), F.lit(True).alias("moved")), "replies")
     while True:
         above = up.select(F.col("message_id").alias("root"), F.col("root").alias("next"),
                           F.col("depth").alias("more"))
-        up = written(up.join(above, "root", "left").select(
+        # Links that did not move have reached their root and only serve the others.
+        up = written(up.where("moved").join(above, "root", "left").select(
             "message_id", F.coalesce("next", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")), "replies")
+            F.col("next").isNotNull().alias("moved")).unionByName(up.where("not moved")), "replies")
         if up.where("moved").isEmpty():
             return up.drop("moved")
-        up = up.drop("moved")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
