@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from brute import norm_rows
 from uvlake.plans import devices as PD
 from uvlake.plans import history as PH
+from uvlake.plans import monitoring as PM
 from uvlake.plans import telemetry as T
+from uvlake.sources.history_csv import CSV_HEADER, load_history_csv
 
 
 def _plan(df) -> str:
@@ -104,3 +106,32 @@ def test_reports_from_the_enriched_table_match_raw(spark, odd_dir, scratch):
                    T.sensor_daily_risk_minutes, T.sensor_minute_avg_event_time]:
         from_raw = norm_rows(report(spark, odd_dir))
         assert norm_rows(report(spark, odd_dir, enriched_path=scratch)) == from_raw, report
+
+
+def test_loading_a_log_twice_adds_each_request_once(spark, odd_dir, scratch):
+    first = norm_rows(PD.reading_log_load(spark, odd_dir, log_path=scratch).collect())
+    assert norm_rows(PD.reading_log_load(spark, odd_dir, log_path=scratch).collect()) == first
+    PD.device_request_ingest(spark, odd_dir, f"{scratch}-log", f"{scratch}-rejects")
+    stored = spark.read.parquet(f"{scratch}-log").count()
+    PD.device_request_ingest(spark, odd_dir, f"{scratch}-log", f"{scratch}-rejects")
+    assert spark.read.parquet(f"{scratch}-log").count() == stored == sum(r[-1] is not None for r in first)
+
+
+def test_history_quarantine_and_csv_load_rerun(spark, odd_dir, scratch):
+    for _ in range(2):
+        loaded = PH.history_load(spark, odd_dir, quarantine_path=f"{scratch}/q")
+        assert spark.read.parquet(f"{scratch}/q").count() == loaded.filter(~F.col("usable")).count()
+    rows = PH.load_history(spark, odd_dir).toDF(*CSV_HEADER)
+    rows.write.option("header", True).csv(f"{scratch}/csv")
+    for _ in range(2):
+        assert load_history_csv(spark, f"{scratch}/csv", f"{scratch}/t").count() == rows.count()
+
+
+def test_dated_writes_make_few_files(spark, small_dir, scratch):
+    T.raw_message_archive(spark.newSession(), small_dir, raw_path=scratch)
+    days = list(pathlib.Path(scratch).glob("ingest_date=*"))
+    assert len(list(pathlib.Path(scratch).glob("*/*.parquet"))) == len(days)
+
+
+def test_audit_scans_each_table_once(spark, small_dir):
+    assert _plan(PM.table_constraint_audit(spark, small_dir)).count("FileScan") == 2

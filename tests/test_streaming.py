@@ -179,3 +179,38 @@ def test_raw_and_enriched_streams_equal_batch(spark, odd_dir, scratch):
     assert _rows(raw) == _rows(T.raw_message_archive(spark, odd_dir, raw_path=f"{scratch}/rb"))
     enriched = PS.stream_enriched_readings(spark, odd_dir, root=f"{scratch}/e")
     assert _rows(enriched) == _rows(T.clean_readings(spark, odd_dir))
+
+
+def test_live_table_keeps_current_readings_over_batches_and_a_restart(spark, odd_dir, scratch):
+    requests = read_table(spark, odd_dir, "device_requests")
+    expected = _rows(PS.live_device_table(spark, odd_dir, root=f"{scratch}/whole"))
+    _split_table(spark, requests, f"{scratch}/in", 3)
+    for _ in range(2):
+        stream = read_stream(spark, f"{scratch}/in", schemas.DEVICE_REQUESTS, max_files_per_trigger=1)
+        await_all([SR.start_live_table(stream, f"{scratch}/live", f"{scratch}/ck")])
+        assert _rows(SR.read_live_table(spark, f"{scratch}/live")) == expected
+    assert expected
+
+
+def test_live_table_drops_idle_devices(spark, scratch):
+    # Requests made up for the test: device 1 stops a day before device 2 reports.
+    url = "/guardar_datos?sensor_value=900&uv_index=3"
+    for day, device in [(1, 1), (3, 2)]:
+        spark.createDataFrame([(day, device, dt.datetime(2024, 6, day), url)], schemas.DEVICE_REQUESTS) \
+            .write.mode("append").parquet(f"{scratch}/in")
+        stream = read_stream(spark, f"{scratch}/in", schemas.DEVICE_REQUESTS)
+        await_all([SR.start_live_table(stream, f"{scratch}/live", f"{scratch}/ck")])
+        rows = SR.read_live_table(spark, f"{scratch}/live").collect()
+        assert [(r.device_id, r.position, r.seq, r.risk) for r in rows] == [(device, 1, day, "moderate")]
+
+
+def test_layered_pipeline_reads_other_formats_in_bounded_batches(spark, odd_dir, scratch):
+    messages = read_table(spark, odd_dir, "uv_messages")
+    messages.repartition(3).write.orc(f"{scratch}/in")
+    from uvlake.streaming import cli
+    cli.main(["--input", f"{scratch}/in", "--raw", f"{scratch}/raw", "--enriched", f"{scratch}/enriched",
+              "--curated", f"{scratch}/curated", "--checkpoints", f"{scratch}/ck", "--format", "orc",
+              "--option", "recursiveFileLookup=true", "--max-files", "1", "--available-now"], spark)
+    enriched = spark.read.parquet(f"{scratch}/enriched").drop("ingest_date")
+    assert _rows(enriched) == _rows(T.clean_readings(spark, odd_dir))
+    assert spark.read.text(f"{scratch}/ck/enriched/commits").count() >= 3

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from uvlake.functions import risk as R
 from uvlake.functions.calibration import calibrate_adc
+from uvlake.operators.running import with_latest_before
 
 DEFAULT_RECENT = 10
+# The dashboard's list drops its last entry before it takes a new one.
+SHOWN_RECENT = 9
 
 
 def with_calibration(readings: DataFrame) -> DataFrame:
@@ -121,3 +124,20 @@ def status_board(readings: DataFrame) -> DataFrame:
     risk, colour, advice = R.reading_grade(F.col("sensor_value"), F.col("uv_index"))
     return latest.select("device_id", "id", "sensor_value", "uv_index", risk.alias("risk"),
                          colour.alias("colour"), advice.alias("advice"), "readings")
+
+
+def reading_order(readings: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per device, whether ids follow the time of arrival.
+
+    Readings without an arrival count in ``readings`` only.
+    """
+    timed = readings.select("device_id", "id").join(arrivals.select("id", "received_at"), "id", "left")
+    rows = with_latest_before(timed, "id", "received_at", ("device_id",))
+    by_time = F.when(F.col("received_at").isNotNull(), F.struct("received_at", "id"))
+    return (rows.groupBy("device_id")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count("received_at").alias("timed"),
+                 F.max(F.when(F.col("received_at").isNotNull(), F.col("id"))).alias("latest_by_id"),
+                 F.max(by_time)["id"].alias("latest_by_time"),
+                 F.count_if(F.col("received_at") < F.col("latest_before")).alias("out_of_order"))
+            .select("device_id", "readings", "timed", "latest_by_id", "latest_by_time",
+                    (F.col("latest_by_id") == F.col("latest_by_time")).alias("agrees"), "out_of_order"))

@@ -9,7 +9,7 @@ from uvlake.operators import devices as D
 from uvlake.operators import readings as R
 from uvlake.plans import job
 from uvlake.session import fresh_folder
-from uvlake.sources import sinks
+from uvlake.sources import schemas, sinks
 from uvlake.sources.tables import read_table
 
 
@@ -28,13 +28,43 @@ VALIDATED_COLUMNS = ["seq", "device_id", "received_at", "status", "sensor_value"
 
 
 @job
-def device_request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def device_request_ingest(spark: SparkSession, tables_dir: str, reading_log_path: str | None = None,
+                          rejects_path: str | None = None) -> DataFrame:
     """Validate every request; accepted ones are appended to a reading log."""
-    requests = load_requests(spark, tables_dir)
-    validated = D.validate_requests(requests)
     folder = fresh_folder(spark, "device-ingest")
-    write_ingest(validated, f"{folder}/reading_log", f"{folder}/rejected_requests")
-    return validated.select(*VALIDATED_COLUMNS)
+    # Requests are parsed once; the log, the rejects and the result read the outcome.
+    outcome = D.validate_requests(load_requests(spark, tables_dir))
+    sinks.append(outcome, f"{folder}/validated")
+    validated = sinks.read_parquet(spark, f"{folder}/validated", VALIDATED_COLUMNS, outcome.schema)
+    write_ingest(validated, reading_log_path or f"{folder}/reading_log",
+                 rejects_path or f"{folder}/rejected_requests")
+    return validated
+
+
+@job
+def reading_log_load(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
+    """Load accepted requests into the log at ``log_path`` and return the whole log.
+
+    A log that does not exist yet starts as a copy of the stored readings. New
+    readings get ids above all those in the log, in the order of their requests,
+    and keep the request's ``seq``, by which a rerun knows them.
+    """
+    log_path = log_path or fresh_folder(spark, "reading-log")
+    if not sinks.table_exists(spark, log_path):
+        sinks.append(load_readings(spark, tables_dir).withColumn("request_seq", F.lit(None).cast("long")),
+                     log_path)
+    log = spark.read.schema(schemas.LOADED_LOG).parquet(log_path)
+    accepted = D.accepted_readings(D.validate_requests(load_requests(spark, tables_dir)))
+    known = log.where("request_seq is not null").select("request_seq")
+    new = accepted.withColumnRenamed("id", "request_seq").join(known, "request_seq", "left_anti").persist()
+    try:
+        highest, first = log.agg(F.max("id")).first()[0] or 0, new.agg(F.min("request_seq")).first()[0]
+        if first is not None:
+            ids = F.col("request_seq") + F.lit(highest + 1 - first)
+            sinks.append(new.withColumn("id", ids).select(*schemas.LOADED_LOG.fieldNames()), log_path)
+    finally:
+        new.unpersist()
+    return spark.read.schema(schemas.LOADED_LOG).parquet(log_path)
 
 
 def write_ingest(validated: DataFrame, reading_log_path: str, rejects_path: str) -> None:
@@ -87,6 +117,19 @@ def recent_readings(spark: SparkSession, tables_dir: str, n: int = R.DEFAULT_REC
     return R.recent_readings(load_readings(spark, tables_dir), n)
 
 
+@job
+def recent_readings_as_shown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recent list as the dashboard shows it, one entry shorter than it keeps room for."""
+    return R.recent_readings(load_readings(spark, tables_dir), R.SHOWN_RECENT)
+
+
+@job
+def reading_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, whether readings were stored in the order in which they came in."""
+    return R.reading_order(load_readings(spark, tables_dir),
+                           read_table(spark, tables_dir, "reading_arrivals"))
+
+
 @job
 def recent_readings_per_device(spark: SparkSession, tables_dir: str,
                                n: int = R.DEFAULT_RECENT) -> DataFrame:
@@ -153,6 +196,25 @@ SELECT CAST(row_number() OVER (ORDER BY id DESC) AS INTEGER) AS position, id, se
 FROM reading_log ORDER BY id DESC LIMIT 10
 """
 
+RECENT_READINGS_AS_SHOWN_SQL = f"SELECT * FROM ({RECENT_READINGS_SQL}) WHERE position <= 9"
+
+READING_ORDER_AUDIT_SQL = """
+WITH r AS (
+  SELECT device_id, id, received_at,
+    max(received_at) OVER (PARTITION BY device_id ORDER BY id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM reading_log LEFT JOIN reading_arrivals USING (id)),
+d AS (
+  SELECT device_id, count(*) AS readings, count(received_at) AS timed,
+    max(id) FILTER (WHERE received_at IS NOT NULL) AS latest_by_id,
+    (list(id ORDER BY received_at DESC, id DESC) FILTER (WHERE received_at IS NOT NULL))[1]
+      AS latest_by_time,
+    count(*) FILTER (WHERE received_at < before) AS out_of_order
+  FROM r GROUP BY device_id)
+SELECT device_id, readings, timed, latest_by_id, latest_by_time,
+  latest_by_id = latest_by_time AS agrees, out_of_order FROM d
+"""
+
 RECENT_READINGS_PER_DEVICE_SQL = """
 SELECT device_id, position, id, sensor_value, uv_index FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY device_id ORDER BY id DESC) AS INTEGER)
@@ -254,3 +316,25 @@ SELECT device_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*)
        ELSE 'extreme' END AS peak_risk
 FROM ({_VALIDATED_SQL}) GROUP BY device_id, day
 """
+
+READING_LOG_LOAD_SQL = f"""
+WITH ok AS (SELECT * FROM ({DEVICE_REQUEST_INGEST_SQL}) WHERE status = 'ok')
+SELECT id, uv_index, sensor_value, date, time, device_id, NULL AS request_seq FROM reading_log
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM reading_log) + 1 + seq - (SELECT min(seq) FROM ok),
+  uv_index, sensor_value, date, time, device_id, seq FROM ok
+"""
+
+LIVE_DEVICE_TABLE_SQL = f"""
+WITH ok AS (SELECT * FROM ({DEVICE_REQUEST_INGEST_SQL}) WHERE status = 'ok'),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY device_id ORDER BY received_at DESC, seq DESC)
+                 AS INTEGER) AS position
+  FROM ok WHERE received_at > (SELECT max(received_at) FROM ok) - INTERVAL 24 HOUR)
+SELECT device_id, position, seq, received_at, sensor_value, uv_index,
+  CASE WHEN isnan(sensor_value) OR sensor_value < 0 THEN NULL
+       WHEN sensor_value <= 819 THEN 'low' WHEN sensor_value <= 1638 THEN 'moderate'
+       WHEN sensor_value <= 2457 THEN 'high' WHEN sensor_value <= 3276 THEN 'very_high'
+       WHEN sensor_value <= 4095 THEN 'extreme' END AS risk
+FROM r WHERE position <= 10
+"""

@@ -20,10 +20,10 @@ def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def history_load(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None
                  ) -> DataFrame:
-    """Typed history rows, one per id; rows that cannot be used go to a quarantine."""
+    """Typed history rows, one per id; those that cannot be used go to a quarantine, once."""
     typed = H.history_load(load_history(spark, tables_dir))
     quarantine_path = quarantine_path or fresh_folder(spark, "history-quarantine")
-    sinks.append(typed.filter(~F.col("usable")), quarantine_path)
+    sinks.append_missing(typed.filter(~F.col("usable")), quarantine_path, ["id"])
     return typed
 
 

@@ -228,6 +228,31 @@ def late_reading_report(spark: SparkSession, tables_dir: str, delay_seconds: int
     return S.late_readings(clean, delay_seconds, window_seconds)
 
 
+@job
+def message_delay_alerts(spark: SparkSession, tables_dir: str, interval: str = "1 hour",
+                         limit: str = "2 minutes", share: str = "0.02",
+                         alerts_path: str | None = None) -> DataFrame:
+    """Hours in which too many messages came late, written to an alerts table.
+
+    A rerun replaces the days it has alerts for, so each alert stands there once.
+    """
+    alerts = S.delay_alerts(read_table(spark, tables_dir, "uv_messages"), interval, limit, share)
+    alerts_path = alerts_path or fresh_folder(spark, "delay-alerts")
+    sinks.replace_partitions(alerts.withColumn("day", F.to_date("window_start")), alerts_path, ("day",))
+    return sinks.read_parquet(spark, alerts_path, alerts.columns, alerts.schema)
+
+
+@job
+def area_protection_advice(spark: SparkSession, tables_dir: str, advice_path: str | None = None,
+                           enriched_path: str | None = None) -> DataFrame:
+    """Peak UV and protective advice per area and hour, as a table replaced on each run."""
+    advice = S.area_advice(clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index",
+                                         "latitude", "longitude", enriched_path=enriched_path))
+    advice_path = advice_path or fresh_folder(spark, "area-advice")
+    sinks.replace(advice, advice_path)
+    return sinks.read_parquet(spark, advice_path, advice.columns, advice.schema)
+
+
 @job
 def approx_active_sensors_per_hour(spark: SparkSession, tables_dir: str,
                                    enriched_path: str | None = None) -> DataFrame:
@@ -544,3 +569,33 @@ APPROX_ACTIVE_SENSORS_PER_HOUR_SQL = f"""
 SELECT hour_start, count(*) AS readings, count(DISTINCT sensor_id) AS active_sensors
 FROM ({_CLEAN_WINDOWED_SQL}) GROUP BY hour_start
 """
+
+MESSAGE_DELAY_ALERTS_SQL = """
+WITH m AS (SELECT DISTINCT seq, publish_time FROM uv_messages),
+a AS (SELECT publish_time, max(publish_time) OVER (ORDER BY seq) AS arrived FROM m),
+d AS (SELECT date_trunc('hour', arrived AT TIME ZONE 'UTC') AS h,
+             (epoch_us(arrived) - epoch_us(publish_time)) / 1e6 AS delay FROM a)
+SELECT h AT TIME ZONE 'UTC' AS window_start, (h + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
+       count(*) AS messages, count(*) FILTER (WHERE delay > 120) AS delayed,
+       max(delay) AS max_delay_seconds
+FROM d GROUP BY h HAVING count(*) FILTER (WHERE delay > 120) * 100 > count(*) * 2
+"""
+
+AREA_PROTECTION_ADVICE_SQL = f"""
+WITH a AS (
+  SELECT CAST(floor(latitude) AS INTEGER) AS lat_cell, CAST(floor(longitude) AS INTEGER) AS lon_cell,
+    date_trunc('hour', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start,
+    count(*) AS readings, count(DISTINCT sensor_id) AS sensors, max(uv_index) AS peak_uv
+  FROM ({ENRICHED_READINGS_SQL})
+  WHERE isfinite(uv_index) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  GROUP BY ALL),
+g AS (
+  SELECT *, {_RISK_OF_ROUNDED_SQL} AS risk
+  FROM (SELECT *, {_ROUNDED_SQL.format(x="round(peak_uv, 9)")} AS rounded_uv FROM a))
+SELECT lat_cell, lon_cell, hour_start, readings, sensors, peak_uv, risk, {_COLOUR_OF_RISK_SQL} AS colour,
+  CASE risk WHEN 'low' THEN 'no measures' WHEN 'moderate' THEN 'sunscreen'
+            WHEN 'high' THEN 'sunscreen, hat' WHEN 'very_high' THEN 'sunscreen, hat, UV-A/B glasses'
+            WHEN 'extreme' THEN 'sunscreen, hat, UV-A/B glasses, limited time in the sun'
+  END AS advice
+FROM g
+"""

@@ -37,6 +37,6 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_history_csv(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
-    """Bulk-load CSV history, appending it to the history table, and return the table."""
-    sinks.append(read_history_csv(spark, csv_path), table_path)
+    """Append the CSV history whose ids the history table lacks, and return the table."""
+    sinks.append_missing(read_history_csv(spark, csv_path), table_path, ["id"])
     return sinks.read_parquet(spark, table_path, HISTORY.fieldNames(), HISTORY)

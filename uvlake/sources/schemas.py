@@ -149,3 +149,17 @@ STATUS_UPDATES = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("batch_folder", T.LongType()),
 ])
+
+# A reading log that also holds readings loaded from requests.
+LOADED_LOG = T.StructType([*READING_LOG.fields, T.StructField("request_seq", T.LongType())])
+
+LIVE_READINGS = T.StructType([
+    T.StructField("device_id", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("sensor_value", T.DoubleType()),
+    T.StructField("uv_index", T.DoubleType()),
+    T.StructField("risk", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])

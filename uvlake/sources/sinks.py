@@ -34,9 +34,18 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(hpath)
 
 
+def gathered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Rows of one table partition in few tasks, so that it gets few files.
+
+    Adaptive execution splits large partitions over several tasks and puts small
+    ones together.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
+
+
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Append rows, creating the table if absent."""
-    writer = df.write.mode("append")
+    writer = gathered(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -44,7 +53,7 @@ def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None
 
 def replace(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the whole table with ``df``."""
-    writer = df.write.mode("overwrite")
+    writer = gathered(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -52,7 +61,7 @@ def replace(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Non
 
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Replace only the partitions present in ``df``; all others stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

@@ -7,8 +7,6 @@ schema, so a changed file cannot silently shift or retype columns.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from uvlake.sources import schemas
@@ -24,20 +22,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
-                ) -> DataFrame:
-    """Stream the Parquet files at ``path`` with a declared schema.
+def _is_file(spark: SparkSession, path: str) -> bool:
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(location) and fs.getFileStatus(location).isFile()
+
+
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
+                source_format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Stream the files at ``path`` with a declared schema.
 
     ``path`` may be a folder that receives new files, or a single file; a single
     file is streamed through its folder with a name filter.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.format(source_format).schema(schema).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    if _is_file(spark, path):
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).load(folder)
+    return reader.load(path)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
     python -m uvlake.streaming.cli --input PATH --raw PATH --enriched PATH \\
         --curated PATH --checkpoints PATH [--delay "2 minutes"] [--window 60] \\
-        [--available-now]
+        [--max-files 1000] [--format parquet] [--option NAME=VALUE] [--available-now]
 
 Without ``--available-now`` the three layers run continuously until stopped.
 """
@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from uvlake.session import apply_runtime_defaults
+from uvlake.session import SESSION_DEFAULTS, apply_runtime_defaults
 from uvlake.streaming.runner import await_all
 from uvlake.streaming.telemetry import DEFAULT_DELAY, start_layered_pipeline
 
@@ -29,6 +29,11 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--window", type=int, default=60, help="window length in seconds")
     parser.add_argument("--spread", type=int, default=None,
                         help="partitions to parse each micro-batch over")
+    parser.add_argument("--max-files", type=int, default=1000,
+                        help="files that one micro-batch takes at most")
+    parser.add_argument("--format", default="parquet", help="format of the message source")
+    parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE",
+                        help="reader option of the message source; may be repeated")
     parser.add_argument("--curated-from", choices=["enriched", "messages"], default="enriched",
                         help="source of the curated layer")
     parser.add_argument("--available-now", action="store_true",
@@ -38,12 +43,15 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
     args = parse_args(argv)
-    spark = spark or SparkSession.builder.appName("uvlake-sensor-pipeline").getOrCreate()
+    spark = spark or (SparkSession.builder.appName("uvlake-sensor-pipeline")
+                      .config(map=SESSION_DEFAULTS).getOrCreate())
     apply_runtime_defaults(spark)
     queries = start_layered_pipeline(
         spark, args.input, args.raw, args.enriched, args.curated, args.checkpoints,
         delay=args.delay, window_seconds=args.window, available_now=args.available_now,
-        spread=args.spread, curated_from=args.curated_from)
+        spread=args.spread, curated_from=args.curated_from,
+        max_files=args.max_files, source_format=args.format,
+        options=dict(option.split("=", 1) for option in args.option))
     await_all(queries)
 
 

@@ -15,14 +15,14 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from uvlake.functions import risk as R
 from uvlake.operators import devices as D
-from uvlake.sources import sinks
+from uvlake.sources import schemas, sinks
 from uvlake.streaming.runner import with_trigger
 
 # The state function runs in Python workers. Pickling this module's functions by
@@ -198,3 +198,50 @@ def start_device_ingest(requests: DataFrame, reading_log_path: str, rejects_path
                 .option("checkpointLocation", f"{root}/rejected"))
     return [with_trigger(accepted, available_now).start(reading_log_path),
             with_trigger(rejected, available_now).start(rejects_path)]
+
+
+def live_readings(accepted: DataFrame, n: int = 10, idle: str = "24 hours") -> DataFrame:
+    """Each device's ``n`` newest accepted requests, graded, without idle devices.
+
+    A request is idle when it came in ``idle`` or longer before the newest of all.
+    """
+    newest_of_all = accepted.agg(F.max("received_at").alias("_newest"))
+    rank = Window.partitionBy("device_id").orderBy(F.desc("received_at"), F.desc("seq"))
+    risk, _, _ = R.reading_grade(F.col("sensor_value"), F.col("uv_index"))
+    return (accepted.join(F.broadcast(newest_of_all),
+                          F.col("received_at") > F.col("_newest") - F.expr(f"INTERVAL {idle}"))
+            .withColumn("position", F.row_number().over(rank)).where(F.col("position") <= n)
+            .select("device_id", "position", "seq", "received_at", "sensor_value", "uv_index",
+                    risk.alias("risk")))
+
+
+def read_live_table(spark: SparkSession, path: str) -> DataFrame:
+    """The live table as the last finished batch left it."""
+    slots = [f"{path}/slot={i}" for i in (0, 1) if sinks.table_exists(spark, f"{path}/slot={i}")]
+    if not slots:
+        return spark.createDataFrame([], schemas.LIVE_READINGS).drop("batch_id")
+    rows = spark.read.schema(schemas.LIVE_READINGS).parquet(*slots)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id").eqNullSafe(F.lit(last))).drop("batch_id")
+
+
+def start_live_table(requests: DataFrame, path: str, checkpoint: str, n: int = 10,
+                     idle: str = "24 hours", available_now: bool = True) -> StreamingQuery:
+    """Keep a table of current readings that never holds more than two batches' states.
+
+    The table is the job's only state. Batches write two slots in turn: each one
+    merges its requests with the other slot's rows and replaces its own slot, so
+    readers keep a whole table meanwhile and a repeated batch gives the same rows.
+    """
+    accepted = D.validate_requests(requests).where(F.col("status") == F.lit(D.OK)).select(
+        "device_id", "seq", "received_at", "sensor_value", "uv_index")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = f"{path}/slot={(batch_id + 1) % 2}"
+        if batch_id > 0 and sinks.table_exists(batch.sparkSession, before):
+            kept = batch.sparkSession.read.schema(schemas.LIVE_READINGS).parquet(before)
+            batch = batch.unionByName(kept.where(F.col("batch_id") == batch_id - 1).select(*batch.columns))
+        sinks.replace(live_readings(batch, n, idle).withColumn("batch_id", F.lit(batch_id).cast("long")),
+                      f"{path}/slot={batch_id % 2}")
+    writer = accepted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return with_trigger(writer, available_now).start()

@@ -31,15 +31,18 @@ DEFAULT_DELAY = "2 minutes"
 DEFAULT_WINDOW = "60 seconds"
 
 
-def message_stream(spark: SparkSession, input_path: str, spread: int | None = None
-                   ) -> DataFrame:
+def message_stream(spark: SparkSession, input_path: str, spread: int | None = None,
+                   max_files: int | None = None, source_format: str = "parquet",
+                   options: dict[str, str] | None = None) -> DataFrame:
     """Messages as a stream in the envelope schema (seq, publish_time, payload).
 
     ``spread`` redistributes each micro-batch over that many partitions before
     parsing, for sources with fewer partitions than the cluster has cores (a
     few large files); a source that is already split widely needs none.
+    ``max_files`` bounds the files of a micro-batch, so that a backlog is worked
+    off in steps. ``source_format`` and ``options`` go to Spark's stream reader.
     """
-    stream = read_stream(spark, input_path, schemas.MESSAGES)
+    stream = read_stream(spark, input_path, schemas.MESSAGES, max_files, source_format, options)
     return stream.repartition(spread) if spread else stream
 
 
@@ -141,22 +144,23 @@ def start_peaks(messages: DataFrame, peaks_path: str, checkpoint: str,
                               peaks_path, checkpoint, available_now)
 
 
-def enriched_stream(spark: SparkSession, enriched_path: str) -> DataFrame:
+def enriched_stream(spark: SparkSession, enriched_path: str, max_files: int | None = None
+                    ) -> DataFrame:
     """The enriched table as a stream of clean readings (one row per seq)."""
     sinks.ensure_folder(spark, enriched_path)
-    return read_stream(spark, enriched_path, schemas.ENRICHED_TABLE)
+    return read_stream(spark, enriched_path, schemas.ENRICHED_TABLE, max_files)
 
 
 def start_curated_from_enriched(spark: SparkSession, enriched_path: str, curated_path: str,
                                 checkpoint: str, delay: str = DEFAULT_DELAY,
-                                window: str = DEFAULT_WINDOW, available_now: bool = True
-                                ) -> StreamingQuery:
+                                window: str = DEFAULT_WINDOW, available_now: bool = True,
+                                max_files: int | None = None) -> StreamingQuery:
     """Per-sensor window averages streamed from the enriched table.
 
     The enriched table already holds each seq once, so no de-duplication state
     is kept; only the window aggregate's state, evicted by the watermark.
     """
-    clean = (enriched_stream(spark, enriched_path)
+    clean = (enriched_stream(spark, enriched_path, max_files)
              .select("seq", "publish_time", "sensor_id", "uv_index")
              .withWatermark("publish_time", delay))
     return start_window_table(window_averages(clean, window), curated_path, checkpoint,
@@ -167,7 +171,9 @@ def start_layered_pipeline(spark: SparkSession, input_path: str, raw_path: str,
                            enriched_path: str, curated_path: str, checkpoint_root: str,
                            delay: str = DEFAULT_DELAY, window_seconds: int = 60,
                            available_now: bool = True, spread: int | None = None,
-                           curated_from: str = "enriched") -> list[StreamingQuery]:
+                           curated_from: str = "enriched", max_files: int | None = None,
+                           source_format: str = "parquet",
+                           options: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Start the raw, enriched and curated layers over one message source.
 
     Raw and enriched read the message source. With ``curated_from="enriched"``
@@ -175,20 +181,25 @@ def start_layered_pipeline(spark: SparkSession, input_path: str, raw_path: str,
     parsed once; with ``available_now`` the enriched layer is then drained
     before the curated layer starts. ``curated_from="messages"`` parses the
     source again instead, which avoids listing the enriched folder on every
-    trigger when that folder holds very many files.
+    trigger when that folder holds very many files. ``max_files``,
+    ``source_format`` and ``options`` are those of ``message_stream``.
     """
+    def messages(parts: int | None = None) -> DataFrame:
+        return message_stream(spark, input_path, parts, max_files, source_format, options)
+
     window = f"{window_seconds} seconds"
     root = checkpoint_root.rstrip("/")
-    raw = start_raw_archive(message_stream(spark, input_path), raw_path, f"{root}/raw",
+    raw = start_raw_archive(messages(), raw_path, f"{root}/raw",
                             available_now, window_seconds)
-    enriched = start_enriched(message_stream(spark, input_path, spread), enriched_path,
+    enriched = start_enriched(messages(spread), enriched_path,
                               f"{root}/enriched", available_now)
     if curated_from == "messages":
-        curated = start_curated(message_stream(spark, input_path, spread), curated_path,
+        curated = start_curated(messages(spread), curated_path,
                                 f"{root}/curated", delay, window, available_now)
         return [raw, enriched, curated]
     if available_now:
         enriched.awaitTermination()
     curated = start_curated_from_enriched(spark, enriched_path, curated_path,
-                                          f"{root}/curated", delay, window, available_now)
+                                          f"{root}/curated", delay, window, available_now,
+                                          max_files)
     return [raw, enriched, curated]
