@@ -12,6 +12,7 @@ from uvlake.plans import history as PH
 from uvlake.plans import monitoring as PM
 from uvlake.plans import telemetry as T
 from uvlake.sources.history_csv import CSV_HEADER, load_history_csv
+from uvlake.sources.text_archive import read_text_archive
 
 
 def _plan(df) -> str:
@@ -135,3 +136,13 @@ def test_dated_writes_make_few_files(spark, small_dir, scratch):
 
 def test_audit_scans_each_table_once(spark, small_dir):
     assert _plan(PM.table_constraint_audit(spark, small_dir)).count("FileScan") == 2
+
+
+def test_text_archive_gives_every_byte_back(spark, odd_dir, scratch):
+    first = norm_rows(T.layers_rebuild_from_raw(spark, odd_dir, root=scratch).collect())
+    assert norm_rows(T.layers_rebuild_from_raw(spark, odd_dir, root=scratch).collect()) == first
+    messages = T.load_messages(spark, odd_dir).distinct()
+    archived = read_text_archive(spark, f"{scratch}/archive").select(*messages.columns)
+    assert archived.exceptAll(messages).isEmpty() and messages.exceptAll(archived).isEmpty()
+    clean = T.clean_readings(spark, odd_dir)
+    assert norm_rows(spark.read.parquet(f"{scratch}/enriched").select(*clean.columns)) == norm_rows(clean)

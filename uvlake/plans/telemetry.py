@@ -19,7 +19,8 @@ from uvlake.operators import windows as W
 from uvlake.plans import job
 from uvlake.session import fresh_folder
 from uvlake.sources import schemas, sinks
-from uvlake.sources.tables import read_table
+from uvlake.sources.tables import read_files, read_table, table_path
+from uvlake.sources.text_archive import read_text_archive, write_text_archive
 
 
 @job
@@ -228,6 +229,45 @@ def late_reading_report(spark: SparkSession, tables_dir: str, delay_seconds: int
     return S.late_readings(clean, delay_seconds, window_seconds)
 
 
+def rebuild_layers(spark: SparkSession, archive_path: str, enriched_path: str, curated_path: str
+                   ) -> DataFrame:
+    """Replace the enriched and curated tables by what the text archive gives.
+
+    Returns, per publish date, the archived, clean and rejected messages, the
+    sensors heard and the curated windows.
+    """
+    archive = read_text_archive(spark, archive_path)
+    day = F.to_date("publish_time").alias("ingest_date")
+    clean = M.clean_readings(M.classify_messages(archive))
+    sinks.replace(clean.select("*", day), enriched_path, ("ingest_date",))
+    enriched = spark.read.schema(schemas.ENRICHED_TABLE).parquet(enriched_path)
+    averages = W.window_avg_uv(enriched).withColumn("day", F.to_date("window_start"))
+    sinks.replace(averages, curated_path, ("day",))
+    curated = sinks.read_parquet(spark, curated_path, averages.columns, averages.schema)
+
+    heard = (enriched.groupBy(day, "sensor_id").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("ingest_date").agg(F.sum("n").alias("clean"), F.count("sensor_id").alias("sensors")))
+    windows = (curated.groupBy(F.col("day").alias("ingest_date"))
+               .agg(F.count(F.lit(1)).alias("curated_windows")))
+    return (archive.groupBy(day).agg(F.count(F.lit(1)).alias("messages"))
+            .join(heard, "ingest_date", "left").join(windows, "ingest_date", "left")
+            .na.fill(0, ["clean", "sensors", "curated_windows"])
+            .select("ingest_date", "messages", "clean", (F.col("messages") - F.col("clean")).alias("rejected"),
+                    "sensors", "curated_windows"))
+
+
+@job
+def layers_rebuild_from_raw(spark: SparkSession, tables_dir: str, root: str | None = None,
+                            source_format: str = "parquet", options: dict[str, str] | None = None
+                            ) -> DataFrame:
+    """Archive the messages as text, then rebuild both tables from the archive alone."""
+    root = root or fresh_folder(spark, "rebuild")
+    messages = read_files(spark, table_path(tables_dir, "uv_messages"), schemas.MESSAGES, source_format,
+                          options)
+    write_text_archive(M.distinct_seq(messages), f"{root}/archive")
+    return rebuild_layers(spark, f"{root}/archive", f"{root}/enriched", f"{root}/curated")
+
+
 @job
 def message_delay_alerts(spark: SparkSession, tables_dir: str, interval: str = "1 hour",
                          limit: str = "2 minutes", share: str = "0.02",
@@ -599,3 +639,19 @@ SELECT lat_cell, lon_cell, hour_start, readings, sensors, peak_uv, risk, {_COLOU
   END AS advice
 FROM g
 """
+
+LAYERS_REBUILD_FROM_RAW_SQL = f"""
+WITH m AS (
+  SELECT CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS ingest_date, count(*) AS messages
+  FROM (SELECT DISTINCT seq, publish_time FROM uv_messages) GROUP BY ALL),
+c AS (
+  SELECT CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS ingest_date, count(*) AS clean,
+    count(DISTINCT sensor_id) AS sensors
+  FROM ({ENRICHED_READINGS_SQL}) GROUP BY ALL),
+w AS (
+  SELECT CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS ingest_date, count(*) AS windows
+  FROM ({SENSOR_MINUTE_AVG_UV_SQL}) GROUP BY ALL)
+SELECT ingest_date, messages, coalesce(clean, 0), messages - coalesce(clean, 0), coalesce(sensors, 0),
+  coalesce(windows, 0)
+FROM m LEFT JOIN c USING (ingest_date) LEFT JOIN w USING (ingest_date)
+"""

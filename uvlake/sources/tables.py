@@ -22,6 +22,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def read_files(spark: SparkSession, path: str, schema, source_format: str = "parquet",
+               options: dict[str, str] | None = None) -> DataFrame:
+    """Batch read of the files at ``path`` in any format Spark reads."""
+    return spark.read.format(source_format).schema(schema).options(**(options or {})).load(path)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
