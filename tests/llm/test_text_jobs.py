@@ -257,6 +257,26 @@ def test_near_duplicates_equal_all_pairs(spark, docs, nothing):
     assert near_duplicates.near_duplicate_groups(docs).count() == docs.count()
 
 
+def variants(count: int, changes: int) -> list[str]:
+    """A text of 200 words and copies of it with a few words changed in each."""
+    rng, base = random.Random(7), words(7, 200).split()
+    texts = [base]
+    for k in range(count):
+        copy = list(base)
+        for at in rng.sample(range(200), changes):
+            copy[at] = f"new{k}x{at}"
+        texts.append(copy)
+    return [" ".join(text) for text in texts]
+
+
+def test_variants_stay_with_their_original(spark):
+    texts = variants(3000, 5)
+    # The original is similar to each variant; few variants are similar to each other.
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(frame)
+    assert groups.where("component_id != 0").count() == 0
+
+
 @needs_tokenizers
 def test_pipeline_runs_from_end_to_end(spark, small_dir):
     import corpus_pipeline
