@@ -277,6 +277,20 @@ def test_variants_stay_with_their_original(spark):
     assert groups.where("component_id != 0").count() == 0
 
 
+def test_few_similar_pairs_among_many_close_ones(spark):
+    texts = variants(241, 4)[1:]
+    sets = [set(zip(*[text.split()[k:] for k in range(5)], strict=False)) for text in texts]
+    up = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if up[a] != up[b] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+                old, new = max(up[a], up[b]), min(up[a], up[b])
+                up = [new if k == old else k for k in up]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = near_duplicates.near_duplicate_groups(frame).orderBy("doc_id").collect()
+    assert [row.component_id for row in rows] == up
+
+
 @needs_tokenizers
 def test_pipeline_runs_from_end_to_end(spark, small_dir):
     import corpus_pipeline

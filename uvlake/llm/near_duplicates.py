@@ -12,8 +12,8 @@ follows the density. Its most central documents go along from block to block.
 Signatures only propose links. Each block keeps the strongest few spanning
 forests of what it proposes, and every link is confirmed on the full sets.
 
-That leaves pairs of large regions uncompared. Wherever such a region still
-holds several groups, the documents outside its largest group are compared with
+That leaves pairs of large or dense regions unchecked. Wherever such a region
+still holds several groups, the documents outside its largest group are compared with
 the best linked documents of the region, and then with all of them.
 """
 
@@ -145,7 +145,7 @@ def _compare(block: np.ndarray) -> np.ndarray:
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within the regions of sorted rows (``region``, ``tree``, ``doc_id``, ``signature``).
 
-    A region of which some pairs were not compared comes as ``a`` without a ``b``.
+    A region of which some close pairs may be left out comes as ``a`` without a ``b``.
     """
     task, count = TaskContext.get().partitionId() << 31, 0
     region, rows, whole = None, [], False
@@ -164,6 +164,7 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 a, b = np.nonzero(np.triu(shares >= PROPOSED, 1))
                 links = _forests([(share, ids[i], ids[j]) for share, i, j
                                   in zip(shares[a, b].tolist(), a.tolist(), b.tolist(), strict=True)])
+                whole = whole and len(links) == len(a)
                 if not last:
                     centres = np.argsort(-shares.sum(axis=1), kind="stable")[:CENTRES]
                     rows = [rows[k] for k in centres]
@@ -209,7 +210,7 @@ def _regions(classes: DataFrame) -> DataFrame:
 def _proposed_links(classes: DataFrame) -> DataFrame:
     """Pairs of documents (``a`` < ``b``) that lie close in some tree, with one ``block`` each.
 
-    Rows without ``b`` name the regions (``a``) of which some pairs were not compared.
+    Rows without ``b`` name the regions (``a``) of which some close pairs may be left out.
     """
     width = 2 * DEPTH
     regions = _regions(classes)
