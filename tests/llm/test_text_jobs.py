@@ -142,6 +142,16 @@ def test_rules_reject_few_good_documents(spark, docs, nothing):
     assert rules.judge(docs, nothing, "source").count() == docs.count()
 
 
+def test_rules_of_strata_with_few_labels(spark, caplog):
+    good = [(k, words(k, 60), "en" if k < 700 else "de" if k < 1100 else "fr") for k in range(1500)]
+    poor = [(k, words(k, 60).replace(" ", "!! "), ("en", "de", "fr")[k % 3]) for k in range(1500, 1530)]
+    other = [(1530, words(1530, 60), "unlabelled")]
+    frame = spark.createDataFrame(good + poor + other, "doc_id long, text string, lang string")
+    rows = rules.judge(frame, frame.where("doc_id < 1500").select("doc_id")).collect()
+    assert all(row.kept == (not 1500 <= row.doc_id < 1530) for row in rows)
+    assert [record.args for record in caplog.records if record.name == rules.__name__] == [("unlabelled",)]
+
+
 @needs_tokenizers
 def test_token_counts_equal_the_library(docs, nothing, texts):
     import sentencepiece

@@ -2,14 +2,18 @@
 
 Each rule rejects texts whose measure is too high. For every stratum, labelled
 good documents show how many of them each cutoff would reject; an exact binomial
-test says whether the true share can still exceed the allowed one. The lowest
-cutoff that passes is used. All tests of all strata and rules share one error
-budget (Bonferroni), so with the stated confidence no chosen cutoff rejects more
-good documents than allowed.
+test says whether the true share can still exceed the allowed one. Cutoffs are
+tried from the highest down to the first that fails, and the last one that passed
+is used. The strata and rules share one error budget (Bonferroni); the cutoffs of
+a rule need no share of their own, as each is tried only if all before it passed.
+So with the stated confidence no chosen cutoff rejects more good documents than
+allowed. Strata with too few labels for any proof are judged together as one, and
+the bound then holds for them as a whole.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -103,30 +107,40 @@ def choose_cutoffs(measured: DataFrame, good: DataFrame, share: float = 0.01,
     """The lowest safe cutoff of each rule in each stratum.
 
     ``good`` holds the ``doc_id`` of documents labelled as worth keeping; all of
-    them count. A rule for which no cutoff is safe gets no row and rejects
-    nothing. Columns: ``stratum``, ``rule``, ``cutoff``.
+    them count. A rule for which no cutoff is safe has a null ``cutoff`` and rejects
+    nothing; so have all rules of a stratum without labels. Columns: ``stratum``,
+    ``rule``, ``cutoff``.
     """
     values = F.array(*(F.struct(F.lit(name).alias("rule"), F.coalesce(F.expr(value), F.lit(0.0)).alias("value"))
                        for name, value in RULES.items()))
     step = CUTOFFS[1] - CUTOFFS[0]
     # A document counts in the class of the highest cutoff that its value exceeds.
     level = F.least(F.ceil(F.col("r.value") / step) * step - step, F.lit(CUTOFFS[-1]))
-    levels = (measured.where("n_words > 0").join(good.select("doc_id").distinct(), "doc_id")
-              .select("stratum", F.explode(values).alias("r"))
-              .groupBy("stratum", "r.rule", level.alias("level")).count())
-    n_strata = max(1, levels.select("stratum").distinct().count())
-    each = error / (n_strata * len(RULES) * len(CUTOFFS))
+    levels = written(measured.where("n_words > 0").join(good.select("doc_id").distinct(), "doc_id")
+                     .select("stratum", F.explode(values).alias("r"))
+                     .groupBy("stratum", "r.rule", level.alias("level")).count(), "levels")
+    labels = levels.where(F.col("rule") == next(iter(RULES))).groupBy("stratum").agg(F.sum("count").alias("labels"))
+    # With fewer labels than this, not even a cutoff that rejects none of them is safe.
+    enough = math.log(error / (max(1, labels.count()) * len(RULES))) / math.log1p(-share)
+    pools = labels.select("stratum", F.when(F.col("labels") >= enough, F.concat(F.lit("="), "stratum"))
+                          .otherwise("few labels").alias("pool"))
+    each = error / (max(1, pools.select("pool").distinct().count()) * len(RULES))
 
     def choose(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
-        total = int(found["count"].sum())
-        allowed = most_rejected(total, share, each)
-        safe = [cutoff for cutoff in CUTOFFS
-                if found.loc[found["level"] >= cutoff, "count"].sum() <= allowed]
-        return pd.DataFrame([(*key, min(safe))] if safe else [],
-                            columns=["stratum", "rule", "cutoff"])
-
-    return levels.groupBy("stratum", "rule").applyInPandas(
-        choose, "stratum string, rule string, cutoff long")
+        allowed = most_rejected(int(found["count"].sum()), share, each)
+        lowest = None
+        for cutoff in reversed(CUTOFFS):
+            if found.loc[found["level"] >= cutoff, "count"].sum() > allowed:
+                break
+            lowest = cutoff
+        return pd.DataFrame([(*key, lowest)] if lowest else [], columns=["pool", "rule", "cutoff"])
+
+    chosen = (levels.join(pools, "stratum").groupBy("pool", "rule")
+              .applyInPandas(choose, "pool string, rule string, cutoff long"))
+    rules = measured.select("stratum").distinct().select(
+        "stratum", F.explode(F.array(*map(F.lit, RULES))).alias("rule"))
+    return (rules.join(pools, "stratum", "left").join(chosen, ["pool", "rule"], "left")
+            .select("stratum", "rule", "cutoff"))
 
 
 def judge(docs: DataFrame, good: DataFrame, stratum: str = "lang", share: float = 0.01,
@@ -135,12 +149,15 @@ def judge(docs: DataFrame, good: DataFrame, stratum: str = "lang", share: float
 
     ``base_failed`` marks texts of under 50 words and texts of which more than
     half the words are repeated; they are not kept. Others are kept unless a rule
-    of their stratum rejects them.
+    of their stratum rejects them. A warning names strata in which no rule applies.
     """
     measured = written(measure(docs, stratum), "measures")
     usable = measured.where("n_words >= 50 and 100 * n_repeat_words <= 50 * n_words")
-    chosen = (choose_cutoffs(usable, good, share, error).groupBy("stratum")
-              .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    chosen = written(choose_cutoffs(usable, good, share, error).groupBy("stratum")
+                     .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"),
+                          F.count("cutoff").alias("n_rules")), "cutoffs")
+    for row in chosen.where("n_rules = 0").select("stratum").toLocalIterator():
+        logging.getLogger(__name__).warning("Too few good labels for any rule in stratum %r", row.stratum)
     rejects = [F.coalesce(F.expr(value) > F.col("cutoffs")[name], F.lit(False)) for name, value in RULES.items()]
     verdict = ~rejects[0]
     for reject in rejects[1:]:
@@ -148,4 +165,4 @@ def judge(docs: DataFrame, good: DataFrame, stratum: str = "lang", share: float
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (measured.join(chosen, "stratum", "left")
             .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict)
-            .drop("cutoffs"))
+            .drop("cutoffs", "n_rules"))
