@@ -9,12 +9,9 @@ region. A small region is compared as it is; a large one is cut along its sorted
 order, which puts documents with longer common prefixes together, so the depth
 follows the density. Its most central documents go along from block to block.
 
-Signatures only propose links. Each block keeps the strongest few spanning
-forests of what it proposes, and every link is confirmed on the full sets.
-
-That leaves pairs of large or dense regions unchecked. Wherever such a region
-still holds several groups, the documents outside its largest group are compared with
-the best linked documents of the region, and then with all of them.
+Signatures only propose neighbourhoods: a block returns as many links as connect
+its close documents, one fewer than it has documents at most. Within each
+neighbourhood all documents are then compared on their full sets.
 """
 
 from __future__ import annotations
@@ -23,15 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uvlake.llm.components import components
+from uvlake.llm.similar_sets import links_within, named_groups, set_classes, set_key, shingles
 from uvlake.llm.tables import text_bytes, written
 
-SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 VALUES = 128
 TREES = 16
@@ -39,52 +33,13 @@ TREES = 16
 DEPTH = 3
 BLOCK = 256
 CENTRES = 16
-FORESTS = 4
-# Documents on each side of a comparison between the groups of a region.
-PIECE = 1024
-# Confirmed links that make a document one of the best linked.
-WELL_LINKED = 16
 # Signatures of two sets with a similarity of 0.75 agree in fewer places than
-# this about once in a thousand times.
-PROPOSED = 0.63
+# this about once in a hundred thousand times.
+PROPOSED = 0.58
 
-_LOWER = bytes(byte + 32 if 0x41 <= byte <= 0x5A else byte for byte in range(256))
-_POWERS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(SHINGLE_WORDS)], dtype=np.uint64)
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, for the words seen lately."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _WordHashes()
-
-
-def shingles(text: bytes) -> np.ndarray:
-    """Distinct hashes of the five-word shingles of a UTF-8 text, ascending.
-
-    A text of fewer words is one shingle; one without words has none.
-    """
-    words = text.translate(_LOWER).split()
-    if not words:
-        return np.zeros(0, dtype=np.uint64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), dtype=np.uint64, count=len(words))
-    size = min(SHINGLE_WORDS, len(words))
-    total = np.full(len(words) - size + 1, size, dtype=np.uint64)
-    for k in range(size):
-        total += hashes[k:len(words) - size + 1 + k] * _POWERS[k]
-    total ^= total >> np.uint64(31)
-    total *= np.uint64(0xBF58476D1CE4E5B9)
-    total ^= total >> np.uint64(29)
-    return np.unique(total)
-
-
 def signatures(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``signature``.
 
@@ -109,8 +64,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 rows = np.ascontiguousarray(values.T)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(sizes, pa.int64()),
-                     pa.array([xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None
-                               for found in sets], pa.binary()),
+                     pa.array(map(set_key, sets), pa.binary()),
                      pa.array([row.tobytes() if size else None
                                for row, size in zip(rows, sizes, strict=True)], pa.binary())],
                     ["doc_id", "n_shingles", "set_key", "signature"])
@@ -119,269 +73,70 @@ def signatures(docs: DataFrame) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
-def _forests(pairs: list[tuple[float, int, int]]) -> list[tuple[int, int]]:
-    """The edges of the strongest ``FORESTS`` edge-disjoint spanning forests."""
-    trees: list[dict[int, int]] = [{} for _ in range(FORESTS)]
-    kept = []
-    for _, a, b in sorted(pairs, reverse=True):
-        for up in trees:
-            x, y = a, b
-            while up.get(x, x) != x:
-                up[x] = x = up.get(up[x], up[x])
-            while up.get(y, y) != y:
-                up[y] = y = up.get(up[y], up[y])
-            if x != y:
-                up[x] = y
-                kept.append((a, b))
-                break
-    return kept
-
-
-def _compare(block: np.ndarray) -> np.ndarray:
-    """Share of equal signature values for all rows of a block."""
-    return np.stack([(block == row).mean(axis=1) for row in block])
+def _connected(shares: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs that connect all rows which pairs of close ones connect."""
+    links, left = [], np.ones(len(shares), dtype=bool)
+    for start in range(len(shares)):
+        reached = [start] if left[start] else []
+        left[start] = False
+        while reached:
+            at = reached.pop()
+            near = np.flatnonzero(left & (shares[at] >= PROPOSED))
+            left[near] = False
+            reached += near.tolist()
+            links += [(at, k) for k in near.tolist()]
+    return links
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within the regions of sorted rows (``region``, ``tree``, ``doc_id``, ``signature``).
-
-    A region of which some close pairs may be left out comes as ``a`` without a ``b``.
-    """
-    task, count = TaskContext.get().partitionId() << 31, 0
-    region, rows, whole = None, [], False
-    found: list[tuple[int, int | None, int | None]] = []
+    """Links within the regions of sorted rows (``region``, ``doc_id``, ``signature``)."""
+    region, rows, found = None, [], []
 
     def block(last: bool) -> None:
         """Compare what is gathered and keep the central rows if the region goes on."""
-        nonlocal rows, count, whole
+        nonlocal rows
         if len(rows) > 1:
-            ids = [row[1] for row in rows]
-            values = np.frombuffer(b"".join([row[2] for row in rows]), dtype=np.uint16).reshape(-1, VALUES)
-            if len(rows) == 2:
-                links = [tuple(ids)] if (values[0] == values[1]).mean() >= PROPOSED else []
-            else:
-                shares = _compare(values)
-                a, b = np.nonzero(np.triu(shares >= PROPOSED, 1))
-                links = _forests([(share, ids[i], ids[j]) for share, i, j
-                                  in zip(shares[a, b].tolist(), a.tolist(), b.tolist(), strict=True)])
-                whole = whole and len(links) == len(a)
-                if not last:
-                    centres = np.argsort(-shares.sum(axis=1), kind="stable")[:CENTRES]
-                    rows = [rows[k] for k in centres]
-            if links:
-                count += 1
-                name = (rows[0][0] << 58) | task | count
-                found.extend((min(link), max(link), name) for link in links)
-        whole = whole and last
+            values = np.frombuffer(b"".join([row[1] for row in rows]), dtype=np.uint16).reshape(-1, VALUES)
+            shares = np.stack([(values == row).mean(axis=1) for row in values])
+            found.extend((rows[a][0], rows[b][0]) for a, b in _connected(shares))
+            if not last:
+                centres = np.argsort(-shares.sum(axis=1), kind="stable")[:CENTRES]
+                rows = [rows[k] for k in centres]
         if last:
-            if rows and not whole:
-                found.append((region, None, None))
             rows = []
 
-    def edges() -> pa.RecordBatch:
-        columns = list(zip(*found, strict=True)) if found else [[], [], []]
+    def links() -> pa.RecordBatch:
+        columns = [pa.array([pick(link) for link in found], pa.int64()) for pick in (min, max)]
         found.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "block"])
+        return pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
     for batch in batches:
         for key, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if key != region:
                 block(last=True)
-                # The first region may have begun in another partition, the last may go on there.
-                whole = region is not None
                 region = key
             elif len(rows) >= BLOCK:
                 block(last=False)
             rows.append(row)
-        yield edges()
-    whole = False
+        yield links()
     block(last=True)
-    yield edges()
+    yield links()
 
 
-def _regions(classes: DataFrame) -> DataFrame:
-    """``doc_id``, ``tree`` and ``region``: where each document lies in each tree."""
+def proposed_links(signed: DataFrame) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) of documents that lie close in some tree."""
     width = 2 * DEPTH
-    return classes.select("doc_id", F.posexplode(F.array(*(
+    regions = signed.select("doc_id", F.posexplode(F.array(*(
         F.xxhash64(F.lit(tree), F.substring("signature", 1 + tree * width, width))
         for tree in range(TREES)))).alias("tree", "region"))
-
-
-def _proposed_links(classes: DataFrame) -> DataFrame:
-    """Pairs of documents (``a`` < ``b``) that lie close in some tree, with one ``block`` each.
-
-    Rows without ``b`` name the regions (``a``) of which some close pairs may be left out.
-    """
-    width = 2 * DEPTH
-    regions = _regions(classes)
     crowded = regions.groupBy("region").count().where("count > 1").select("region")
-    near = regions.join(crowded, "region").join(classes, "doc_id")
+    near = regions.join(crowded, "region").join(signed, "doc_id")
     # From the tree's own place on, so that deeper values follow the shared ones.
     after = F.concat(F.expr(f"substring(signature, 1 + (tree + 1) * {width}, 12)"),
                      F.substring("signature", 1, 12))
     ordered = (near.withColumn("deeper", after).repartitionByRange("region", "deeper")
-               .sortWithinPartitions("region", "deeper")
-               .select("region", "tree", "doc_id", "signature"))
-    return (ordered.mapInArrow(_propose, "a long, b long, block long")
-            .groupBy("a", "b").agg(F.min("block").alias("block")))
-
-
-def _propose_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between groups, from rows sorted by ``block``.
-
-    Documents that are ``outside`` are compared with the others of their block.
-    """
-    name, sides = None, ([], [])
-
-    def finish() -> pa.RecordBatch:
-        found = []
-        if all(sides):
-            ids, groups = (np.array([row[k] for row in sides[0]]) for k in (0, 1))
-            values = np.frombuffer(b"".join([row[2] for row in sides[0]]), dtype=np.uint16).reshape(-1, VALUES)
-            for doc, group, signature in sides[1]:
-                other = np.flatnonzero(groups != group)
-                equal = values[other] == np.frombuffer(signature, dtype=np.uint16)
-                near = other[np.count_nonzero(equal, axis=1) >= PROPOSED * VALUES]
-                found += [(doc, k, name, group, g) if doc < k else (k, doc, name, g, group)
-                          for k, g in zip(ids[near].tolist(), groups[near].tolist(), strict=True)]
-        for side in sides:
-            side.clear()
-        columns = list(zip(*found, strict=True)) if found else [[]] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                          ["a", "b", "block", "group_a", "group_b"])
-
-    for batch in batches:
-        for key, outside, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if key != name:
-                yield finish()
-                name = key
-            sides[outside].append(row)
-    yield finish()
-
-
-def _links_between(classes: DataFrame, regions: DataFrame, links: DataFrame, well_linked: bool) -> DataFrame:
-    """Pairs of documents of the ``regions`` that lie close but in different groups.
-
-    ``links`` make the groups. In each region the documents outside its largest
-    group are compared with all others, or only with the well linked ones.
-    """
-    groups = components(links).select(F.col("node").alias("doc_id"), "component")
-    members = (_regions(classes).join(regions, "region").join(groups, "doc_id", "left")
-               .select("region", "doc_id", F.coalesce("component", "doc_id").alias("group")))
-    if well_linked:
-        ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").count()
-        members = (members.join(ends.where(F.col("count") >= WELL_LINKED), "doc_id", "left")
-                   .withColumn("other", F.col("count").isNotNull()).drop("count"))
-    else:
-        members = members.withColumn("other", F.lit(True))
-    members = written(members, "members")
-    sizes = (members.groupBy("region", "group").agg(F.count("*").alias("n"), F.count_if("other").alias("others"))
-             .groupBy("region").agg(F.max_by("group", "n").alias("largest"), F.sum("others").alias("others"),
-                                    (F.sum("n") - F.max("n")).alias("outside"))
-             .where("outside > 0 and others > 0")
-             .select("region", "largest", F.ceil(F.col("outside") / PIECE).alias("rows"),
-                     F.ceil(F.col("others") / PIECE).alias("columns")))
-    placed = members.join(sizes, "region").withColumn("place", F.xxhash64("doc_id"))
-    # Every piece of the one side meets every piece of the other in a block of its own.
-    outside = placed.where("group != largest").select(
-        "doc_id", "group", "region", F.lit(1).alias("outside"), F.expr("pmod(place, rows)").alias("row"),
-        F.explode(F.expr("sequence(0, columns - 1)")).alias("column"))
-    others = placed.where("other").select(
-        "doc_id", "group", "region", F.lit(0).alias("outside"),
-        F.explode(F.expr("sequence(0, rows - 1)")).alias("row"), F.expr("pmod(place, columns)").alias("column"))
-    blocks = (outside.unionByName(others).withColumn("block", F.xxhash64("region", "row", "column"))
-              .join(classes.select("doc_id", "signature"), "doc_id")
-              .repartition("block").sortWithinPartitions("block")
-              .select("block", "outside", "doc_id", "group", "signature"))
-    return (blocks.mapInArrow(_propose_between, "a long, b long, block long, group_a long, group_b long")
-            .groupBy("a", "b", "group_a", "group_b").agg(F.min("block").alias("block")))
-
-
-def _confirm(least: float):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links of sorted rows (``block``, ``doc_id``, ``group``, ``partners``, ``text``) that hold.
-
-        Pairs whose groups are linked by then are passed over.
-        """
-        name, sets, groups, wanted, links = None, {}, {}, [], []
-
-        def finish() -> None:
-            up: dict[int, int] = {}
-
-            def top(group: int) -> int:
-                while up.get(group, group) != group:
-                    up[group] = group = up.get(up[group], up[group])
-                return group
-
-            for a, partners in wanted:
-                for b in partners.tolist():
-                    x, y = top(groups[a]), top(groups[b])
-                    if x == y:
-                        continue
-                    common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                    if common >= least * (len(sets[a]) + len(sets[b]) - common) - 1e-9:
-                        up[x] = y
-                        links.append((a, b))
-            for kept in (sets, groups, wanted):
-                kept.clear()
-
-        for batch in batches:
-            for block, doc, group, partners, text in zip(*batch.columns, strict=True):
-                if block.as_py() != name:
-                    finish()
-                    name = block.as_py()
-                doc = doc.as_py()
-                sets[doc] = shingles(text.as_py() or b"")
-                groups[doc] = group.as_py()
-                if len(partners):
-                    wanted.append((doc, partners.values.to_numpy()))
-            yield _pairs(links)
-        finish()
-        yield _pairs(links)
-
-    return confirm
-
-
-def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    columns = list(zip(*links, strict=True)) if links else [[], []]
-    links.clear()
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
-
-
-def _confirmed(docs: DataFrame, proposed: DataFrame, least: float) -> DataFrame:
-    """The links of ``proposed`` that hold, as far as they join groups.
-
-    The links that a block proposes are confirmed together, so a text travels once
-    for each block that needs it.
-    """
-    sides = proposed.select("block", F.col("a").alias("doc_id"), F.col("group_a").alias("group"),
-                            F.col("b").alias("partner")).unionByName(
-        proposed.select("block", F.col("b").alias("doc_id"), F.col("group_b").alias("group"),
-                        F.lit(None).cast("long").alias("partner")))
-    needed = sides.groupBy("doc_id", "group", "block").agg(F.collect_list("partner").alias("partners"))
-    # Sorted merges on every input: how much is shuffled follows the corpus.
-    return (text_bytes(docs).join(needed.hint("merge"), "doc_id").repartition("block").sortWithinPartitions("block")
-            .select("block", "doc_id", "group", "partners", "text").mapInArrow(_confirm(least), "a long, b long"))
-
-
-def similar_pairs(docs: DataFrame, classes: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Confirmed links between class representatives: ``a`` < ``b``.
-
-    ``classes`` has ``doc_id`` and ``signature`` of one document for each set. Of
-    the pairs that lie close in some tree, those without a link here are either
-    not similar or linked by way of others.
-    """
-    proposed = written(_proposed_links(classes), "proposed")
-    first = proposed.where("b is not null").withColumns({"group_a": F.col("a"), "group_b": F.col("b")})
-    links = written(_confirmed(docs, first, least), "links")
-    regions = proposed.where("b is null").select(F.col("a").alias("region"))
-    if regions.isEmpty():
-        return links
-    for well_linked in (True, False):
-        between = written(_links_between(classes, regions, links, well_linked), "between")
-        if not between.isEmpty():
-            links = links.unionByName(written(_confirmed(docs, between, least), "links"))
-    return links
+               .sortWithinPartitions("region", "deeper").select("region", "doc_id", "signature"))
+    return ordered.mapInArrow(_propose, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -393,10 +148,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     Other columns are left out.
     """
     signed = written(signatures(docs), "signatures")
-    classes = written(signed.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "classes")
-    groups = components(similar_pairs(docs, classes, least)).withColumnRenamed("node", "first").withColumnRenamed("component", "group")
-    named = (classes.select("set_key", F.col("doc_id").alias("first")).join(groups, "first", "left")
-             .select("set_key", F.coalesce("group", "first").alias("group")))
-    return (signed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id")))
+    classes = set_classes(signed)
+    first = signed.select("doc_id", "signature").join(classes.select("doc_id"), "doc_id", "left_semi")
+    proposed = written(proposed_links(first), "proposed")
+    links = written(links_within(docs, proposed, classes, least), "links")
+    return named_groups(signed, classes, links)
