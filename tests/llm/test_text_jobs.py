@@ -59,6 +59,8 @@ def test_cached_ids_equal_the_library(texts, name):
     library = Tokenizer.from_file(os.path.join(FOLDER, name))
     encoder, rng = TokenIds(os.path.join(FOLDER, name)), random.Random(1)
     mixed = ["".join(rng.choice(" \n\tab.,'s1éÉß") for _ in range(30)) for _ in range(500)]
+    # Letters whose lower case has an accent of its own, and other rare ones.
+    mixed += ["".join(rng.choice(" ,.aİıßŉǰΐſK’1\u0307") for _ in range(12)) for _ in range(2000)]
     for text in [*filter(None, texts), *mixed]:
         expected = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
@@ -177,6 +179,26 @@ def test_passages_of_short_lines(spark):
     assert [row.removed_lines for row in found.orderBy("doc_id").collect()] == [0, 8, 8]
 
 
+def test_passages_with_blank_lines(spark):
+    rng, blocks = random.Random(4), [words(k, 30) for k in range(200, 212)]
+    rows = [(k, ("\n" * rng.randrange(3)) + "".join(block + "\n" * rng.randrange(1, 4) for block in blocks)) for k in range(4)]
+    rows.append((4, f"{words(300, 9)}\n\n{rows[0][1]}\n\n{words(301, 9)}"))
+    frame = spark.createDataFrame([(*row, 1, 2) for row in rows], "doc_id long, text string, gone int, _at int")
+    found = [tuple(row) for row in passages.remove_repeated_passages(frame).orderBy("doc_id").collect()]
+    assert found[0] == (*rows[0], 1, 2, 0)
+    assert found[1:4] == [(k, "", 1, 2, 12) for k in (1, 2, 3)]
+    assert found[4][1].split() == f"{words(300, 9)} {words(301, 9)}".split()
+
+
+def test_contamination_of_repeated_rows(spark):
+    rows = [(1, words(1, 20)), (1, words(1, 20)), (None, words(2, 20)), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, words(1, 12))], "item_id long, text string")
+    for limit in (1000, 2):
+        found = decontaminate.find_contamination(docs, benchmark, limit=limit).collect()
+        assert sorted((row.doc_id or 0, row.n_hit) for row in found) == [(0, 0), (1, 12), (1, 12), (3, 0)]
+
+
 def test_grades_of_held_out_documents(spark, docs, nothing):
     def text(k: int) -> str:
         return words(k, 80) + (" zzzmean" if k % 3 == 0 else " YELL!! " * 30 if k % 3 == 1 else "")
@@ -187,7 +209,9 @@ def test_grades_of_held_out_documents(spark, docs, nothing):
     found = ordinal.grade_documents(frame.where("doc_id >= 600"), model, 2).collect()
     right = [(row.tail_probability >= 0.5) == (row.doc_id % 3 == 2) for row in found]
     assert sum(right) >= 0.97 * len(right)
-    assert ordinal.grade_documents(docs, model, 2).count() == docs.count()
+    assert ordinal.grade_documents(docs.withColumn("_text", docs.text), model, 2).count() == docs.count()
+    # All of a line without spaces counts.
+    assert len(ordinal.features(("ab" * 30 + "xyz").encode())) > len(ordinal.features(("ab" * 30).encode()))
     untrained = ordinal.fit_on(nothing, ratings, 3)
     assert ordinal.grade_documents(docs, untrained, 2).where("tail_probability < 0.5").isEmpty()
 
@@ -202,6 +226,12 @@ def test_personal_data_spans(spark, docs, nothing):
     frame = spark.createDataFrame(many, "doc_id long, text string")
     sizes = {row.doc_id: len(row.spans) for row in personal_data.find_personal_data(frame).collect()}
     assert all((size == 0) if k % 2 == 0 else size >= 4 for k, size in sizes.items())
+    # Invented access keys among numbers and words that are none.
+    keys = [(k, f"{words(k, 9)} token = \"{random.Random(k).getrandbits(160):040x}\" {words(k, 5)}" if k % 3 == 0
+             else f"{words(k, 20)} page 12 {text}") for k in range(300)]
+    found = personal_data.find_personal_data(spark.createDataFrame(keys, "doc_id long, text string")).collect()
+    marked = [row.doc_id for row in found if any(personal_data.KINDS[span.kind] == "key" for span in row.spans)]
+    assert sorted(marked) == list(range(0, 300, 3))
     assert personal_data.find_personal_data(docs).count() == docs.count()
     assert personal_data.find_personal_data(nothing).count() == 0
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uvlake.llm.tables import text_bytes
+from uvlake.llm.tables import text_bytes, written
 
 WINDOW_WORDS = 10
 # Windows in one broadcast: about 100 MB in each worker.
@@ -154,7 +154,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
 
     A word is hit if it lies in an occurrence of ``size`` consecutive words of an
     item; an item with fewer words is one window. Null texts have no words, and
-    items without an id or words are never found. Each ``doc_id`` occurs once.
+    items without an id or words are never found. Each row of ``docs`` gives one row.
     """
     items = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
@@ -163,12 +163,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     n_blocks = max(1, int(-(-most // limit)))
     if n_blocks == 1:
         return _scan_block(docs, [(row.item, bytes(row.text)) for row in items.collect()], size)
+    # Rows may share a doc_id, so each gets a number of its own until all blocks are scanned.
+    rows = written(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "documents")
+    numbered = rows.select(F.col("row").alias("doc_id"), "text")
     blocks = None
     for block in range(n_blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()
-        found = _scan_block(docs, [(row.item, bytes(row.text)) for row in own], size)
+        found = _scan_block(numbered, [(row.item, bytes(row.text)) for row in own], size)
         blocks = found if blocks is None else blocks.unionByName(found)
-    return _merge(blocks)
+    return rows.select("row", "doc_id").join(_merge(blocks).withColumnRenamed("doc_id", "row"), "row").drop("row")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from uvlake.llm.tables import written
 
+# A block holds 2 ** LEVELS leaves.
 LEVELS = 12
-BLOCK = 1 << LEVELS
 
 
 def leaf_digest(*values: Column | str) -> Column:
@@ -96,43 +96,46 @@ def fold(leaf: str, witness: bytes, places: list[tuple[int, int]]) -> str:
     return leaf
 
 
-def _append_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append the leaves of sorted rows (``tree``, ``size``, ``place``, ``digest``) block by block."""
-    name, first, size, block = None, 0, 0, Appender()
+def _append_blocks(levels: int):
+    def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Append the leaves of sorted rows (``tree``, ``size``, ``place``, ``digest``) block by block."""
+        name, first, size, block = None, 0, 0, Appender()
 
-    def finish() -> pa.RecordBatch:
-        count = len(block.witnesses)
-        root = block.root(min(LEVELS, (size - 1).bit_length())) if count else None
-        return pa.RecordBatch.from_arrays(
-            [pa.array([name[0] if count else 0] * count, pa.int64()), pa.array([size] * count, pa.int64()),
-             pa.array(range(first, first + count), pa.int64()),
-             pa.array([bytes.fromhex("".join(witness)) for witness in block.witnesses], pa.binary()),
-             pa.array([root] * count, pa.string())],
-            ["tree", "size", "place", "witness", "root"])
+        def finish() -> pa.RecordBatch:
+            count = len(block.witnesses)
+            root = block.root(min(levels, (size - 1).bit_length())) if count else None
+            return pa.RecordBatch.from_arrays(
+                [pa.array([name[0] if count else 0] * count, pa.int64()), pa.array([size] * count, pa.int64()),
+                 pa.array(range(first, first + count), pa.int64()),
+                 pa.array([bytes.fromhex("".join(witness)) for witness in block.witnesses], pa.binary()),
+                 pa.array([root] * count, pa.string())],
+                ["tree", "size", "place", "witness", "root"])
 
-    for batch in batches:
-        for tree, leaves, place, digest in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if (tree, place >> LEVELS) != name:
-                yield finish()
-                name, first, size, block = (tree, place >> LEVELS), place, leaves, Appender()
-            block.append(digest)
-    yield finish()
+        for batch in batches:
+            for tree, leaves, place, digest in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if (tree, place >> levels) != name:
+                    yield finish()
+                    name, first, size, block = (tree, place >> levels), place, leaves, Appender()
+                block.append(digest)
+        yield finish()
+
+    return append
 
 
-def _witnesses(leaves: DataFrame, largest: int) -> DataFrame:
+def _witnesses(leaves: DataFrame, largest: int, levels: int) -> DataFrame:
     """``tree``, ``size``, ``place``, ``witness`` and ``root`` of each leaf.
 
     ``leaves`` has ``tree``, ``size`` (of the tree), ``place`` and ``digest``.
     """
-    block = F.shiftright("place", LEVELS).alias("block")
+    size, block = 1 << levels, F.shiftright("place", levels).alias("block")
     appended = written(leaves.repartition("tree", block).sortWithinPartitions("tree", "place")
                        .select("tree", "size", "place", "digest").mapInArrow(
-                           _append_block, "tree long, size long, place long, witness binary, root string"), "appended")
-    if largest <= BLOCK:
+                           _append_blocks(levels), "tree long, size long, place long, witness binary, root string"), "appended")
+    if largest <= size:
         return appended
-    roots = appended.where(F.col("place") % BLOCK == 0).select(
-        "tree", F.ceil(F.col("size") / BLOCK).alias("size"), block.alias("place"), F.col("root").alias("digest"))
-    above = _witnesses(roots, -(-largest // BLOCK)).select(
+    roots = appended.where(F.col("place") % size == 0).select(
+        "tree", F.ceil(F.col("size") / size).alias("size"), block.alias("place"), F.col("root").alias("digest"))
+    above = _witnesses(roots, -(-largest // size), levels).select(
         "tree", F.col("place").alias("block"), F.col("witness").alias("above"), F.col("root").alias("top"))
     return appended.withColumn("block", block).join(above, ["tree", "block"]).select(
         "tree", "size", "place", F.concat("witness", "above").alias("witness"), F.col("top").alias("root"))
@@ -151,7 +154,7 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
             .withColumn("at", F.col("before") + F.col("at") - F.shiftleft("part", 33)).drop("part", "before"))
 
 
-def build_manifest(leaves: DataFrame) -> DataFrame:
+def build_manifest(leaves: DataFrame, levels: int = LEVELS) -> DataFrame:
     """The proof of each row of ``leaves`` (``tree``, ``key``, ``leaf`` and any others).
 
     The leaves of a tree ascend by ``key``, rows with equal keys by ``leaf``. The
@@ -168,11 +171,11 @@ def build_manifest(leaves: DataFrame) -> DataFrame:
     largest, count = trees.agg(F.max("size"), F.count("*")).first()
     placed = rows.join(trees, F.col("tree").eqNullSafe(F.col("name"))).select(
         F.col("first").alias("tree"), "size", (F.col("at") - F.col("first")).alias("place"), F.col("leaf").alias("digest"))
-    low = _witnesses(placed, largest or 0)
+    low = _witnesses(placed, largest or 0, levels)
     roots = _numbered(low.where("place = 0").select(F.col("tree").alias("first"), F.col("root").alias("digest")), "first")
     roots = written(roots, "subroots")
     high = _witnesses(roots.select(F.lit(0).cast("long").alias("tree"), F.lit(count).cast("long").alias("size"),
-                                   F.col("at").alias("place"), "digest"), count)
+                                   F.col("at").alias("place"), "digest"), count, levels)
     tops = (roots.join(high.select(F.col("place").alias("at"), F.col("witness").alias("above"),
                                    F.col("root").alias("top")), "at")
             .select(F.col("first").alias("tree"), F.col("at").alias("nth"), "above", "top"))

@@ -4,8 +4,9 @@ One set of weights over hashed features gives each document a score; ordered
 thresholds cut the scores into grades (a cumulative logit model). From the score
 follow the expected grade and the chance of each grade or better.
 
-Features are the stems of the words that occur (their first letters) and steps
-of some shares, such as capital letters; all are hashed into one weight table.
+Features are the stems of the words that occur (their first letters), all short
+pieces of words too long for a stem, such as lines of text without spaces, and steps
+of some shares, such as capital letters. All are hashed into one weight table.
 """
 
 from __future__ import annotations
@@ -20,12 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uvlake.llm.tables import text_bytes
+from uvlake.llm.tables import free_name, text_bytes
 
 BUCKETS = 1 << 18
 # Labelled documents used for fitting; more of them are left out by hash of doc_id.
 FIT_ROWS = 20_000
 STEMS = (4, 6)
+# Longer words count by all their pieces of PIECE_LETTERS letters.
+LONG_WORD = 20
+PIECE_LETTERS = 3
 
 SCORES = ("score", "expected_grade", "tail_probability")
 
@@ -35,6 +39,9 @@ class _Stems(dict):
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         letters = word.decode("utf-8", "replace").strip(".,;:!?\"'()[]").lower()
+        if len(letters) > LONG_WORD:
+            return tuple({zlib.crc32(letters[at:at + PIECE_LETTERS].encode()) % BUCKETS
+                          for at in range(len(letters) - PIECE_LETTERS + 1)})
         found = tuple({zlib.crc32(letters[:size].encode()) % BUCKETS for size in STEMS})
         if len(self) >= 300_000:
             self.clear()
@@ -162,4 +169,4 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, grade: int) -> DataFra
     schema = docs.schema
     for name in SCORES:
         schema = schema.add(name, "double")
-    return docs.withColumn("_text", F.col("text").cast("binary")).mapInArrow(score, schema)
+    return docs.withColumn(free_name(docs, "bytes"), F.col("text").cast("binary")).mapInArrow(score, schema)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uvlake.llm.tables import text_bytes, written
+from uvlake.llm.tables import free_name, text_bytes, written
 from uvlake.llm.vocabulary import token_ids
 
 WINDOW = 2048
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = token_ids(tokenizer).encode
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encode((text.as_py() or b"").decode("utf-8", "replace")) + END_ID
@@ -200,14 +200,22 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     interchangeable; which of them comes first is not defined. An empty table
     gives an empty result. Earlier columns of those two names are replaced.
     """
-    stored = written(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    row = free_name(pieces, "row")
+    stored = written(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
+    places = written(_placed(stored.select(F.col(row).alias("row"), "length"), window), "places")
+    return stored.join(places.withColumnRenamed("row", row), row).drop(row)
+
+
+def _placed(pieces: DataFrame, window: int) -> DataFrame:
+    """``row``, ``sequence_id`` and ``offset`` for rows of ``row`` and ``length``."""
     # Ordered by length, so each partition holds one stretch of the whole order.
     # The random number deals out a length that very many pieces share.
-    place = F.monotonically_increasing_id()
     ordered = written(
-        stored.withColumn("_deal", F.rand(7)).repartitionByRange("length", "_deal")
-        .sortWithinPartitions("length").drop("_deal").withColumn("_place", place), "ordered")
-    sizes = (ordered.groupBy(F.shiftright("_place", 33).alias("part"), "length").count()
+        pieces.withColumn("deal", F.rand(7)).repartitionByRange("length", "deal")
+        .sortWithinPartitions("length").select("row", "length", F.monotonically_increasing_id().alias("place")),
+        "ordered")
+    sizes = (ordered.groupBy(F.shiftright("place", 33).alias("part"), "length").count()
              .groupBy("part").agg(F.sum("count").alias("n"),
                                   F.collect_list(F.struct("length", "count")).alias("lengths"))
              .orderBy("part"))
@@ -223,17 +231,14 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column("_place").to_numpy()
+            place = batch.column(1).to_numpy()
             rank = before[np.searchsorted(parts, place >> 33)] + (place & ((1 << 33) - 1))
             run = np.searchsorted(runs["start"], rank, side="right") - 1
             within = rank - runs["start"][run]
             each = runs["each"][run]
             sequence = runs["sequence"][run] + within // each
             offset = runs["offset"][run] + within % each * runs["size"][run]
-            kept = [name for name in batch.schema.names if name != "_place"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in kept), pa.array(sequence), pa.array(offset)],
-                [*kept, "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sequence), pa.array(offset)],
+                                             ["row", "sequence_id", "offset"])
 
-    schema = stored.schema.add("sequence_id", "long").add("offset", "long")
-    return ordered.mapInArrow(place_pieces, schema)
+    return ordered.select("row", "place").mapInArrow(place_pieces, "row long, sequence_id long, offset long")

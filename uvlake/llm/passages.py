@@ -13,16 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uvlake.llm.tables import written
+from uvlake.llm.tables import free_name, written
 
 # Shorter repeated stretches, such as a license header, stay.
 PASSAGE_WORDS = 50
 # One in so many line ends is a boundary by the rolling hash.
 CHUNK_LINES = 8
+SPACES = " \t\n\x0b\x0c\r"
 
 
 def _lines(text: Column) -> Column:
-    return F.split(text, "\n", -1)
+    """The lines of a text, each with the blank lines that follow it."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)", -1)
+
+
+def _bare(line: Column) -> Column:
+    return F.rtrim(line, F.lit(SPACES))
 
 
 def _n_words(line: Column) -> Column:
@@ -35,7 +41,7 @@ def _n_words(line: Column) -> Column:
 def _line_table(docs: DataFrame) -> DataFrame:
     """Hash and words of every line that has words, once for each document and place."""
     line = F.posexplode(F.transform(_lines(F.col("text")), lambda x: F.struct(
-        F.xxhash64(x).alias("hash"), _n_words(x).alias("words"))))
+        F.xxhash64(_bare(x)).alias("hash"), _n_words(_bare(x)).alias("words"))))
     return (docs.where("doc_id is not null and text is not null")
             .select("doc_id", line.alias("at", "line"))
             .select("doc_id", "at", "line.hash", "line.words").where("words > 0")
@@ -76,7 +82,7 @@ def _compared(docs: DataFrame, chunks: DataFrame) -> DataFrame:
              .select("doc_id", _lines(F.col("text")).alias("lines"), "chunks")
              .select("doc_id", F.explode(F.transform("chunks", lambda c: F.struct(
                  c["hash"].alias("hash"), c["start"].alias("start"),
-                 F.array_join(F.slice("lines", c["start"] + 1, c["n"].cast("int")), "\n").alias("text")
+                 F.array_join(F.transform(F.slice("lines", c["start"] + 1, c["n"].cast("int")), _bare), "\n").alias("text")
              ))).alias("c")))
     place = F.struct("doc_id", "c.start")
     return (texts.groupBy("c.hash", "c.text").agg(F.min(place).alias("first"), F.count("*").alias("n"))
@@ -90,23 +96,25 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = PASSAGE_WORDS) ->
 
     First means the smallest ``doc_id``, then the first line. A repeated passage
     is a stretch of at least ``min_words`` words in whole lines, all of which
-    occur elsewhere in chunks with the same bytes. All columns stay; the column
-    ``removed_lines`` is added. Rows without text or ``doc_id`` are unchanged,
+    occur elsewhere in chunks with the same bytes. Blank lines and spaces at the end
+    of a line make no difference; they go with the line before. All columns stay;
+    the column ``removed_lines`` is added. Rows without text or ``doc_id`` are unchanged,
     and rows that share both count as one document. A document that is a whole
     copy ends up with an empty text.
     """
     columns = [name for name in docs.columns if name != "removed_lines"]
+    gone, by_place = free_name(docs, "gone"), free_name(docs, "by_place")
     chunks = written(_repeated_chunks(_line_table(docs), min_words), "repeated")
     same = written(_compared(docs, chunks), "compared")
     extra = (chunks.join(same, "hash")
              .where((F.col("first.doc_id") != F.col("doc_id")) | (F.col("first.start") != F.col("start")))
              .select("doc_id", F.explode(F.sequence("start", (F.col("start") + F.col("n") - 1)
                                                     .cast("int"))).alias("at"))
-             .groupBy("doc_id").agg(F.collect_set("at").alias("_gone")))
-    gone = F.map_from_entries(F.transform("_gone", lambda at: F.struct(at, F.lit(True))))
-    kept = F.filter(_lines(F.col("text")), lambda _, at: F.col("_at")[at].isNull())
+             .groupBy("doc_id").agg(F.collect_set("at").alias(gone)))
+    places = F.map_from_entries(F.transform(gone, lambda at: F.struct(at, F.lit(True))))
+    kept = F.array_join(F.filter(_lines(F.col("text")), lambda _, at: F.col(by_place)[at].isNull()), "\n")
     return (docs.select(*columns).join(extra, "doc_id", "left")
-            .withColumn("_at", gone)
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text"))
-                        .otherwise(F.array_join(kept, "\n")))
-            .select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines")))
+            .withColumn(by_place, places)
+            .withColumn("text", F.when(F.col(gone).isNull(), F.col("text"))
+                        .when(_bare(kept) == "", "").otherwise(kept))
+            .select(*columns, F.coalesce(F.size(gone), F.lit(0)).alias("removed_lines")))

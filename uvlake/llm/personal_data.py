@@ -2,8 +2,8 @@
 
 Fixed patterns give the certain spans. Looser patterns propose more: phone
 numbers without a country code, spelled-out e-mail addresses, access keys.
-Labelers vote on every span from its form, from word lists and from the words
-before it. Expectation-maximisation over the counts of all vote patterns in the
+Labelers vote on every span from its length, from word lists, from the words
+before it and from how varied its characters are. Expectation-maximisation over the counts of all vote patterns in the
 corpus estimates how reliable each labeler is, and a logistic classifier trained
 on the resulting chances decides which proposed spans to add.
 """
@@ -47,7 +47,7 @@ _AGAINST = re.compile(r"\b(?:isbn|issn|doi|page|pages|figure|table|section|versi
 _KNOWN_KEYS = ("AKIA", "ASIA", "ghp_", "gho_", "sk-", "sk_", "pk_", "xox", "AIza", "glpat-")
 _KNOWN_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "it", "uk", "eu")
 
-VOTERS = ("form", "length", "list", "words", "variety")
+VOTERS = ("length", "list", "words", "variety")
 SPANS = "doc_id long, spans array<struct<start:int,kind:int,end:int,base:boolean,votes:int>>"
 
 
@@ -111,11 +111,10 @@ def _proposed_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[
     return free
 
 
-def votes(text: str, start: int, kind: int, end: int, certain: bool) -> tuple[int, ...]:
+def votes(text: str, start: int, kind: int, end: int) -> tuple[int, ...]:
     """What each labeler says about a span: 1 personal, -1 not, 0 nothing."""
     span, before = text[start:end], text[max(0, start - 40):start]
     digits = [char for char in span if char.isdigit()]
-    form = 1 if certain else 0
     length = 1
     if KINDS[kind] == "phone":
         length = 1 if 9 <= len(digits) <= 15 else -1
@@ -128,7 +127,7 @@ def votes(text: str, start: int, kind: int, end: int, certain: bool) -> tuple[in
         known = 1 if span.startswith(_KNOWN_KEYS) else 0
     words = 1 if _NEAR.search(before) else -1 if _AGAINST.search(before) else 0
     variety = 1 if len(set(span)) >= min(6, len(span) // 2) else -1
-    return form, length, known, words, variety
+    return length, known, words, variety
 
 
 def propose(docs: DataFrame) -> DataFrame:
@@ -144,7 +143,7 @@ def propose(docs: DataFrame) -> DataFrame:
                 certain = certain_spans(text)
                 both = [(*span, True) for span in certain]
                 both += [(*span, False) for span in _proposed_spans(text, certain)]
-                rows.append([(*span, sum((vote + 1) * 3 ** k for k, vote in enumerate(votes(text, *span))))
+                rows.append([(*span, sum((vote + 1) * 3 ** k for k, vote in enumerate(votes(text, *span[:3]))))
                              for span in sorted(both)])
             names = ("start", "kind", "end", "base", "votes")
             yield pa.RecordBatch.from_arrays(

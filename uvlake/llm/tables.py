@@ -26,6 +26,14 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``frame`` has it."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def text_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The key and the UTF-8 bytes of each text, under fixed names; other columns go."""
     return docs.select(F.col(key).alias("doc_id"), F.col(text).cast("binary").alias("text"))
