@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uvlake.llm import (
+    count_tree_join,
     decontaminate,
     near_duplicates,
     ordinal,
@@ -114,3 +115,8 @@ def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of each document; the first of each group is kept."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of documents that each one is linked to by shared word sequences."""
+    return count_tree_join.similar_documents(read_table(spark, sf_dir, "documents"))
