@@ -128,7 +128,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         _sign(percent),
         "doc_id long, n_shingles long, set_key binary, counts binary, slices array<long>"), "points")
     classes = set_classes(signed)
-    first = signed.select("doc_id", "slices").join(classes.select("doc_id"), "doc_id", "left_semi")
+    first = signed.select("doc_id", "slices").join(classes.select("doc_id").hint("merge"), "doc_id", "left_semi")
     shared = (first.select(F.explode("slices").alias("key"), "doc_id")
               .repartition("key").sortWithinPartitions("key")
               .mapInArrow(_crowded, "place long, doc_id long").distinct())

@@ -149,7 +149,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     """
     signed = written(signatures(docs), "signatures")
     classes = set_classes(signed)
-    first = signed.select("doc_id", "signature").join(classes.select("doc_id"), "doc_id", "left_semi")
+    first = signed.select("doc_id", "signature").join(classes.select("doc_id").hint("merge"), "doc_id", "left_semi")
     proposed = written(proposed_links(first), "proposed")
     links = written(links_within(docs, proposed, classes, least), "links")
     return named_groups(signed, classes, links)
