@@ -18,6 +18,7 @@ from uvlake.sources import schemas
 from uvlake.sources.tables import read_stream, read_table
 from uvlake.streaming import readings as SR
 from uvlake.streaming import telemetry as ST
+from uvlake.streaming.averages import publish_batch, read_averages
 from uvlake.streaming.runner import await_all
 
 
@@ -65,7 +66,7 @@ def test_enriched_stream_restart_adds_nothing(spark, odd_dir, scratch):
     for _ in range(2):  # the second run restarts from the same checkpoint
         stream = read_stream(spark, f"{scratch}/in", schemas.MESSAGES, max_files_per_trigger=1)
         await_all([ST.start_enriched(stream, f"{scratch}/enriched", f"{scratch}/ck")])
-    got = spark.read.parquet(f"{scratch}/enriched").drop("ingest_date")
+    got = spark.read.parquet(f"{scratch}/enriched").drop("ingest_date", "load")
     assert got.count() == got.select("seq").distinct().count()
     assert _rows(got) == _rows(T.clean_readings(spark, odd_dir))
 
@@ -211,6 +212,60 @@ def test_layered_pipeline_reads_other_formats_in_bounded_batches(spark, odd_dir,
     cli.main(["--input", f"{scratch}/in", "--raw", f"{scratch}/raw", "--enriched", f"{scratch}/enriched",
               "--curated", f"{scratch}/curated", "--checkpoints", f"{scratch}/ck", "--format", "orc",
               "--option", "recursiveFileLookup=true", "--max-files", "1", "--available-now"], spark)
-    enriched = spark.read.parquet(f"{scratch}/enriched").drop("ingest_date")
+    enriched = spark.read.parquet(f"{scratch}/enriched").drop("ingest_date", "load")
     assert _rows(enriched) == _rows(T.clean_readings(spark, odd_dir))
     assert spark.read.text(f"{scratch}/ck/enriched/commits").count() >= 3
+
+
+def _messages_of(rows, folder, spark):
+    """Store made-up readings (seconds after noon, UV index) as one file of messages."""
+    base = dt.datetime(2024, 6, 3, 12)
+    body = {"timestamp": "t", "sensor_id": "s", "latitude": 0, "longitude": 0, "temperature": 0}
+    spark.createDataFrame(
+        [(seq, base + dt.timedelta(seconds=second), bytearray(json.dumps(body | {"uv_index": uv}).encode()))
+         for seq, second, uv in rows], schemas.MESSAGES).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_bounded_batches_lose_no_window(spark, odd_dir, scratch):
+    messages = read_table(spark, odd_dir, "uv_messages")
+    days = [row[0] for row in messages.select(F.to_date("publish_time")).distinct().orderBy(F.rand(3)).collect()]
+
+    def arrive(some):
+        for day in some:
+            messages.where(F.to_date("publish_time") == F.lit(day)).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+
+    def run():
+        await_all(ST.start_layered_pipeline(
+            spark, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/enriched", f"{scratch}/curated",
+            f"{scratch}/ck", max_files=2))
+        return _rows(read_averages(spark, f"{scratch}/curated"))
+
+    arrive(days[:4])
+    run()
+    # The job restarts when more days have arrived, older ones among them.
+    arrive(days[4:])
+    expected = _rows(T.sensor_minute_avg_closed(spark, odd_dir))
+    assert run() == expected and expected
+    assert run() == expected
+
+
+def test_late_readings_correct_closed_windows(spark, scratch):
+    steps = [([(1, 0, 2.0), (2, 59, 4.0), (3, 400, 1.0)], {0: 3.0}),
+             ([(4, 30, 9.0)], {0: 5.0}),
+             ([(4, 30, 9.0), (5, 1000, 7.0)], {0: 5.0, 360: 1.0}),
+             ([(6, 361, 3.0), (7, 700, 8.0)], {0: 5.0, 360: 2.0, 660: 8.0})]
+    for rows, expected in steps:
+        _messages_of(rows, f"{scratch}/in", spark)
+        await_all(ST.start_layered_pipeline(spark, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/enriched",
+                                            f"{scratch}/curated", f"{scratch}/ck"))
+        found = read_averages(spark, f"{scratch}/curated").collect()
+        assert {(row.window_start - dt.datetime(2024, 6, 3, 12)).seconds: row.avg_uv_index for row in found} == expected
+
+
+def test_a_repeated_batch_counts_once(spark, scratch):
+    readings = spark.createDataFrame([(dt.datetime(2024, 6, 3, 12, 0, k), "s", float(k)) for k in (1, 2)],
+                                     "publish_time timestamp, sensor_id string, uv_index double")
+    for batch_id in (0, 1, 1):
+        publish_batch(readings, f"{scratch}/curated", batch_id, dt.datetime(2024, 6, 3, 13), "2 minutes", "60 seconds")
+    assert [row.avg_uv_index for row in read_averages(spark, f"{scratch}/curated").collect()] == [1.5]
+    assert spark.read.parquet(f"{scratch}/curated-sums").agg(F.sum("readings")).first()[0] == 4

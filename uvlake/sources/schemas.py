@@ -122,7 +122,20 @@ QUARANTINE = T.StructType([
     T.StructField("ingest_date", T.DateType()),
 ])
 
-ENRICHED_TABLE = T.StructType(ENRICHED.fields + [T.StructField("ingest_date", T.DateType())])
+# ``load`` names the streamed batch that stored the row.
+ENRICHED_TABLE = T.StructType([*ENRICHED.fields, T.StructField("load", T.StringType()),
+                               T.StructField("ingest_date", T.DateType())])
+
+LOADS = T.StructType([
+    T.StructField("days", T.ArrayType(T.DateType())),
+    T.StructField("latest", T.TimestampType()),
+    T.StructField("load", T.StringType()),
+])
+
+_BATCH = [T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())]
+PUBLISHED = T.StructType([*CURATED.fields, *_BATCH])
+WINDOW_SUMS = T.StructType([*CURATED.fields[:3], T.StructField("uv_sum", T.DoubleType()),
+                            T.StructField("readings", T.LongType()), *_BATCH])
 
 ALERTS = T.StructType([
     T.StructField("window_start", T.TimestampType()),

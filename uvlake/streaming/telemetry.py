@@ -6,14 +6,15 @@ streaming query with its own checkpoint:
 - raw: every message, bytes unchanged, partitioned by publish date, with its
   one-minute window;
 - enriched: clean readings, with no watermark, so late rows are kept;
-- curated: per-sensor one-minute averages, emitted once when the watermark
-  passes the window's end. It streams from the enriched table rather than from
-  the broker, so every message is parsed once, by the enriched layer.
+- curated: per-sensor one-minute averages, published when their window closes and
+  again if a late reading changes them. It follows the finished loads of the
+  enriched table rather than the broker, so every message is parsed once.
 
 The raw, enriched and quarantine layers write through ``foreachBatch`` with
 ``append_new``: a message copy arriving in a later micro-batch, or a batch
-replayed after a restart, finds its ``seq`` already stored and is skipped. The
-curated layer uses the exactly-once file sink of an append-mode aggregate.
+replayed after a restart, finds its ``seq`` already stored and is skipped. Jobs
+that aggregate the messages directly use the exactly-once file sink of an
+append-mode aggregate.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from uvlake.operators import messages as M
-from uvlake.sources import schemas, sinks
+from uvlake.sources import load_log, schemas, sinks
 from uvlake.sources.tables import read_stream
+from uvlake.streaming.averages import start_averages
 from uvlake.streaming.runner import with_trigger
 
 DEFAULT_DELAY = "2 minutes"
@@ -78,8 +80,17 @@ def start_enriched(messages: DataFrame, enriched_path: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Load clean readings into the enriched table; late rows included, each seq once."""
     clean = _with_ingest_date(M.clean_readings(M.classify_messages(messages)))
-    writer = (clean.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(_keyed_append(enriched_path, "ingest_date")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        load = load_log.load_name(batch.sparkSession, checkpoint, batch_id)
+        rows = M.distinct_seq(batch).withColumn("load", F.lit(load)).persist()
+        try:
+            sinks.append_new(rows, enriched_path, "seq", "ingest_date", "publish_time")
+            load_log.enter_load(rows, enriched_path, load)
+        finally:
+            rows.unpersist()
+
+    writer = clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return with_trigger(writer, available_now).start()
 
 
@@ -144,29 +155,6 @@ def start_peaks(messages: DataFrame, peaks_path: str, checkpoint: str,
                               peaks_path, checkpoint, available_now)
 
 
-def enriched_stream(spark: SparkSession, enriched_path: str, max_files: int | None = None
-                    ) -> DataFrame:
-    """The enriched table as a stream of clean readings (one row per seq)."""
-    sinks.ensure_folder(spark, enriched_path)
-    return read_stream(spark, enriched_path, schemas.ENRICHED_TABLE, max_files)
-
-
-def start_curated_from_enriched(spark: SparkSession, enriched_path: str, curated_path: str,
-                                checkpoint: str, delay: str = DEFAULT_DELAY,
-                                window: str = DEFAULT_WINDOW, available_now: bool = True,
-                                max_files: int | None = None) -> StreamingQuery:
-    """Per-sensor window averages streamed from the enriched table.
-
-    The enriched table already holds each seq once, so no de-duplication state
-    is kept; only the window aggregate's state, evicted by the watermark.
-    """
-    clean = (enriched_stream(spark, enriched_path, max_files)
-             .select("seq", "publish_time", "sensor_id", "uv_index")
-             .withWatermark("publish_time", delay))
-    return start_window_table(window_averages(clean, window), curated_path, checkpoint,
-                              available_now)
-
-
 def start_layered_pipeline(spark: SparkSession, input_path: str, raw_path: str,
                            enriched_path: str, curated_path: str, checkpoint_root: str,
                            delay: str = DEFAULT_DELAY, window_seconds: int = 60,
@@ -177,11 +165,12 @@ def start_layered_pipeline(spark: SparkSession, input_path: str, raw_path: str,
     """Start the raw, enriched and curated layers over one message source.
 
     Raw and enriched read the message source. With ``curated_from="enriched"``
-    (the default) the curated layer follows the enriched table, so messages are
-    parsed once; with ``available_now`` the enriched layer is then drained
-    before the curated layer starts. ``curated_from="messages"`` parses the
-    source again instead, which avoids listing the enriched folder on every
-    trigger when that folder holds very many files. ``max_files``,
+    (the default) the curated layer follows the loads of the enriched table, so
+    messages are parsed once and late readings correct windows that were closed;
+    with ``available_now`` the enriched layer is then drained before the curated
+    layer starts. Read it with ``averages.read_averages``. With
+    ``curated_from="messages"`` the source is parsed again and each window is
+    written once, without readings that come after it has closed. ``max_files``,
     ``source_format`` and ``options`` are those of ``message_stream``.
     """
     def messages(parts: int | None = None) -> DataFrame:
@@ -199,7 +188,6 @@ def start_layered_pipeline(spark: SparkSession, input_path: str, raw_path: str,
         return [raw, enriched, curated]
     if available_now:
         enriched.awaitTermination()
-    curated = start_curated_from_enriched(spark, enriched_path, curated_path,
-                                          f"{root}/curated", delay, window, available_now,
-                                          max_files)
+    curated = start_averages(spark, enriched_path, curated_path, f"{root}/curated", delay, window,
+                             available_now)
     return [raw, enriched, curated]
