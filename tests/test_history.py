@@ -303,3 +303,39 @@ def test_training_weekday_from_label(spark):
     assert [(r.id, r.weekday) for r in H.training_features(df).collect()] == [(1, 1), (2, 1)]
     assert [(r.id, r.weekday) for r in H.training_features(df, weekday_from="label")
             .collect()] == [(1, 0)]
+
+
+def test_forest_is_fitted_on_distinct_features(spark, small_dir):
+    train, _ = FC.split_train_test(PF.training_rows(spark, small_dir))
+    # A second station that reports the same days.
+    train = train.unionByName(train.withColumn("label", F.col("label") + 1))
+    rows = FC.weighted_rows(train)
+    assert rows.count() == train.select(*FC.FEATURES).distinct().count() < train.count()
+    assert rows.agg({FC.WEIGHT: "sum"}).first()[0] == train.count()
+    model = FC.fit_forecast(train, num_trees=20)
+    # The scaler counts every row, not every combination.
+    means = train.agg(*(F.avg(name) for name in FC.FEATURES)).first()
+    assert [round(float(mean), 6) for mean in model.stages[1].mean] == [round(mean, 6) for mean in means]
+
+
+def test_readings_extend_the_history(spark, odd_dir, scratch):
+    hours = PF.history_from_sensors(spark, odd_dir, root=scratch)
+    stored = spark.read.parquet(f"{odd_dir}/uv_history.parquet")
+    extended = spark.read.parquet(f"{scratch}/uv_history.parquet")
+    assert extended.count() == stored.count() + hours.count()
+    ids = extended.join(stored.select("id"), "id", "left_anti")
+    assert ids.count() == ids.select("id").distinct().count() == hours.count() > 0
+    assert spark.read.parquet(f"{scratch}/model-metrics").first().train_rows > PF.holdout_metrics(
+        spark, odd_dir).first().train_rows
+
+
+def test_hours_follow_local_time(spark):
+    import datetime as dt
+    from uvlake.operators import history as H
+    rows = [("a", dt.datetime(2024, 6, 3, 23, 30), 2.5, 22.5), ("a", dt.datetime(2024, 6, 3, 23, 59), 2.5, 37.4),
+            ("b", dt.datetime(2024, 6, 3, 0, 10), -3.0, -180.0), ("c", dt.datetime(2024, 6, 3), 1e300, 0.0),
+            ("d", dt.datetime(2024, 6, 3), float("nan"), 0.0), ("e", dt.datetime(2024, 6, 3), 1.0, 181.0)]
+    readings = spark.createDataFrame(rows, "sensor_id string, publish_time timestamp, uv_index double, longitude double")
+    found = {tuple(row) for row in H.hours_from_readings(readings).collect()}
+    assert found == {("a", dt.date(2024, 6, 4), "01:00", "Tuesday", 2, 2), ("b", dt.date(2024, 6, 2), "12:00", "Sunday", 0, 1),
+                     ("c", dt.date(2024, 6, 3), "00:00", "Monday", None, 1)}

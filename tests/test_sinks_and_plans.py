@@ -146,3 +146,37 @@ def test_text_archive_gives_every_byte_back(spark, odd_dir, scratch):
     assert archived.exceptAll(messages).isEmpty() and messages.exceptAll(archived).isEmpty()
     clean = T.clean_readings(spark, odd_dir)
     assert norm_rows(spark.read.parquet(f"{scratch}/enriched").select(*clean.columns)) == norm_rows(clean)
+
+
+def test_reconciliation_corrects_the_stored_table(spark, scratch):
+    import datetime as dt
+
+    from uvlake.plans.telemetry import reconcile_curated
+    from uvlake.sources import schemas, sinks
+
+    def table(rows):
+        return spark.createDataFrame(
+            [(dt.datetime(2024, 6, day), dt.datetime(2024, 6, day, 0, 1), sensor, value) for day, sensor, value in rows],
+            schemas.CURATED)
+
+    nan, inf = float("nan"), float("inf")
+    stored = table([(1, "a", 1.0), (1, "b", 2.0), (2, "a", nan), (2, "b", inf), (3, "only", 1.0), (4, "a", 5.0), (4, "b", nan)])
+    expected = table([(1, "a", 1.0 + 1e-12), (1, "b", 2.1), (2, "a", nan), (2, "b", inf), (4, "a", 5.0), (4, "b", 1.0), (5, "new", 0.0)])
+    for name, days in (("by_day", ("day",)), ("plain", ())):
+        path = f"{scratch}/{name}"
+        rows = stored.withColumn("day", stored.window_start.cast("date")) if days else stored
+        sinks.replace(rows, path, days)
+        report = reconcile_curated(spark, path, expected)
+        assert {(row.window_start.day, row.sensor_id, row.status) for row in report.collect()} == {
+            (1, "b", "different"), (3, "only", "extra"), (4, "b", "different"), (5, "new", "missing")}
+        assert reconcile_curated(spark, path, expected).isEmpty()
+        assert spark.read.parquet(path).count() == 7
+
+
+def test_alerts_that_no_longer_hold_go(spark, odd_dir, scratch):
+    from uvlake.plans.monitoring import job_failure_alerts
+    from uvlake.plans.telemetry import message_delay_alerts
+    assert job_failure_alerts(spark, odd_dir, alerts_path=f"{scratch}/jobs").count() > 0
+    assert job_failure_alerts(spark, odd_dir, threshold=10**6, alerts_path=f"{scratch}/jobs").count() == 0
+    assert message_delay_alerts(spark, odd_dir, share="0.0001", alerts_path=f"{scratch}/delays").count() > 0
+    assert message_delay_alerts(spark, odd_dir, share="1", alerts_path=f"{scratch}/delays").count() == 0

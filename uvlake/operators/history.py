@@ -8,13 +8,17 @@ of the rows is combined map-side instead of landing whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uvlake.functions import timeparse as TP
+from uvlake.functions.numbers import is_finite
 
 DAYLIGHT_START = 9 * 3600
 DAYLIGHT_END = 16 * 3600
+MAX_INT = (1 << 31) - 1
+# Skin-reddening irradiance of UV index 1, in watts per square metre.
+ERYTHEMAL_WATTS = 0.025
 
 
 def typed_history(history: DataFrame) -> DataFrame:
@@ -107,6 +111,55 @@ def weekday_label_audit(history: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("distinct_labels")))
 
 
+def local_time(publish_time: Column, longitude: Column) -> Column:
+    """Solar time at a longitude in whole hours: 15 degrees make one, halves go to the even hour."""
+    return publish_time + F.make_dt_interval(hours=F.rint(longitude / 15).cast("int"))
+
+
+def usable_readings(clean: DataFrame) -> DataFrame:
+    """Clean readings with a finite UV index and a longitude, with their ``local`` time."""
+    return (clean.where(is_finite(F.col("uv_index")) & F.col("longitude").between(-180, 180))
+            .withColumn("local", local_time(F.col("publish_time"), F.col("longitude"))))
+
+
+def hours_from_readings(clean: DataFrame) -> DataFrame:
+    """Hourly history rows from sensor readings, in each sensor's local time.
+
+    The sensor is the station. The index is the mean of the hour's readings as an
+    integer, 0 if negative and null if it is too large.
+    """
+    # Nine decimals hide what the order of summation leaves in the last bits.
+    mean = F.greatest(F.rint(F.round(F.avg("uv_index"), 9)), F.lit(0.0))
+    hour = F.date_format("local", "HH:00")
+    return (usable_readings(clean)
+            .groupBy(F.col("sensor_id").alias("station"), F.to_date("local").alias("dia"), hour.alias("hora"))
+            .agg(mean.alias("mean"), F.count(F.lit(1)).alias("readings"))
+            .select("station", "dia", "hora", F.date_format("dia", "EEEE").alias("diasemana"),
+                    F.when(F.col("mean") <= MAX_INT, F.col("mean")).cast("int").alias("indiceuv"), "readings"))
+
+
+def daily_dose(clean: DataFrame, longest_seconds: int = 60, part: str = "10 minutes") -> DataFrame:
+    """Skin-reddening dose per sensor and local day, in joules per square metre.
+
+    A reading holds until the sensor's next one, at most ``longest_seconds``. Only
+    the next reading within that time matters, so a sensor's readings are gone
+    through in parts; the first readings of each part are also seen by the one before.
+    """
+    time = F.col("publish_time")
+    longest = F.make_dt_interval(secs=F.lit(longest_seconds))
+    parts = [F.window(when, part).start for when in (time, time - longest)]
+    seen = (usable_readings(clean).select("sensor_id", "seq", "publish_time", "uv_index", F.to_date("local").alias("day"),
+                                          parts[0].alias("own"), parts[1].alias("other"))
+            .withColumn("part", F.explode(F.array_distinct(F.array("own", "other")))))
+    order = Window.partitionBy("sensor_id", "part").orderBy("publish_time", "seq")
+    until = (F.unix_micros(F.lead("publish_time").over(order)) - F.unix_micros("publish_time")) / F.lit(1e6)
+    # Without a next reading the least value is the longest time.
+    held = seen.withColumn("seconds", F.least(until, F.lit(float(longest_seconds)))).where("part = own")
+    return (held.groupBy("sensor_id", "day")
+            .agg(F.count(F.lit(1)).alias("readings"), F.sum("seconds").alias("covered_seconds"),
+                 F.sum(F.greatest("uv_index", F.lit(0.0)) * F.col("seconds") * ERYTHEMAL_WATTS).alias("dose")))
+
+
 TRAINING_COLUMNS = ["id", "station", "day_ordinal", "decimal_hour", "weekday", "label"]
 
 

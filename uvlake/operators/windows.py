@@ -38,6 +38,28 @@ def window_avg_uv(readings: DataFrame, time_col: str = "publish_time",
             .select("window_start", window_end(window_seconds), "sensor_id", "avg_uv_index"))
 
 
+def compare_averages(stored: DataFrame, expected: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Windows on which two tables of averages disagree, with a ``status``.
+
+    ``missing`` ones are only in ``expected``, ``extra`` ones only in ``stored``.
+    Averages are ``different`` if they differ by more than ``tolerance`` of the
+    larger magnitude; NaN equals only NaN, and an infinity only itself.
+    """
+    keys = ["window_start", "sensor_id"]
+    sides = [frame.select(*keys, "window_end", F.col("avg_uv_index").alias(name), F.lit(True).alias(f"in_{name}"))
+             for frame, name in ((stored, "stored_avg"), (expected, "batch_avg"))]
+    a, b = F.col("stored_avg"), F.col("batch_avg")
+    finite = ~F.isnan(a - b) & (F.abs(a - b) != float("inf"))
+    close = finite & (F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b)))
+    status = (F.when(F.col("in_stored_avg").isNull(), "missing").when(F.col("in_batch_avg").isNull(), "extra")
+              .when(~(a.eqNullSafe(b) | F.coalesce(close, F.lit(False))), "different"))
+    one, other = sides
+    return (one.join(other.withColumnRenamed("window_end", "end"), keys, "full")
+            .withColumn("status", status).where("status is not null")
+            .select("window_start", F.coalesce("window_end", "end").alias("window_end"), "sensor_id", "status",
+                    "stored_avg", "batch_avg"))
+
+
 def window_peak_uv(readings: DataFrame, time_col: str = "publish_time",
                    window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Peak UV (NaN ranks highest) and reading count per sensor and window."""

@@ -21,13 +21,13 @@ def job_failure_alerts(spark: SparkSession, tables_dir: str,
                        alerts_path: str | None = None) -> DataFrame:
     """Failure alerts per job and interval, written to an alerts table.
 
-    The table is partitioned by day. A rerun replaces the days it has alerts for,
-    so each alert stands there once, with its latest count.
+    The table is partitioned by day. A rerun replaces all days of its logs, so each
+    alert stands there once, with its latest count, and alerts that no longer hold go.
     """
     logs = read_table(spark, tables_dir, "job_logs")
     alerts = MO.failure_alerts(logs, interval, threshold)
     alerts_path = alerts_path or fresh_folder(spark, "job-alerts")
-    sinks.replace_partitions(alerts.withColumn("day", F.to_date("window_start")), alerts_path, ("day",))
+    sinks.replace_days(alerts.withColumn("day", F.to_date("window_start")), alerts_path, sinks.days_of(logs, "ts"))
     return sinks.read_parquet(spark, alerts_path, ALERT_COLUMNS, alerts.schema)
 
 

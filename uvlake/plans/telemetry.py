@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from uvlake.operators import history as H
 from uvlake.operators import messages as M
 from uvlake.operators import sensors as S
 from uvlake.operators import windows as W
 from uvlake.plans import job
-from uvlake.session import fresh_folder
+from uvlake.session import fresh_folder, shared_root
 from uvlake.sources import schemas, sinks
 from uvlake.sources.tables import read_files, read_table, table_path
 from uvlake.sources.text_archive import read_text_archive, write_text_archive
@@ -126,13 +127,40 @@ def sensor_minute_avg_uv(spark: SparkSession, tables_dir: str, window_seconds: i
 
 @job
 def sensor_minute_avg_closed(spark: SparkSession, tables_dir: str, delay_seconds: int = 120,
-                             window_seconds: int = 60) -> DataFrame:
+                             window_seconds: int = 60, enriched_path: str | None = None) -> DataFrame:
     """Batch averages of the windows that a stream with this watermark has closed."""
-    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index")
-    latest = clean.agg(F.max("publish_time")).first()[0]
-    averages = W.window_avg_uv(clean, "publish_time", window_seconds)
+    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index", enriched_path=enriched_path)
+    shared_root(spark)
+    # Each window keeps its newest publish time, so the readings are gone through once.
+    averages = (W.with_window(clean, "publish_time", window_seconds).groupBy("window_start", "sensor_id")
+                .agg(F.avg("uv_index").alias("avg_uv_index"), F.max("publish_time").alias("latest")).checkpoint())
+    latest = averages.agg(F.max("latest")).first()[0]
     closed = F.lit(latest).cast("timestamp") - F.make_dt_interval(secs=F.lit(delay_seconds))
-    return averages.filter(F.col("window_end") <= closed)
+    return (averages.select("window_start", W.window_end(window_seconds), "sensor_id", "avg_uv_index")
+            .filter(F.col("window_end") <= closed))
+
+
+def reconcile_curated(spark: SparkSession, curated_path: str, expected: DataFrame) -> DataFrame:
+    """Compare a stored curated table with the ``expected`` averages and correct it.
+
+    Returns the windows that were ``missing``, ``extra`` or ``different``, with both
+    averages. Of a table partitioned by ``day`` only the days with such windows are
+    replaced; any other table is replaced as a whole, if it has any.
+    """
+    report_path = fresh_folder(spark, "reconciliation")
+    stored = (spark.read.parquet(curated_path) if sinks.table_exists(spark, curated_path)
+              else spark.createDataFrame([], schemas.CURATED))
+    report = W.compare_averages(stored, expected)
+    report.write.parquet(report_path)
+    report = spark.read.schema(report.schema).parquet(report_path)
+    day = F.to_date("window_start").alias("day")
+    if "day" in stored.columns:
+        days = [row.day for row in report.select(day).distinct().collect()]
+        corrected = expected.select("*", day)
+        sinks.replace_days(corrected.where(F.col("day").isin(days)), curated_path, days)
+    elif not report.isEmpty():
+        sinks.replace(expected, curated_path)
+    return report
 
 
 @job
@@ -274,11 +302,13 @@ def message_delay_alerts(spark: SparkSession, tables_dir: str, interval: str = "
                          alerts_path: str | None = None) -> DataFrame:
     """Hours in which too many messages came late, written to an alerts table.
 
-    A rerun replaces the days it has alerts for, so each alert stands there once.
+    A rerun replaces all days of its messages, also those that have no alert any more.
     """
-    alerts = S.delay_alerts(read_table(spark, tables_dir, "uv_messages"), interval, limit, share)
+    messages = read_table(spark, tables_dir, "uv_messages")
+    alerts = S.delay_alerts(messages, interval, limit, share)
     alerts_path = alerts_path or fresh_folder(spark, "delay-alerts")
-    sinks.replace_partitions(alerts.withColumn("day", F.to_date("window_start")), alerts_path, ("day",))
+    sinks.replace_days(alerts.withColumn("day", F.to_date("window_start")), alerts_path,
+                       sinks.days_of(messages, "publish_time"))
     return sinks.read_parquet(spark, alerts_path, alerts.columns, alerts.schema)
 
 
@@ -293,6 +323,15 @@ def area_protection_advice(spark: SparkSession, tables_dir: str, advice_path: st
     return sinks.read_parquet(spark, advice_path, advice.columns, advice.schema)
 
 
+@job
+def sensor_daily_uv_dose(spark: SparkSession, tables_dir: str, longest_seconds: int = 60,
+                         enriched_path: str | None = None) -> DataFrame:
+    """Skin-reddening UV dose per sensor and day in the sensor's local time."""
+    clean = clean_columns(spark, tables_dir, "publish_time", "sensor_id", "uv_index", "longitude",
+                          enriched_path=enriched_path)
+    return H.daily_dose(clean, longest_seconds)
+
+
 @job
 def approx_active_sensors_per_hour(spark: SparkSession, tables_dir: str,
                                    enriched_path: str | None = None) -> DataFrame:
@@ -348,8 +387,7 @@ def curated_backfill_by_day(spark: SparkSession, tables_dir: str, first_day=None
     The curated table is partitioned by the day of ``window_start``; a dynamic
     partition overwrite replaces exactly the recomputed days and leaves all
     others untouched, so running twice leaves the same table. A stored day that
-    has no readings any more is replaced by one row without a window, which
-    readers of the table skip. Without bounds every day is recomputed.
+    has no readings any more is emptied. Without bounds every day is recomputed.
     """
     messages = load_messages(spark, tables_dir)
     # Bounds on the stored column itself reach the scan (file and row-group
@@ -370,16 +408,16 @@ def curated_backfill_by_day(spark: SparkSession, tables_dir: str, first_day=None
             stored = stored.filter(F.col("day") >= F.lit(first_day))
         if last_day is not None:
             stored = stored.filter(F.col("day") <= F.lit(last_day))
-        emptied = stored.join(averages.select("day").distinct(), "day", "left_anti")
-        averages = averages.unionByName(emptied, allowMissingColumns=True)
-    sinks.replace_partitions(averages, curated_path, ("day",))
+        sinks.replace_days(averages, curated_path, [row.day for row in stored.collect()])
+    else:
+        sinks.replace_partitions(averages, curated_path, ("day",))
     out = spark.read.schema(T_CURATED_DAY).parquet(curated_path) \
         if sinks.table_exists(spark, curated_path) else spark.createDataFrame([], T_CURATED_DAY)
     if first_day is not None:
         out = out.filter(F.col("day") >= F.lit(first_day))
     if last_day is not None:
         out = out.filter(F.col("day") <= F.lit(last_day))
-    return out.filter("window_start is not null").select(*CURATED_TABLE_COLUMNS)
+    return out.select(*CURATED_TABLE_COLUMNS)
 
 
 T_CURATED_DAY = StructType(schemas.CURATED.fields + [StructField("day", DateType())])
@@ -655,3 +693,18 @@ SELECT ingest_date, messages, coalesce(clean, 0), messages - coalesce(clean, 0),
   coalesce(windows, 0)
 FROM m LEFT JOIN c USING (ingest_date) LEFT JOIN w USING (ingest_date)
 """
+
+USABLE_READINGS_SQL = f"""
+SELECT *, (publish_time AT TIME ZONE 'UTC')
+    + to_hours(CAST(round_even(longitude / 15, 0) AS BIGINT)) AS local_time
+FROM ({ENRICHED_READINGS_SQL}) WHERE isfinite(uv_index) AND longitude BETWEEN -180 AND 180
+"""
+
+SENSOR_DAILY_UV_DOSE_SQL = f"""
+SELECT sensor_id, CAST(local_time AS DATE) AS day, count(*) AS readings, sum(held) AS covered_seconds,
+       sum(greatest(uv_index, 0) * held * 0.025) AS dose
+FROM (SELECT *, least(60, coalesce((epoch_us(lead(publish_time) OVER (PARTITION BY sensor_id ORDER BY publish_time, seq))
+                                    - epoch_us(publish_time)) / 1e6, 60)) AS held
+      FROM ({USABLE_READINGS_SQL}))
+GROUP BY ALL
+"""

@@ -9,6 +9,8 @@ twice, and only those partitions are read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,25 @@ def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...])
      .partitionBy(*partition_by).parquet(path))
 
 
+def days_of(df: DataFrame, time: str) -> list[dt.date]:
+    """The UTC dates of a timestamp column; one row for each reaches the driver."""
+    return [row.day for row in df.select(F.to_date(time).alias("day")).distinct().collect() if row.day]
+
+
+def replace_days(df: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Replace the given days of a table partitioned by ``day``, also those without rows in ``df``.
+
+    A day that ``df`` has no rows for is emptied if the table has it.
+    """
+    replace_partitions(df, path, ("day",))
+    spark = df.sparkSession
+    stored = [day for day in days if table_exists(spark, f"{path}/day={day}")]
+    if stored:
+        rest = {row.day for row in df.select("day").distinct().collect()}
+        for day in set(stored) - rest:
+            df.drop("day").limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/day={day}")
+
+
 def append_new(df: DataFrame, path: str, key: str, partition_col: str,
                range_col: str | None = None) -> None:
     """Append rows whose ``key`` is not yet stored, creating the table if absent.
