@@ -82,7 +82,7 @@ def test_stream_keeps_nan_null_and_large_ids_apart(spark, scratch):
     spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in")
     stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
     SR.start_recent_readings(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
-    snapshots = SR.current_snapshots(spark.read.parquet(f"{scratch}/out"))
+    snapshots = SR.read_recent_readings(spark, f"{scratch}/out")
     found = snapshots.select("id", "device_id", "sensor_value", "uv_index").orderBy("id").collect()
     assert list(map(repr, map(tuple, found))) == list(map(repr, rows))
 

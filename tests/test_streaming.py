@@ -98,13 +98,15 @@ def test_recent_and_status_streams_match_batch(spark, odd_dir, scratch):
     for _ in range(2):
         stream = read_stream(spark, f"{scratch}/log", schemas.READING_LOG,
                              max_files_per_trigger=1)
-        await_all([SR.start_recent_readings(stream, f"{scratch}/snap", f"{scratch}/ck1", 10),
-                   SR.start_status_board(stream, f"{scratch}/status", f"{scratch}/ck2")])
+        # Slots change after every second batch.
+        await_all([SR.start_recent_readings(stream, f"{scratch}/snap", f"{scratch}/ck1", 10, batches_per_slot=2),
+                   SR.start_status_board(stream, f"{scratch}/status", f"{scratch}/ck2", batches_per_slot=2)])
     snaps = spark.read.parquet(f"{scratch}/snap")
-    assert snaps.groupBy("device_id", "version").count().filter("count > 10").count() == 0
-    recent = SR.current_snapshots(snaps).select(*PS.RECENT_COLUMNS)
+    assert snaps.select("generation").distinct().count() == 2
+    assert snaps.groupBy("device_id", "batch", "generation").count().filter("count > 10").count() == 0
+    recent = SR.read_recent_readings(spark, f"{scratch}/snap").select(*PS.RECENT_COLUMNS)
     assert _rows(recent) == _rows(RD.recent_readings_per_key(log, 10))
-    status = SR.current_status(spark.read.parquet(f"{scratch}/status"))
+    status = SR.read_status_board(spark, f"{scratch}/status")
     board = PD.device_status_board(spark, odd_dir).drop("readings")
     assert _rows(status) == _rows(board)
 
@@ -269,3 +271,26 @@ def test_a_repeated_batch_counts_once(spark, scratch):
         publish_batch(readings, f"{scratch}/curated", batch_id, dt.datetime(2024, 6, 3, 13), "2 minutes", "60 seconds")
     assert [row.avg_uv_index for row in read_averages(spark, f"{scratch}/curated").collect()] == [1.5]
     assert spark.read.parquet(f"{scratch}/curated-sums").agg(F.sum("readings")).first()[0] == 4
+
+
+def test_idle_devices_leave_state_and_table(spark, scratch):
+    import time
+
+    def send(device, ids):
+        rows = [(k, 1.0, 900.0, dt.date(2024, 6, 3), "12:00:00", device) for k in ids]
+        spark.createDataFrame(rows, "id long, uv_index double, sensor_value double, date date, time string, device_id long") \
+            .select(*schemas.READING_LOG.fieldNames()).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = read_stream(spark, f"{scratch}/in", schemas.READING_LOG)
+        await_all([SR.start_recent_readings(stream, f"{scratch}/recent", f"{scratch}/ck", 2, idle_seconds=3)])
+        found = SR.read_recent_readings(spark, f"{scratch}/recent").orderBy("device_id", "position").collect()
+        return [(row.device_id, row.id) for row in found]
+
+    assert send(1, [1, 2, 3]) == [(1, 3), (1, 2)]
+    time.sleep(4)
+    send(2, [4])
+    time.sleep(0.1)
+    assert send(2, [5, 6]) == [(2, 6), (2, 5)]
+    state = spark.read.format("statestore").load(f"{scratch}/ck")
+    assert [row.device_id for row in state.select("key.device_id").collect()] == ["2"]
+    # A device that reports again starts a new list.
+    assert (1, 7) in send(1, [7]) and (1, 3) not in send(1, [8])

@@ -147,7 +147,6 @@ ALERTS = T.StructType([
 
 RECENT_SNAPSHOTS = T.StructType([
     T.StructField("device_id", T.LongType()),
-    T.StructField("version", T.LongType()),
     T.StructField("position", T.IntegerType()),
     T.StructField("id", T.LongType()),
     T.StructField("sensor_value", T.DoubleType()),
@@ -159,8 +158,6 @@ STATUS_UPDATES = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("sensor_value", T.DoubleType()),
     T.StructField("uv_index", T.DoubleType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("batch_folder", T.LongType()),
 ])
 
 # A reading log that also holds readings loaded from requests.

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from uvlake.functions import risk as R
 from uvlake.operators import devices as D
 from uvlake.sources import schemas, sinks
+from uvlake.streaming.changes import BATCHES_PER_SLOT, keep_changes, read_changes
 from uvlake.streaming.runner import with_trigger
 
 # The state function runs in Python workers. Pickling this module's functions by
@@ -31,11 +32,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Pandas has one value for null and NaN and turns long keys with nulls into
 # doubles, so devices and measures pass through Python as text.
-RECENT_OUTPUT = ("device_id string, version long, position int, id long, "
-                 "sensor_value string, uv_index string")
-RECENT_STATE = ("ids array<long>, sensor_values array<string>, uv_indexes array<string>, "
-                "version long")
+RECENT_OUTPUT = "device_id string, position int, id long, sensor_value string, uv_index string"
+RECENT_STATE = "ids array<long>, sensor_values array<string>, uv_indexes array<string>"
 _COLS = ["id", "sensor_value", "uv_index"]
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def newest(frames: list[pd.DataFrame], n: int) -> pd.DataFrame:
@@ -47,35 +47,33 @@ def newest(frames: list[pd.DataFrame], n: int) -> pd.DataFrame:
         "id", ascending=False)
 
 
-def recent_state_function(n: int):
+def recent_state_function(n: int, idle_ms: int | None = None):
     """State function keeping each device's ``n`` newest readings.
 
-    Emits the device's list (a snapshot) whenever it changes. ``version``
-    counts the device's snapshots, so readers pick the current snapshot per
-    device as the one with the greatest version.
+    Emits the device's list (a snapshot) whenever it changes. A device that sends
+    nothing for ``idle_ms`` leaves the state, and a row without a position says so.
     """
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
                ) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            yield pd.DataFrame({"device_id": [key[0]], "position": [None], "id": [None],
+                                "sensor_value": [None], "uv_index": [None]})
+            return
+        current = pd.DataFrame({c: [] for c in _COLS})
         if state.exists:
-            ids, svs, uvs, version = state.get
-            current = pd.DataFrame({"id": list(ids), "sensor_value": list(svs),
-                                    "uv_index": list(uvs)})
-        else:
-            version = 0
-            current = pd.DataFrame({c: [] for c in _COLS})
+            current = pd.DataFrame(dict(zip(_COLS, map(list, state.get), strict=True)))
         before = current["id"].tolist()
         for chunk in chunks:
             current = newest([current, chunk[_COLS]], n)
         current = current.sort_values("id", ascending=False).reset_index(drop=True)
-        if current["id"].tolist() == before:
-            return
-        version += 1
         state.update((current["id"].astype("int64").tolist(),
-                      current["sensor_value"].tolist(), current["uv_index"].tolist(), version))
-        if len(current):
+                      current["sensor_value"].tolist(), current["uv_index"].tolist()))
+        if idle_ms:
+            state.setTimeoutDuration(idle_ms)
+        if len(current) and current["id"].tolist() != before:
             yield pd.DataFrame({
                 "device_id": [key[0]] * len(current),
-                "version": [version] * len(current),
                 "position": list(range(1, len(current) + 1)),
                 "id": current["id"].astype("int64"),
                 "sensor_value": current["sensor_value"],
@@ -110,40 +108,54 @@ def partial_newest_function(n: int):
     return run
 
 
-def recent_snapshots(readings: DataFrame, n: int = 10) -> DataFrame:
+def recent_snapshots(readings: DataFrame, n: int = 10, idle_seconds: int | None = None) -> DataFrame:
     """Streaming snapshots of each device's ``n`` newest readings."""
     text = {name: F.col(name).cast("string") for name in ("device_id", "sensor_value", "uv_index")}
     reduced = readings.select("device_id", *_COLS).withColumns(text).mapInPandas(
         partial_newest_function(n), PARTIAL_SCHEMA)
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if idle_seconds else GroupStateTimeout.NoTimeout
+    state_function = recent_state_function(n, 1000 * idle_seconds if idle_seconds else None)
     snapshots = (reduced.groupBy("device_id")
-                 .applyInPandasWithState(recent_state_function(n), RECENT_OUTPUT, RECENT_STATE,
-                                         "append", GroupStateTimeout.NoTimeout))
+                 .applyInPandasWithState(state_function, RECENT_OUTPUT, RECENT_STATE, "append", timeout))
     return snapshots.withColumns({
         "device_id": F.col("device_id").cast("long"),
         "sensor_value": F.col("sensor_value").cast("double"),
         "uv_index": F.col("uv_index").cast("double")})
 
 
-def current_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The latest snapshot per device from a table of appended snapshots."""
-    snaps = snapshots.alias("s")
-    latest = (snapshots.groupBy("device_id").agg(F.max("version").alias("latest_version"))
-              .alias("l"))
-    on = (F.col("s.device_id").eqNullSafe(F.col("l.device_id"))
-          & (F.col("s.version") == F.col("l.latest_version")))
-    return snaps.join(latest, on).select("s.device_id", "s.position", "s.id",
-                                         "s.sensor_value", "s.uv_index")
+def latest_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The rows of each device's latest snapshot; none of devices that went idle."""
+    latest = snapshots.groupBy(F.col("device_id").alias("device")).agg(F.max("batch").alias("latest"))
+    same = F.col("device_id").eqNullSafe(F.col("device")) & (F.col("batch") == F.col("latest"))
+    return snapshots.join(latest, same).where("position is not null").select(*snapshots.columns)
 
 
 def start_recent_readings(readings: DataFrame, path: str, checkpoint: str, n: int = 10,
-                          available_now: bool = True) -> StreamingQuery:
-    writer = (recent_snapshots(readings, n).writeStream.format("parquet")
-              .outputMode("append").option("checkpointLocation", checkpoint))
-    return with_trigger(writer, available_now).start(path)
+                          available_now: bool = True, idle_seconds: int | None = None,
+                          batches_per_slot: int = BATCHES_PER_SLOT) -> StreamingQuery:
+    """Keep each device's ``n`` newest readings in a table of changes.
+
+    With ``idle_seconds``, a device that has sent nothing for so long leaves the
+    state and the table. If it reports again, its list starts anew.
+    """
+    writer = (recent_snapshots(readings, n, idle_seconds).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(keep_changes(path, latest_snapshots, batches_per_slot)))
+    spark = readings.sparkSession
+    before = spark.conf.get(NO_DATA_BATCHES)
+    try:
+        # Waiting devices ask for one more batch without end, so a run that is to stop makes none.
+        spark.conf.set(NO_DATA_BATCHES, "false" if available_now else before)
+        return with_trigger(writer, available_now).start()
+    finally:
+        spark.conf.set(NO_DATA_BATCHES, before)
+
+
+def read_recent_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The newest readings of each device as the last batch left them."""
+    return latest_snapshots(read_changes(spark, path, schemas.RECENT_SNAPSHOTS)).drop("batch")
 
 
 STATUS_COLUMNS = ["device_id", "id", "sensor_value", "uv_index"]
-BATCHES_PER_FOLDER = 3600
 
 
 def _latest() -> list[Column]:
@@ -157,32 +169,25 @@ def latest_updates(readings: DataFrame) -> DataFrame:
     return readings.groupBy("device_id").agg(*_latest())
 
 
-def start_status_board(readings: DataFrame, updates_path: str, checkpoint: str,
-                       available_now: bool = True, refresh: str = "1 second"
-                       ) -> StreamingQuery:
-    """Emit each device's changed status per micro-batch into an updates log.
+def latest_status(updates: DataFrame) -> DataFrame:
+    """The reading with the highest id of each device, with the ``batch`` that brought it."""
+    return (updates.groupBy("device_id").agg(*_latest(), F.max("batch").alias("batch"))
+            .select(*STATUS_COLUMNS, "batch"))
 
-    Updates are appended with their ``batch_id``, grouped into folders of
-    ``BATCHES_PER_FOLDER`` batches so a one-second trigger does not create a
-    folder per batch. A replayed batch appends the same rows again, which is
-    harmless: readers keep each device's highest-id reading.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                     .withColumn("batch_folder", F.lit(batch_id // BATCHES_PER_FOLDER)
-                                 .cast("long")),
-                     updates_path, ("batch_folder",))
-    writer = (latest_updates(readings).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
+
+def start_status_board(readings: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                       refresh: str = "1 second", batches_per_slot: int = BATCHES_PER_SLOT) -> StreamingQuery:
+    """Emit each device's changed status per micro-batch into a table of changes."""
+    writer = (latest_updates(readings).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(keep_changes(path, latest_status, batches_per_slot)))
     return with_trigger(writer, available_now, refresh).start()
 
 
-def current_status(updates: DataFrame) -> DataFrame:
-    """Each device's current graded status from the updates table."""
-    latest = updates.groupBy("device_id").agg(*_latest())
+def read_status_board(spark: SparkSession, path: str) -> DataFrame:
+    """Each device's current graded status."""
+    latest = latest_status(read_changes(spark, path, schemas.STATUS_UPDATES))
     risk, colour, advice = R.reading_grade(F.col("sensor_value"), F.col("uv_index"))
-    return latest.select(*STATUS_COLUMNS, risk.alias("risk"), colour.alias("colour"),
-                         advice.alias("advice"))
+    return latest.select(*STATUS_COLUMNS, risk.alias("risk"), colour.alias("colour"), advice.alias("advice"))
 
 
 def start_device_ingest(requests: DataFrame, reading_log_path: str, rejects_path: str,
