@@ -19,3 +19,12 @@ def test_create_tables_twice(spark, scratch):
     assert spark.table("default.reading_log").count() == 1
     for name in names:
         spark.sql(f"DROP TABLE {name}")
+
+
+def test_setup_runs_twice(spark, odd_dir, scratch):
+    from uvlake.plans.store import store_setup
+    once = store_setup(spark, odd_dir, scratch).collect()
+    assert store_setup(spark, odd_dir, scratch).collect() == once
+    assert all(row.loaded + row.copies + row.rejected == row.source_rows for row in once)
+    assert spark.read.parquet(f"{scratch}/uv_history").where("length(hora) != 8").isEmpty()
+    assert [row.reason for row in spark.read.parquet(f"{scratch}/uv_history_rejected").collect()].count(None) == 0

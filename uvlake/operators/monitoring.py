@@ -60,3 +60,22 @@ def failure_summary(logs: DataFrame, interval_unit: str = "hour") -> DataFrame:
                  F.min("first").alias("first_failure"),
                  F.max("last").alias("last_failure"),
                  F.count(F.lit(1)).alias("intervals_alerted")))
+
+
+def error_groups(logs: DataFrame) -> DataFrame:
+    """Error entries by kind: how many, in how many jobs, since when, and the latest one.
+
+    The kind is the text up to the first comma or line end with each number
+    replaced by ``#``. Entries exported twice count once.
+    """
+    signature = F.regexp_replace(F.regexp_extract("text_payload", r"^[^,\n]*", 0), "[0-9]+", "#")
+    entries = (logs.where(F.col("severity").isin("ERROR", "CRITICAL"))
+               .select("insert_id", "ts", signature.alias("signature"),
+                       F.try_element_at("labels", F.lit(JOB_ID_LABEL)).alias("job_id")).distinct())
+    groups = entries.groupBy("signature").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_distinct("job_id").alias("jobs"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    # Among entries of the same time the lowest id counts as the latest.
+    latest = (entries.groupBy(F.col("signature").alias("kind"), "ts").agg(F.min("insert_id").alias("insert_id"))
+              .groupBy("kind").agg(F.max_by("insert_id", "ts").alias("latest_insert_id")))
+    return groups.join(latest, F.col("signature").eqNullSafe(F.col("kind"))).drop("kind")

@@ -37,6 +37,12 @@ def job_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MO.failure_summary(read_table(spark, tables_dir, "job_logs"))
 
 
+@job
+def job_error_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The errors of all jobs by kind, with their number, jobs, first and latest entry."""
+    return MO.error_groups(read_table(spark, tables_dir, "job_logs"))
+
+
 @job
 def table_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of the declared key, not-null and length rules, one row per rule."""
@@ -86,3 +92,13 @@ UNION ALL
 SELECT 'uv_history', 'diasemana_length', count(*) FILTER (WHERE length(diasemana) > 10)
 FROM uv_history
 """
+
+JOB_ERROR_GROUPS_SQL = r"""
+WITH e AS (
+  SELECT DISTINCT insert_id, ts, labels['job_id'] AS job_id,
+    regexp_replace(regexp_extract(text_payload, '^[^,\n]*'), '[0-9]+', '#', 'g') AS signature
+  FROM job_logs WHERE severity IN ('ERROR', 'CRITICAL'))
+SELECT signature, count(*) AS entries, count(DISTINCT job_id) AS jobs, min(ts) AS first_ts, max(ts) AS last_ts,
+  (list(insert_id ORDER BY ts DESC, insert_id))[1] AS latest_insert_id
+FROM e GROUP BY signature
+"""
