@@ -15,6 +15,7 @@ from uvlake.functions import risk as R
 from uvlake.operators.messages import window_start as _window_start
 
 DEFAULT_WINDOW_SECONDS = 60
+SUMMATION_NOISE = 1e-12
 
 
 def with_window(df: DataFrame, time_col: str = "publish_time",
@@ -43,14 +44,15 @@ def compare_averages(stored: DataFrame, expected: DataFrame, tolerance: float =
 
     ``missing`` ones are only in ``expected``, ``extra`` ones only in ``stored``.
     Averages are ``different`` if they differ by more than ``tolerance`` of the
-    larger magnitude; NaN equals only NaN, and an infinity only itself.
+    larger magnitude; NaN equals only NaN, and an infinity only itself. What the
+    order of summation leaves of readings that cancel out makes no difference.
     """
     keys = ["window_start", "sensor_id"]
     sides = [frame.select(*keys, "window_end", F.col("avg_uv_index").alias(name), F.lit(True).alias(f"in_{name}"))
              for frame, name in ((stored, "stored_avg"), (expected, "batch_avg"))]
     a, b = F.col("stored_avg"), F.col("batch_avg")
     finite = ~F.isnan(a - b) & (F.abs(a - b) != float("inf"))
-    close = finite & (F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b)))
+    close = finite & (F.abs(a - b) <= F.greatest(tolerance * F.greatest(F.abs(a), F.abs(b)), F.lit(SUMMATION_NOISE)))
     status = (F.when(F.col("in_stored_avg").isNull(), "missing").when(F.col("in_batch_avg").isNull(), "extra")
               .when(~(a.eqNullSafe(b) | F.coalesce(close, F.lit(False))), "different"))
     one, other = sides
