@@ -176,3 +176,23 @@ def test_ingest_appends_once(spark, odd_dir, scratch):
     write_ingest(validated, f"{scratch}/log", f"{scratch}/rejects")
     assert spark.read.parquet(f"{scratch}/log").count() == first
     assert first == validated.filter("status = 'ok'").count()
+
+
+def test_latest_reading_comes_from_footers_and_a_slice(spark, odd_dir, scratch):
+    from uvlake.plans import devices as PD
+    from uvlake.sources.tables import read_table, table_path, with_footer_aggregates
+    log = read_table(spark, odd_dir, "reading_log")
+    log.repartitionByRange(4, "id").write.parquet(table_path(scratch, "reading_log"))
+
+    def plan() -> str:
+        frame = read_table(spark, scratch, "reading_log").agg({"id": "max"})
+        return frame._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+    assert "PushedAggregation: [MAX(id)]" in with_footer_aggregates(spark, plan)
+    assert "PushedAggregation" not in plan()
+    latest = PD.latest_reading(spark, scratch)
+    assert "EqualTo(id," in latest._jdf.queryExecution().toString()
+    assert latest.collect() == PD.latest_reading(spark, odd_dir).collect()
+    log.limit(0).write.parquet(table_path(f"{scratch}/none", "reading_log"))
+    assert [tuple(row) for row in PD.latest_reading(spark, f"{scratch}/none").collect()] == [(None, None)]

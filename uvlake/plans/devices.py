@@ -10,7 +10,7 @@ from uvlake.operators import readings as R
 from uvlake.plans import job
 from uvlake.session import fresh_folder
 from uvlake.sources import schemas, sinks
-from uvlake.sources.tables import read_table
+from uvlake.sources.tables import greatest_value, read_table
 
 
 @job
@@ -106,8 +106,13 @@ def device_daily_calibration_drift(spark: SparkSession, tables_dir: str) -> Data
 
 @job
 def latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reading with the highest id."""
-    return R.latest_reading(load_readings(spark, tables_dir))
+    """The reading with the highest id.
+
+    The id comes from the footers of the log's files, so that only the part of the
+    log that can hold it is read.
+    """
+    newest = greatest_value(spark, tables_dir, "reading_log", "id")
+    return R.latest_reading(load_readings(spark, tables_dir).where(F.col("id") == F.lit(newest)))
 
 
 @job

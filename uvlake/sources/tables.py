@@ -7,10 +7,16 @@ schema, so a changed file cannot silently shift or retype columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uvlake.sources import schemas
 
+T = TypeVar("T")
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of tables."""
@@ -22,6 +28,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+# Settings under which Spark answers minimum, maximum and count from Parquet footers.
+_FOOTER_AGGREGATES = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
+
+def with_footer_aggregates(spark: SparkSession, action: Callable[[], T]) -> T:
+    """The result of ``action``, whose plain aggregates over stored tables read footers only."""
+    before = {name: spark.conf.get(name) for name in _FOOTER_AGGREGATES}
+    try:
+        for name, value in _FOOTER_AGGREGATES.items():
+            spark.conf.set(name, value)
+        return action()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def greatest_value(spark: SparkSession, tables_dir: str, name: str, column: str):
+    """The greatest value of a column of a stored table, from the footers of its files."""
+    return with_footer_aggregates(
+        spark, lambda: read_table(spark, tables_dir, name).agg(F.max(column)).first()[0])
+
+
 def read_files(spark: SparkSession, path: str, schema, source_format: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
     """Batch read of the files at ``path`` in any format Spark reads."""
