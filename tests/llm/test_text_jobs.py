@@ -249,6 +249,18 @@ def test_conversations_follow_quotes(spark):
     assert quotes.build_conversations(frame.limit(0)).count() == 0
 
 
+def test_whole_passages_name_their_message(spark):
+    # Made-up notices that share most lines: the reply quotes the second one whole.
+    notice = "Dear all,\nthe service stops at {}.\nWe are sorry.\nYour team"
+    quote = "\n".join(f"> {line}" for line in notice.format("nine").split("\n"))
+    mail = [("m", "a", 1, notice.format("eight")), ("m", "b", 2, notice.format("nine")), ("m", "c", 2, "We are sorry."),
+            ("m", "d", 3, f"Thank you.\nTeam wrote:\n{quote}"), ("m", "e", 3, "> Dear all,\n> We are sorry.\nWhy?"),
+            ("m", "f", 4, f"Me too.\nD wrote:\n> Thank you.\n> Team wrote:\n{quote.replace('> ', '>> ')}")]
+    frame = spark.createDataFrame(mail, "mailbox string, message_id string, sent long, text string")
+    parents = {row.message_id: row.parent_id for row in quotes.build_conversations(frame).collect()}
+    assert parents == {"a": None, "b": None, "c": None, "d": "b", "e": "a", "f": "d"}
+
+
 def test_simple8b_round_trip():
     rng = np.random.default_rng(1)
     for bits in (1, 7, 16, 60, 64):

@@ -1,9 +1,10 @@
 """Turn messages that quote each other into conversations without the quotes.
 
 Mail and forum replies repeat earlier messages behind ">" marks, one mark for
-each level. Every quoted line is looked up, by the hash of its normalised text,
-among the lines that messages wrote themselves; the first message that wrote it
-is its original. The originals of the levels of one message follow each other in
+each level. What a message quotes on one level is a passage. It is looked up, by the
+hash of its normalised text, among the messages themselves. Only a passage that is
+no whole message is looked up line by line. The first message that wrote a passage
+or line is its original. The originals of the levels of one message follow each other in
 a reply chain, so nested quotes also link messages whose own quotes were cut.
 """
 
@@ -34,11 +35,12 @@ def _hash(line: Column) -> Column:
 
 def split_quotes(messages: DataFrame) -> DataFrame:
     """Messages with ``text`` freed from quotes and their attribution lines, and
-    ``lines``: the level and hash of every line that has text."""
+    ``lines``: the level and hash of every other line that has text."""
     lines = F.col("_lines")
-    own = F.filter(lines, lambda line, at: (line["level"] == 0) & ~(
-        line["text"].rlike(ATTRIBUTION) & (F.coalesce(F.get(lines, at + 1)["level"], F.lit(0)) > 0)))
-    hashed = F.transform(F.filter(lines, lambda line: F.trim(line["text"]) != ""), lambda line: F.struct(
+    said = F.filter(lines, lambda line, at: ~(
+        line["text"].rlike(ATTRIBUTION) & (F.coalesce(F.get(lines, at + 1)["level"], F.lit(0)) > line["level"])))
+    own = F.filter(said, lambda line: line["level"] == 0)
+    hashed = F.transform(F.filter(said, lambda line: F.trim(line["text"]) != ""), lambda line: F.struct(
         line["level"].alias("level"), _hash(line["text"]).alias("hash")))
     return (messages.withColumn("_lines", _lines(F.col("text")))
             .withColumn("lines", hashed)
@@ -51,9 +53,19 @@ def link_quotes(parts: DataFrame) -> DataFrame:
     """The message that each message replies to: ``message_id``, ``parent_id``.
 
     ``parts`` comes from ``split_quotes``. A message without a quote of an earlier
-    message of its mailbox has no row. If its quotes name several messages, the
-    one with most lines counts, and the latest of equals.
+    message of its mailbox has no row. A passage that is a whole message names it. If
+    lines name several messages, the one with most lines counts, and the latest of equals.
     """
+    levels = F.transform(F.array_distinct("lines.level"), lambda level: F.struct(
+        level.alias("level"), F.filter("lines", lambda line: line["level"] == level)["hash"].alias("hashes")))
+    passages = parts.select("mailbox", "sent", "message_id", F.explode(levels).alias("p")).select(
+        "mailbox", "sent", "message_id", "p.level", F.xxhash64("p.hashes").alias("hash"),
+        F.size("p.hashes").cast("long").alias("count"))
+    messages = (passages.where("level = 0").groupBy("mailbox", "hash")
+                .agg(F.min(F.struct("sent", "message_id")).alias("original")))
+    whole = (passages.where("level > 0").join(messages, ["mailbox", "hash"])
+             .where(F.col("original.sent") < F.col("sent"))
+             .select("message_id", "sent", "level", "original", "count", F.lit(True).alias("whole")))
     lines = parts.select("mailbox", "sent", "message_id", F.explode(F.array_distinct("lines")).alias("l"))
     lines = lines.select("mailbox", "sent", "message_id", "l.level", "l.hash")
     # One original for each line, however many messages wrote the same.
@@ -62,8 +74,9 @@ def link_quotes(parts: DataFrame) -> DataFrame:
     found = (lines.where("level > 0").join(wrote, ["mailbox", "hash"])
              .where(F.col("original.sent") < F.col("sent"))
              .groupBy("message_id", "sent", "level", "original").count()
+             .withColumn("whole", F.lit(False)).unionByName(whole)
              .groupBy("message_id", "sent", "level")
-             .agg(F.max(F.struct("count", "original")).alias("best")))
+             .agg(F.max(F.struct("whole", "count", "original")).alias("best")))
     chain = F.array_sort(F.collect_list(F.struct("level", F.col("best.original").alias("original"),
                                                  F.col("best.count").alias("n"))))
     itself = F.struct(F.lit(0).alias("level"), F.struct("sent", "message_id").alias("original"),
