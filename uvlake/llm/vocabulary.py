@@ -35,9 +35,8 @@ class PieceCache(dict):
 
     def __missing__(self, piece: str):
         stop = self._stops.get(piece[-1:])
-        letter = piece[-2:-1]
-        # The lower case of some letters ends with an accent, which holds on to the mark.
-        if stop is not None and letter < "\u0250" and letter.isalpha() and len(letter.lower()) == 1:
+        # The lower case of U+0130 ends with an accent, which holds on to the mark.
+        if stop is not None and "\u0130" != piece[-2:-1] < "\u0250" and piece[-2:-1].isalpha():
             return self[piece[:-1]] + stop
         value = self._old.get(piece)
         if value is None:
