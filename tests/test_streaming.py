@@ -294,3 +294,34 @@ def test_idle_devices_leave_state_and_table(spark, scratch):
     assert [row.device_id for row in state.select("key.device_id").collect()] == ["2"]
     # A device that reports again starts a new list.
     assert (1, 7) in send(1, [7]) and (1, 3) not in send(1, [8])
+
+
+def test_silence_alerts_follow_late_readings(spark, scratch):
+    """Invented readings: each batch raises, shortens, splits or withdraws an alert."""
+    from uvlake.streaming.silence import read_silence_alerts, start_silence_alerts
+    start = dt.datetime(2024, 6, 3, 12)
+
+    def alerts_after(*readings):
+        rows = [(n, start + dt.timedelta(minutes=minute), bytearray(json.dumps(
+            {"timestamp": "2024-06-03T12:00:00", "sensor_id": sensor, "uv_index": 1.0, "latitude": 1.0,
+             "longitude": 1.0, "temperature": 20.0}).encode())) for n, (sensor, minute) in enumerate(readings)]
+        spark.createDataFrame(rows, schemas.MESSAGES).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = ST.message_stream(spark, f"{scratch}/in")
+        await_all([start_silence_alerts(stream, f"{scratch}/alerts", f"{scratch}/checkpoint")])
+        minutes = [tuple(None if t is None else (t - start).total_seconds() / 60 for t in row[1:])
+                   for row in read_silence_alerts(spark, f"{scratch}/alerts").orderBy("sensor_id", "silent_from").collect()]
+        return minutes
+
+    assert read_silence_alerts(spark, f"{scratch}/alerts").isEmpty()
+    assert alerts_after(("a", 0), ("b", 10)) == []
+    assert alerts_after(("b", 40)) == [(0, None), (10, 40)]
+    assert alerts_after(("b", 25)) == [(0, None), (10, 25), (25, 40)]
+    assert alerts_after(("b", 20), ("b", 30), ("a", 40)) == [(0, 40)]
+    assert alerts_after(*[("a", minute) for minute in (10, 20, 30)]) == []
+
+
+def test_silence_alerts_do_not_depend_on_batches(spark, odd_dir, scratch):
+    messages = read_table(spark, odd_dir, "uv_messages")
+    _split_table(spark, messages, f"{scratch}/tables/uv_messages.parquet", 4)
+    stepwise = PS.silent_sensor_alerts(spark, f"{scratch}/tables", root=f"{scratch}/run", max_files=1)
+    assert _rows(stepwise) == _rows(PS.silent_sensor_alerts(spark, odd_dir))

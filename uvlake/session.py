@@ -62,6 +62,8 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
     share_library(spark)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # A busy key's session windows are merged in each task before they are shuffled.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
 
 
 def _configured_root(spark: SparkSession) -> str | None:

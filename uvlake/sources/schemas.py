@@ -145,6 +145,12 @@ ALERTS = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+SILENCES = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("silent_from", T.TimestampType()),
+    T.StructField("silent_until", T.TimestampType()),
+])
+
 RECENT_SNAPSHOTS = T.StructType([
     T.StructField("device_id", T.LongType()),
     T.StructField("position", T.IntegerType()),
