@@ -148,6 +148,33 @@ def test_text_archive_gives_every_byte_back(spark, odd_dir, scratch):
     assert norm_rows(spark.read.parquet(f"{scratch}/enriched").select(*clean.columns)) == norm_rows(clean)
 
 
+def test_chosen_times_open_only_their_files(spark, odd_dir, scratch):
+    import datetime as dt
+    T.layers_rebuild_from_raw(spark, odd_dir, root=scratch)
+    since, until = dt.datetime(2024, 6, 4, 22, 30), dt.datetime(2024, 6, 5, 1)
+    chosen = read_text_archive(spark, f"{scratch}/archive", since, until)
+    assert "PartitionFilters: [(struct(ingest_date" in _plan(chosen)
+    messages = T.load_messages(spark, odd_dir).distinct()
+    expected = messages.where((F.col("publish_time") >= F.lit(since)) & (F.col("publish_time") < F.lit(until)))
+    assert not chosen.isEmpty() and norm_rows(chosen.select(*messages.columns)) == norm_rows(expected)
+
+
+def test_chosen_days_are_rebuilt_alone(spark, odd_dir, scratch):
+    import datetime as dt
+    report = norm_rows(T.layers_rebuild_from_raw(spark, odd_dir, root=scratch).collect())
+    enriched, curated = (f"{scratch}/{layer}" for layer in ("enriched", "curated"))
+    before = [norm_rows(spark.read.parquet(path)) for path in (enriched, curated)]
+    others = set(pathlib.Path(enriched).glob("ingest_date=2024-06-0[3679]/*.parquet"))
+    days = dt.date(2024, 6, 4), dt.date(2024, 6, 5)
+    for path, day in ((enriched, "ingest_date"), (curated, "day")):
+        (spark.read.parquet(path).where(F.col(day) == days[0]).drop(day).limit(3).coalesce(1)
+         .write.mode("append").parquet(f"{path}/{day}={days[0]}"))
+    rebuilt = T.rebuild_layers(spark, f"{scratch}/archive", enriched, curated, days)
+    assert norm_rows(rebuilt.collect()) == [row for row in report if row[0] in days or row[0] in map(str, days)]
+    assert [norm_rows(spark.read.parquet(path)) for path in (enriched, curated)] == before
+    assert others <= set(pathlib.Path(enriched).glob("*/*.parquet"))
+
+
 def test_reconciliation_corrects_the_stored_table(spark, scratch):
     import datetime as dt
 

@@ -9,6 +9,8 @@ rows and aggregates are combined map-side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -257,21 +259,31 @@ def late_reading_report(spark: SparkSession, tables_dir: str, delay_seconds: int
     return S.late_readings(clean, delay_seconds, window_seconds)
 
 
-def rebuild_layers(spark: SparkSession, archive_path: str, enriched_path: str, curated_path: str
-                   ) -> DataFrame:
+def rebuild_layers(spark: SparkSession, archive_path: str, enriched_path: str, curated_path: str,
+                   days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Replace the enriched and curated tables by what the text archive gives.
 
-    Returns, per publish date, the archived, clean and rejected messages, the
-    sensors heard and the curated windows.
+    With ``days``, the first and the last one, only these publish dates are read and
+    replaced. Returns, per publish date, the archived, clean and rejected messages,
+    the sensors heard and the curated windows.
     """
-    archive = read_text_archive(spark, archive_path)
+    midnight = [dt.datetime(day.year, day.month, day.day) for day in days or ()]
+    archive = (read_text_archive(spark, archive_path, midnight[0], midnight[1] + dt.timedelta(days=1)) if days
+               else read_text_archive(spark, archive_path))
+    archived = sinks.days_of(archive, "publish_time") if days else []
+
+    def stored(rows: DataFrame, path: str, day: str) -> DataFrame:
+        if days:
+            sinks.replace_days(rows, path, archived, day)
+        else:
+            sinks.replace(rows, path, (day,))
+        table = sinks.read_parquet(spark, path, rows.columns, rows.schema)
+        return table.where(F.col(day).between(*days)) if days else table
+
     day = F.to_date("publish_time").alias("ingest_date")
-    clean = M.clean_readings(M.classify_messages(archive))
-    sinks.replace(clean.select("*", day), enriched_path, ("ingest_date",))
-    enriched = spark.read.schema(schemas.ENRICHED_TABLE).parquet(enriched_path)
+    enriched = stored(M.clean_readings(M.classify_messages(archive)).select("*", day), enriched_path, "ingest_date")
     averages = W.window_avg_uv(enriched).withColumn("day", F.to_date("window_start"))
-    sinks.replace(averages, curated_path, ("day",))
-    curated = sinks.read_parquet(spark, curated_path, averages.columns, averages.schema)
+    curated = stored(averages, curated_path, "day")
 
     heard = (enriched.groupBy(day, "sensor_id").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("ingest_date").agg(F.sum("n").alias("clean"), F.count("sensor_id").alias("sensors")))

@@ -72,18 +72,18 @@ def days_of(df: DataFrame, time: str) -> list[dt.date]:
     return [row.day for row in df.select(F.to_date(time).alias("day")).distinct().collect() if row.day]
 
 
-def replace_days(df: DataFrame, path: str, days: list[dt.date]) -> None:
-    """Replace the given days of a table partitioned by ``day``, also those without rows in ``df``.
+def replace_days(df: DataFrame, path: str, days: list[dt.date], column: str = "day") -> None:
+    """Replace the given days of a table partitioned by ``column``, also those without rows in ``df``.
 
     A day that ``df`` has no rows for is emptied if the table has it.
     """
-    replace_partitions(df, path, ("day",))
+    replace_partitions(df, path, (column,))
     spark = df.sparkSession
-    stored = [day for day in days if table_exists(spark, f"{path}/day={day}")]
+    stored = [day for day in days if table_exists(spark, f"{path}/{column}={day}")]
     if stored:
-        rest = {row.day for row in df.select("day").distinct().collect()}
+        rest = {row[0] for row in df.select(column).distinct().collect()}
         for day in set(stored) - rest:
-            df.drop("day").limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/day={day}")
+            df.drop(column).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={day}")
 
 
 def append_new(df: DataFrame, path: str, key: str, partition_col: str,
