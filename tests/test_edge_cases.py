@@ -102,3 +102,23 @@ def test_forest_does_not_depend_on_the_layout(spark):
     found = [FC.score_holdout(FC.fit_forecast(rows.repartition(n), num_trees=3), rows).orderBy("id").collect()
              for n in (2, 7)]
     assert found[0] == found[1]
+
+
+def test_new_installations_without_rows(spark, scratch):
+    from uvlake.plans import compaction as PC
+    from uvlake.plans import forecast as PF
+    from uvlake.plans import streams as PS
+    from uvlake.sources import schemas
+    for name in ("uv_messages", "uv_history"):
+        spark.createDataFrame([], schemas.TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (PS.silent_sensor_alerts, PF.station_forecasts, PF.forecast_backtest):
+        assert job(spark, scratch).isEmpty()
+    T.raw_message_archive(spark, scratch, raw_path=f"{scratch}/raw")
+    sinks.ensure_folder(spark, f"{scratch}/curated")
+    assert PC.compact_layers(spark, {layer: f"{scratch}/{layer}" for layer in ("raw", "curated")}).isEmpty()
+
+
+def test_daily_peak_needs_no_sort(spark, odd_dir):
+    from uvlake.plans.history import history_daily_peak
+    plan = history_daily_peak(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

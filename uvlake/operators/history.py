@@ -76,11 +76,14 @@ def coverage(history: DataFrame) -> DataFrame:
 
 def daily_peak(history: DataFrame) -> DataFrame:
     """Per station and day: peak UV, the first second it was reached, rows observed."""
-    best = F.max(F.struct(F.col("indiceuv"), (-F.col("second_of_day")).alias("neg")))
+    # One number orders by UV, then by earlier second: a hash aggregate can keep its maximum.
+    day = 24 * 60 * 60
+    best = F.max(F.col("indiceuv").cast("bigint") * day + (day - 1 - F.col("second_of_day")))
+    rest = F.pmod("best", F.lit(day))
     return (usable_rows(history).groupBy("station", "dia")
-            .agg(best.alias("b"), F.count(F.lit(1)).alias("hours_observed"))
-            .select("station", "dia", F.col("b.indiceuv").alias("peak_uv"),
-                    (-F.col("b.neg")).cast("int").alias("peak_second"), "hours_observed"))
+            .agg(best.alias("best"), F.count(F.lit(1)).alias("hours_observed"))
+            .select("station", "dia", ((F.col("best") - rest) / day).cast("int").alias("peak_uv"),
+                    (day - 1 - rest).cast("int").alias("peak_second"), "hours_observed"))
 
 
 def climatology(history: DataFrame) -> DataFrame:
