@@ -16,6 +16,7 @@ from uvlake.llm import (
     packing,
     passages,
     personal_data,
+    queries,
     quotes,
     rules,
     simple8b,
@@ -236,6 +237,17 @@ def test_personal_data_spans(spark, docs, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # Invented addresses and numbers; the card number is a well-known test number.
+    email, ip, card, phone = "x@example.com", "10.0.0.25", "4111 1111 1111 1111", "+1 (555) 010-2030"
+    rows = [(0, None), (1, f"{email}, {email}, {email}"), (2, f"{ip}, {ip}; {phone}"),
+            (3, f"{card}; {card}; {card}; {email}"), (4, f"{phone}; {ip}; {phone}")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.personal_data_spans(spark, scratch).orderBy("doc_id").collect()
+    assert [(row.n_email, row.n_ip, row.n_card, row.n_phone) for row in found] == [
+        (0, 0, 0, 0), (3, 0, 0, 0), (0, 2, 0, 1), (1, 0, 3, 0), (0, 1, 0, 2)]
+
+
 def test_conversations_follow_quotes(spark):
     # Made-up mail: b answers a, c answers b with the older quote nested, d quotes nobody.
     mail = [("m", "a", 1, "Where is\nthe key?"), ("m", "b", 2, "In the box.\n\nA wrote:\n> Where  is\n> the key?"),
