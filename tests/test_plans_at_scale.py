@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from uvlake.operators.messages import classify_messages
+from uvlake.plans import telemetry
 from uvlake.sources import schemas
 
 
@@ -13,3 +14,8 @@ def _plan(frame) -> str:
 def test_messages_are_parsed_without_lambda_functions(spark):
     messages = spark.createDataFrame([], schemas.MESSAGES)
     assert "lambda" not in _plan(classify_messages(messages))
+
+
+def test_closed_averages_are_stored_once(spark, small_dir):
+    plan = _plan(telemetry.sensor_minute_avg_closed(spark, small_dir))
+    assert "parquet" in plan and "RDD" not in plan
