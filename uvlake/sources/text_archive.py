@@ -12,18 +12,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uvlake.sources.sinks import gathered
-
 FOLDERS = ("ingest_date", "ingest_hour")
 
 
 def write_text_archive(messages: DataFrame, path: str) -> None:
-    """Replace the archive at ``path``; the lines of a file are in order of time."""
+    """Replace the archive at ``path``, copies left out; the lines of a file are in order of time.
+
+    Copies of a message share its publish time. So the messages are moved once, to the
+    tasks that write their folders, and copies are removed there.
+    """
     # Spark may wrap long base64 text.
     payload = F.translate(F.base64("payload"), "\r\n", "")
     line = F.concat_ws("\t", "seq", F.unix_micros("publish_time"), payload)
     dated = messages.withColumns({"ingest_date": F.to_date("publish_time"), "ingest_hour": F.hour("publish_time")})
-    (gathered(dated, FOLDERS).sortWithinPartitions(*FOLDERS, "publish_time", "seq")
+    (dated.repartition(*FOLDERS).distinct().sortWithinPartitions(*FOLDERS, "publish_time", "seq")
      .select(line.alias("value"), *FOLDERS)
      .write.mode("overwrite").partitionBy(*FOLDERS).text(path))
 
