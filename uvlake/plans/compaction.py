@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from uvlake.plans import job
 from uvlake.sources import schemas
@@ -17,7 +17,7 @@ from uvlake.sources.compaction import TARGET_BYTES, merge_small_files
 LAYERS = {
     "raw": (schemas.ARCHIVE, "ingest_date", ["publish_time", "seq"]),
     "enriched": (schemas.ENRICHED_TABLE, "ingest_date", ["publish_time", "seq"]),
-    "curated": (StructType(schemas.CURATED.fields).add("day", DateType()), "day", ["window_start", "sensor_id"]),
+    "curated": (StructType([*schemas.CURATED.fields, StructField("day", DateType())]), "day", ["window_start", "sensor_id"]),
 }
 
 
