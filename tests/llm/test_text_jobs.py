@@ -67,6 +67,46 @@ def test_cached_ids_equal_the_library(texts, name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_batches_of_texts_equal_the_library(texts, name, monkeypatch):
+    """The mixed texts are made up; few pieces are remembered, so that most are dropped and met again."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from uvlake.llm import vocabulary
+    monkeypatch.setattr(vocabulary, "KNOWN_PIECES", 300)
+    library, rng = Tokenizer.from_file(os.path.join(FOLDER, name)), random.Random(4)
+    encoder = TokenIds(os.path.join(FOLDER, name))
+    signs = [" ", "\n", "a", "b", "'s", ".", ",", "1", "é", "\t", "\x1c", "\u0301", "\xa0", "<|endoftext|>"]
+    mixed = ["".join(rng.choices(signs[:rng.choice([5, 9, 14])], k=rng.randrange(10))) for _ in range(3000)]
+    mixed += [text or "" for text in texts]
+    for at in range(0, len(mixed), 200):
+        batch = mixed[at:at + 200]
+        ids, sizes = encoder.encode_all(pa.array(batch), 7)
+        expected = [[*library.encode(text, add_special_tokens=False).ids, 7] for text in batch]
+        assert sizes.tolist() == list(map(len, expected))
+        assert ids.tolist() == [one for found in expected for one in found]
+
+
+@needs_tokenizers
+def test_repeated_words_reach_the_library_once():
+    import pyarrow as pa
+    encoder, asked = TokenIds(os.path.join(FOLDER, "byte_bpe_50k.json")), []
+    library = encoder._library
+
+    class Counted:
+        def encode_batch_fast(self, found, **options):
+            asked.extend(found)
+            return library.encode_batch_fast(found, **options)
+
+    encoder._library = Counted()
+    for _ in range(2):
+        encoder.encode_all(pa.array(["one two one", "two\none two"]), 0)
+    # A word counts apart where it begins a line.
+    assert sorted("".join(asked).split()) == ["one", "one", "two", "two"]
+
+
 @needs_tokenizers
 def test_packing_places_every_token_once(docs, nothing, texts):
     name = os.path.join(FOLDER, "word_bpe_49k.json")
