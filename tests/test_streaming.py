@@ -325,3 +325,22 @@ def test_silence_alerts_do_not_depend_on_batches(spark, odd_dir, scratch):
     _split_table(spark, messages, f"{scratch}/tables/uv_messages.parquet", 4)
     stepwise = PS.silent_sensor_alerts(spark, f"{scratch}/tables", root=f"{scratch}/run", max_files=1)
     assert _rows(stepwise) == _rows(PS.silent_sensor_alerts(spark, odd_dir))
+
+
+def test_a_new_archive_moves_each_message_once(spark, scratch, monkeypatch):
+    """The messages are made up; one comes twice, and again in a later batch."""
+    from uvlake.operators import messages as M
+    from uvlake.sources import sinks
+    moved, gathered = [], sinks.gathered
+    monkeypatch.setattr(sinks, "gathered", lambda df, by: moved.append(by) or gathered(df, by))
+
+    def archived(rows):
+        _messages_of(rows, f"{scratch}/in", spark)
+        await_all([ST.start_raw_archive(ST.message_stream(spark, f"{scratch}/in"), f"{scratch}/raw", f"{scratch}/ck")])
+        return sorted(row.seq for row in spark.read.parquet(f"{scratch}/raw").collect())
+
+    assert archived([(1, 0, 1.0), (1, 0, 1.0), (2, 90_000, 2.0)]) == [1, 2]
+    assert moved == []
+    assert archived([(2, 90_000, 2.0), (3, 5, 3.0)]) == [1, 2, 3]
+    plan = M.distinct_in_order(spark.read.parquet(f"{scratch}/in"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

@@ -67,8 +67,21 @@ def start_raw_archive(messages: DataFrame, raw_path: str, checkpoint: str,
                       available_now: bool = True, window_seconds: int = 60) -> StreamingQuery:
     """Archive every message unparsed, by publish date and window; each seq once."""
     archived = M.archive_layout(messages, window_seconds)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = M.distinct_in_order(batch)
+        # Only the check against stored keys reads the rows more than once.
+        stored = sinks.table_exists(batch.sparkSession, raw_path)
+        if stored:
+            rows.persist()
+        try:
+            sinks.append_new(rows, raw_path, "seq", "ingest_date", "publish_time", in_order=True)
+        finally:
+            if stored:
+                rows.unpersist()
+
     writer = (archived.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(_keyed_append(raw_path, "ingest_date")))
+              .foreachBatch(write))
     return with_trigger(writer, available_now).start()
 
 
